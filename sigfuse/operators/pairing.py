@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,16 +57,21 @@ class Pairing:
 
     rows: DataFrame
     summary: DataFrame
+    windowed: DataFrame
 
 
 def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: str,
-                item: str, order, prefix: str = "p_") -> Pairing:
+                item: str, order, prefix: str = "p_", persist: bool = True) -> Pairing:
     """Pair the latest unconsumed left item with the latest unconsumed right item.
 
     ``keys`` and ``bucket`` must be non-null and should be the columns ``df`` is
     already partitioned by; ``group`` names the pairing a row belongs to (null:
     the row does not take part); ``side`` is 0 for left and 1 for right;
     ``item`` is the struct reported for the row. ``order`` must be total.
+
+    The numbered rows feed both the bucket summary and the join back, so with
+    ``persist`` they are kept (memory, then local disk) and computed once;
+    a lost block is recomputed from its lineage.
     """
     part = [*keys, bucket, group]
     w = window(part, order)
@@ -79,6 +85,9 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
             .withColumn("_prev_item", F.lag(item).over(w)))
     starts = F.col("_prev_side").isNull() | (F.col("_prev_side") == s)
     rows = rows.withColumn("_run_start", F.max(F.when(starts, F.col("_rn"))).over(w_run))
+    if persist:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    windowed = rows
 
     summary = (rows.where(F.col(group).isNotNull())
                .groupBy(*part)
@@ -109,9 +118,21 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
                                       F.lit(False)))
                .withColumn("_carry_item", F.when(F.col("_carry_flip"), F.col("_prev_last_item")))
                .withColumn("is_last", F.col("_next_first_side").isNull()))
-    carry = summary.select(*part, "_carry_flip", "_carry_item", "_next_first_side")
-
-    rows = rows.join(carry, on=part, how="left")
+    # One carry row per (keys, bucket), holding every group's carry in a map, so
+    # the join keys are exactly the columns the rows are partitioned by and
+    # the large side is never reshuffled for the join.
+    carry = (summary
+             .groupBy(*keys, bucket)
+             .agg(F.map_from_entries(F.collect_list(F.struct(
+                 F.col(group), F.struct("_carry_flip", "_carry_item", "_next_first_side"))))
+                  .alias("_carry_map")))
+    rows = rows.join(carry, on=[*keys, bucket], how="left")
+    mine = F.try_element_at(F.col("_carry_map"), F.col(group))
+    rows = (rows
+            .withColumn("_carry_flip", mine.getField("_carry_flip"))
+            .withColumn("_carry_item", mine.getField("_carry_item"))
+            .withColumn("_next_first_side", mine.getField("_next_first_side"))
+            .drop("_carry_map"))
     own_odd = ((F.col("_rn") - F.col("_run_start")) % 2) == 1
     flip = F.coalesce(F.col("_carry_flip"), F.lit(False)) & (F.col("_run_start") == 1)
     emit = (own_odd != flip) & F.col(group).isNotNull()
@@ -131,7 +152,8 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
             .withColumn(f"{prefix}fate", fate)
             .drop("_rn", "_prev_side", "_next_side", "_prev_item", "_run_start",
                   "_carry_flip", "_carry_item", "_next_first_side"))
-    return Pairing(rows=rows, summary=summary.select(*part, "held", "last_item", "is_last"))
+    return Pairing(rows=rows, summary=summary.select(*part, "held", "last_item", "is_last"),
+                   windowed=windowed)
 
 
 def held_at_end(p: Pairing, keys: list[str], group: str) -> DataFrame:

@@ -99,7 +99,8 @@ class SignalFusion:
     """
 
     def __init__(self, spark: SparkSession, records: DataFrame, mode: str = KEYED,
-                 plan: BucketPlan | None = None, initial: InitialState | None = None):
+                 plan: BucketPlan | None = None, initial: InitialState | None = None,
+                 persist: bool = True):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
         self.spark = spark
@@ -108,6 +109,14 @@ class SignalFusion:
         self._plan = plan
         self.initial = initial
         self.keys = [] if mode == GLOBAL else ["_k", "_kn"]
+        self.persist = persist
+
+    def unpersist(self) -> None:
+        """Release the kept intermediate frames."""
+        for name in ("reading_pairing", "quad_pairing"):
+            p = self.__dict__.get(name)
+            if p is not None:
+                p.windowed.unpersist()
 
     # -- input -------------------------------------------------------------
     @cached_property
@@ -168,7 +177,7 @@ class SignalFusion:
     def reading_pairing(self) -> Pairing:
         """statusA with statusB and valueC with valueD, in one window pass."""
         return pair_latest(self.rows, self.keys, "bucket", "grp", "side", "item", ORDER,
-                           prefix="p1_")
+                           prefix="p1_", persist=self.persist)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -197,7 +206,8 @@ class SignalFusion:
              .withColumn("qitem", F.struct(
                  F.col("left_text").alias("x"), F.col("right_text").alias("y"),
                  F.least("left_ts", "right_ts").alias("min_ts"))))
-        return pair_latest(p, self.keys, "bucket", "qgrp", "qside", "qitem", ORDER, prefix="p2_")
+        return pair_latest(p, self.keys, "bucket", "qgrp", "qside", "qitem", ORDER, prefix="p2_",
+                           persist=self.persist)
 
     @cached_property
     def quads(self) -> DataFrame:
@@ -214,7 +224,8 @@ class SignalFusion:
     @cached_property
     def gate_carry(self) -> DataFrame:
         """Per key and bucket, the latest command of earlier buckets."""
-        return bucket_carry(self.rows, "cmd", self.keys, "bucket", ORDER, out="gate_carry")
+        return bucket_carry(self.reading_pairing.windowed, "cmd", self.keys, "bucket", ORDER,
+                            out="gate_carry")
 
     @cached_property
     def quads_with_gate(self) -> DataFrame:
@@ -225,7 +236,7 @@ class SignalFusion:
         return q.withColumn("gate", F.coalesce("gate_in", "gate_carry", F.lit(False)))
 
     def _broadcast_gate(self) -> DataFrame:
-        commands = (self.rows.where(F.col("cmd").isNotNull())
+        commands = (self.reading_pairing.windowed.where(F.col("cmd").isNotNull())
                     .select("key", *ORDER, "cmd", F.lit(True).alias("_is_cmd")))
         probes = self.quads.withColumn("_is_cmd", F.lit(False)).withColumn(
             "cmd", F.lit(None).cast("boolean"))
@@ -303,7 +314,7 @@ class SignalFusion:
                       F.max(F.when(F.col("qside") == 1, F.struct(
                           F.col("qitem.x").alias("valueC"), F.col("qitem.y").alias("valueD"))))
                       .alias("held_cd")))
-        last_cmd = (grouped(self.rows).groupBy(*gk)
+        last_cmd = (grouped(self.reading_pairing.windowed).groupBy(*gk)
                     .agg(F.max_by("cmd", F.when(F.col("cmd").isNotNull(),
                                                 F.struct(*ORDER))).alias("_last_cmd")))
         out = last_cmd.join(held1, on=gk, how="left").join(held2, on=gk, how="left")
