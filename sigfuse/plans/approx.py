@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sigfuse.functions.time import utc_hour
 from sigfuse.functions.parsing import is_finite, parse_value
 from sigfuse.plans.stages import fusion
 from sigfuse.sources.tables import signal_records
@@ -51,7 +52,7 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_keys_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and hour: exact record count and estimated distinct stations."""
     d = distinct_records(signal_records(spark, folder))
-    return (d.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (d.groupBy("topic", utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct(utf8_text("key"), DISTINCT_RSD).alias("keys_estimate")))
 

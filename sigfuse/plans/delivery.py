@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigfuse.functions.time import utc_hour
 from sigfuse.functions.parsing import is_finite
 from sigfuse.functions.rules import result_text
 from sigfuse.plans.fusion import RESULT_COLUMNS, SignalFusion
@@ -179,7 +180,7 @@ def results_replay_overwrite(spark: SparkSession, folder: str, replays: int = 2)
     """Write results split by hour, twice (a replay); the folder holds each once."""
     path = scratch_path(spark, "results-by-batch")
     for _ in range(replays):
-        r = fusion(spark, folder).results.withColumn("batch", F.date_trunc("hour", "ts"))
+        r = fusion(spark, folder).results.withColumn("batch", utc_hour("ts"))
         (r.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(path))
     out = spark.read.parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sigfuse.functions.time import utc_hour
 from sigfuse.functions.parsing import is_finite, parse_status, parse_value
 from sigfuse.functions.rules import BRANCH_FALLBACK, BRANCH_NONE, BRANCH_RATIO, BRANCH_SUM
 from sigfuse.operators.asof import latest_before
@@ -16,7 +17,7 @@ from sigfuse.sources.topics import ORDER, VALUE_C, VALUE_D, decode_signal_log
 
 
 def _hour(col: str = "ts") -> F.Column:
-    return F.date_trunc("hour", F.col(col)).alias("hour")
+    return utc_hour(col).alias("hour")
 
 
 def open_intervals(commands: DataFrame) -> DataFrame:

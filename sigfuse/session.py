@@ -52,11 +52,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder configured for checkpoints and staged tables."""
+    """The shared folder configured for checkpoints and staged tables.
+
+    On a cluster the setting is required. A local-mode session without it
+    (a single machine, where every task sees the same disk) gets a fresh
+    temporary folder.
+    """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage that all executors reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at shared storage that all executors "
+                "reach")
+        folder = tempfile.mkdtemp(prefix="sigfuse-ckpt-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
