@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import CLOSE, START, command_flag
 from sigfuse.plans.fusion import (AB, BROADCAST, CD, GLOBAL, KEYED, QUAD_COLUMNS,
                                   RESULT_COLUMNS, SignalFusion)
@@ -117,23 +118,30 @@ def fuse_signals_global(spark: SparkSession, folder: str) -> DataFrame:
 def strict_results(f: SignalFusion) -> DataFrame:
     """The job's results, failing at run time on a null value or gated bad text.
 
-    The failure is part of the plan (``raise_error``), so nothing is returned
-    or written when any unusable input reaches an open gate.
+    The failure is part of the plan: a filter raises for the first offending
+    row, so nothing is returned or written. Each raise condition holds the
+    whole test for its own row (the gate and the parse check together), so
+    however the optimizer reorders or pushes down filters, it can only fire
+    for a row that really is a failure.
     """
-    null_values = (f.records.where(F.col("value").isNull())
-                   .select(F.lit("null value at ").alias("why"),
-                           F.concat_ws(":", "topic", "partition", "offset").alias("at")))
-    bad_text = f.quarantine.select(F.lit("unparseable gated quad at ").alias("why"),
-                                   F.concat_ws(":", "topic", "partition", "offset").alias("at"))
-    failures = null_values.unionByName(bad_text)
+    at = F.concat_ws(":", "topic", "partition", "offset")
+    null_values = f.records.where(F.coalesce(
+        F.when(F.col("value").isNull(),
+               F.raise_error(F.concat(F.lit("null value at "), at))).cast("boolean"),
+        F.lit(False)))
+    q = f.quads_with_gate
+    unparsed = (parse_status("statusA").isNull() | parse_status("statusB").isNull()
+                | parse_value("valueC").isNull() | parse_value("valueD").isNull())
+    bad_text = q.where(F.coalesce(
+        F.when(F.col("gate") & unparsed,
+               F.raise_error(F.concat(F.lit("unparseable gated quad at "), at)))
+        .cast("boolean"),
+        F.lit(False)))
     cols = RESULT_COLUMNS if f.mode != GLOBAL else RESULT_COLUMNS[1:]
     results = f.results.select(*cols)
-    # a filter condition is always evaluated, so any failure row raises
-    guard = (failures
-             .where(F.coalesce(F.raise_error(F.concat("why", "at")).cast("boolean"),
-                               F.lit(False)))
-             .select(*[F.lit(None).cast(results.schema[c].dataType).alias(c) for c in cols]))
-    return results.unionByName(guard)
+    guards = [g.select(*[F.lit(None).cast(results.schema[c].dataType).alias(c) for c in cols])
+              for g in (null_values, bad_text)]
+    return results.unionByName(guards[0]).unionByName(guards[1])
 
 
 def fuse_signals_strict(spark: SparkSession, folder: str) -> DataFrame:
