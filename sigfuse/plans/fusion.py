@@ -69,6 +69,39 @@ RESULT_SCHEMA = T.StructType([
 _BAD_FIELDS = ("statusA", "statusB", "valueC", "valueD")
 
 
+def typed_quads(quads: DataFrame, keep: list[str]) -> DataFrame:
+    """Quads with raw text kept as ``<field>_text``, typed fields and ``parsed``.
+
+    ``quads`` has the four text columns ``statusA``, ``statusB``, ``valueC``,
+    ``valueD``; bad text becomes null in the typed column.
+    """
+    typed = quads.select(
+        *keep,
+        *[F.col(c).alias(f"{c}_text") for c in _BAD_FIELDS],
+        parse_status("statusA").alias("statusA"), parse_status("statusB").alias("statusB"),
+        parse_value("valueC").alias("valueC"), parse_value("valueD").alias("valueD"))
+    ok = (F.col("statusA").isNotNull() & F.col("statusB").isNotNull()
+          & F.col("valueC").isNotNull() & F.col("valueD").isNotNull())
+    return typed.withColumn("parsed", ok)
+
+
+def with_rule(parsed: DataFrame) -> DataFrame:
+    """Fully parsed quads with the rule's ``branch`` and ``result`` (zeros kept)."""
+    return (parsed.where(F.col("parsed"))
+            .withColumn("branch", status_branch("statusA", "statusB", "valueD"))
+            .withColumn("result", status_result("statusA", "statusB", "valueC", "valueD")))
+
+
+def bad_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Quads that did not fully parse: raw text and the names of the failing fields."""
+    bad = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in _BAD_FIELDS]),
+                   lambda x: x.isNotNull())
+    return (parsed.where(~F.col("parsed"))
+            .select(*keep, *[F.col(f"{c}_text").alias(c) for c in _BAD_FIELDS],
+                    bad.alias("bad_fields")))
+
+
+
 class StrictModeError(RuntimeError):
     """Unusable input reached an open gate while running with the strict policy."""
 
@@ -256,23 +289,12 @@ class SignalFusion:
     @cached_property
     def parsed(self) -> DataFrame:
         """Gated quads with typed fields (null where text is bad) and ``parsed``."""
-        g = self.gated
-        typed = g.select(
-            "key", *ORDER, "oldest_input_ts",
-            F.col("statusA").alias("statusA_text"), F.col("statusB").alias("statusB_text"),
-            F.col("valueC").alias("valueC_text"), F.col("valueD").alias("valueD_text"),
-            parse_status("statusA").alias("statusA"), parse_status("statusB").alias("statusB"),
-            parse_value("valueC").alias("valueC"), parse_value("valueD").alias("valueD"))
-        ok = (F.col("statusA").isNotNull() & F.col("statusB").isNotNull()
-              & F.col("valueC").isNotNull() & F.col("valueD").isNotNull())
-        return typed.withColumn("parsed", ok)
+        return typed_quads(self.gated, ["key", *ORDER, "oldest_input_ts"])
 
     @cached_property
     def ruled(self) -> DataFrame:
         """Fully parsed gated quads with ``branch`` and ``result`` (zeros kept)."""
-        return (self.parsed.where(F.col("parsed"))
-                .withColumn("branch", status_branch("statusA", "statusB", "valueD"))
-                .withColumn("result", status_result("statusA", "statusB", "valueC", "valueD")))
+        return with_rule(self.parsed)
 
     @cached_property
     def results(self) -> DataFrame:
@@ -283,12 +305,7 @@ class SignalFusion:
     @cached_property
     def quarantine(self) -> DataFrame:
         """Gated quads holding text that does not parse, with the fields at fault."""
-        bad = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in _BAD_FIELDS]),
-                       lambda x: x.isNotNull())
-        return (self.parsed.where(~F.col("parsed"))
-                .select("key", *ORDER,
-                        *[F.col(f"{c}_text").alias(c) for c in _BAD_FIELDS],
-                        bad.alias("bad_fields")))
+        return bad_fields(self.parsed, ["key", *ORDER])
 
     # -- end state ---------------------------------------------------------
     @cached_property

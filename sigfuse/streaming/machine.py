@@ -1,0 +1,115 @@
+"""The per-group step of the live fusion job.
+
+Streams cannot use the ordering windows of the batch job, so the live job keeps
+its state per group in Spark's state store and advances it record by record
+inside one ``applyInPandasWithState`` function: the rows of a group in a
+micro-batch are sorted into record order and fed through the same rules as
+the batch job. The state is small and constant per key: the held reading of
+each pairing, the held pair, the gate and the last position seen (an exact
+repeat of the last record of a key is a broker copy and is skipped).
+
+A group is one key (keyed gate), one shard of keys that all see every command
+(shared gate), or everything (one global sequence).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+CONTROL = "eventE"
+GROUP_OF = {"statusA": ("ab", 0), "statusB": ("ab", 1), "valueC": ("cd", 0), "valueD": ("cd", 1)}
+
+STATE_SCHEMA = "gate boolean, slots string"
+EVENT_COLUMNS = ["kind", "key", "ts_us", "topic", "partition", "offset",
+                 "t1", "t2", "t3", "t4", "gate", "oldest_us"]
+EVENT_SCHEMA = ("kind string, key string, ts_us long, topic string, partition int, "
+                "offset long, t1 string, t2 string, t3 string, t4 string, gate boolean, "
+                "oldest_us long")
+INPUT_COLUMNS = ["key", "ts_us", "topic", "partition", "offset", "payload", "cmd"]
+
+# Event kinds emitted by the step.
+PAIR_AB = "pair_ab"
+PAIR_CD = "pair_cd"
+QUAD = "quad"
+NULL_VALUE = "null_value"
+
+
+def _slot_key(key: str | None) -> str:
+    return "n" if key is None else "k" + key
+
+
+def advance(gate: bool, slots: dict, rows, emit_pairs: bool) -> tuple[bool, list[tuple]]:
+    """Advance one group's state over ``rows`` (already in record order).
+
+    ``rows`` yields tuples in ``INPUT_COLUMNS`` order; ``slots`` maps a key to
+    its held items and last position and is updated in place.
+    """
+    out = []
+    for key, ts, topic, partition, offset, payload, cmd in rows:
+        if topic == CONTROL and cmd is not None and payload is not None:
+            gate = bool(cmd)
+            continue
+        sk = _slot_key(key)
+        s = slots.get(sk)
+        if s is None:
+            s = slots[sk] = {"ab": None, "cd": None, "q": None, "last": None}
+        pos = [int(ts), topic, int(partition), int(offset)]
+        if s["last"] == pos:
+            continue
+        s["last"] = pos
+        if payload is None:
+            out.append((NULL_VALUE, key, int(ts), topic, int(partition), int(offset),
+                        None, None, None, None, None, None))
+            continue
+        if topic not in GROUP_OF:
+            continue
+        grp, side = GROUP_OF[topic]
+        held = s[grp]
+        if held is None or held[0] == side:
+            s[grp] = [side, payload, int(ts)]
+            continue
+        s[grp] = None
+        left, right = (held, [side, payload, int(ts)]) if side == 1 else ([side, payload, int(ts)],
+                                                                          held)
+        oldest = min(left[2], right[2])
+        if emit_pairs:
+            out.append((PAIR_AB if grp == "ab" else PAIR_CD, key, int(ts), topic, int(partition),
+                        int(offset), left[1], right[1], None, None, None, oldest))
+        qside = 0 if grp == "ab" else 1
+        qheld = s["q"]
+        if qheld is None or qheld[0] == qside:
+            s["q"] = [qside, left[1], right[1], oldest]
+            continue
+        s["q"] = None
+        ab, cd = (qheld, [qside, left[1], right[1], oldest]) if qside == 1 else \
+            ([qside, left[1], right[1], oldest], qheld)
+        out.append((QUAD, key, int(ts), topic, int(partition), int(offset),
+                    ab[1], ab[2], cd[1], cd[2], gate, min(ab[3], cd[3])))
+    return gate, out
+
+
+def make_step(emit_pairs: bool):
+    """The function handed to ``applyInPandasWithState``."""
+
+    def step(group, batches: Iterator[pd.DataFrame], state: GroupState):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            gate, slots_json = state.get
+            slots = json.loads(slots_json)
+        else:
+            gate, slots = False, {}
+        pdf = pdf.sort_values(["ts_us", "topic", "partition", "offset"], kind="stable")
+        cols = [pdf[c].tolist() for c in INPUT_COLUMNS]
+        cmd = [None if (c is None or c != c) else c for c in cols[6]]
+        payload = [None if (p is None or p != p) else p for p in cols[5]]
+        key = [None if (k is None or k != k) else k for k in cols[0]]
+        gate, out = advance(bool(gate), slots, zip(key, cols[1], cols[2], cols[3], cols[4],
+                                                   payload, cmd), emit_pairs)
+        state.update((gate, json.dumps(slots)))
+        yield pd.DataFrame(out, columns=EVENT_COLUMNS)
+
+    return step
