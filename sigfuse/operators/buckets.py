@@ -8,8 +8,10 @@ per-bucket summary carries the state across cuts (see ``pairing`` and
 ``asof``). Because bucket boundaries follow the record order (it starts with
 the timestamp), the carry is exact.
 
-Only keys with more rows than ``target_rows`` are cut, each with a width that
-gives about ``target_rows`` rows per bucket; all other keys keep one bucket.
+Only keys with more rows than the target are cut, each with a width that
+gives about that many rows per bucket; all other keys keep one bucket. The
+target is ``target_rows`` (sized for memory per task), lowered for small
+tables so that one sequence still spreads over all cores.
 The list of cut keys is bounded by ``max_split_keys`` (the threshold rises
 with the table size), so it is always small enough to broadcast.
 """
@@ -23,7 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_TARGET_ROWS = 4_000_000
+MIN_TARGET_ROWS = 20_000
 DEFAULT_MAX_SPLIT_KEYS = 20_000
+# Aim for at least this many buckets per available core for a sequence that
+# would otherwise occupy one task.
+BUCKETS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ def _width(span_us: int, rows: int, target: int) -> int:
 
 
 def plan_buckets(log: DataFrame, key: str = "key", ts: str = "ts",
-                 target_rows: int = DEFAULT_TARGET_ROWS,
+                 target_rows: int | None = None,
                  max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> BucketPlan:
     """Measure per-key density with one light aggregate and size the buckets.
 
@@ -70,6 +76,10 @@ def plan_buckets(log: DataFrame, key: str = "key", ts: str = "ts",
     n_all = int(total["n"] or 0)
     if n_all == 0:
         return BucketPlan()
+    if target_rows is None:
+        cores = log.sparkSession.sparkContext.defaultParallelism
+        target_rows = max(MIN_TARGET_ROWS,
+                          min(DEFAULT_TARGET_ROWS, n_all // (cores * BUCKETS_PER_CORE)))
     threshold = max(target_rows, -(-n_all // max_split_keys))
     hot_rows = stats.where(F.col("n") > threshold).collect()
     hot = tuple((r[key], _width(int(r["hi"]) - int(r["lo"]) + 1, int(r["n"]), target_rows))
@@ -105,3 +115,13 @@ def with_bucket(spark: SparkSession, df: DataFrame, plan: BucketPlan, keyed: boo
             .withColumn(out, F.when(F.col("_hot_width").isNull(), F.lit(0).cast("long"))
                         .otherwise(cut(F.col("_hot_width"))))
             .drop("_hot_key", "_hot_width"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partition count for the bucketed exchanges.
+
+    Given explicitly, so adaptive execution cannot merge the buckets of a small
+    table back into a single task; never fewer than the cores available.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)

@@ -35,7 +35,8 @@ from pyspark.sql import types as T
 from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import command_flag, status_branch, status_result
 from sigfuse.operators.asof import bucket_carry, latest_before, running_last
-from sigfuse.operators.buckets import BucketPlan, plan_buckets, with_bucket
+from sigfuse.operators.buckets import (BucketPlan, plan_buckets, shuffle_partitions,
+                                      with_bucket)
 from sigfuse.operators.pairing import Pairing, pair_latest, window
 from sigfuse.sources.topics import (CONTROL, ORDER, STATUS_A, STATUS_B, VALUE_C, VALUE_D,
                                     decode_records)
@@ -178,7 +179,7 @@ class SignalFusion:
                .withColumn("_kn", F.col("key").isNull()))
         log = with_bucket(self.spark, log, self.plan, keyed=self.mode != GLOBAL)
         parts = [*self.keys, "bucket"]
-        log = log.repartition(*parts)
+        log = log.repartition(shuffle_partitions(self.spark), *parts)
         w = window(parts, ORDER)
         same_position = ((F.lag("offset").over(w) == F.col("offset"))
                          & (F.lag("partition").over(w) == F.col("partition"))
@@ -276,7 +277,7 @@ class SignalFusion:
         both = probes.drop(*self.keys, "bucket", "gate_in").unionByName(
             commands, allowMissingColumns=True)
         both = with_bucket(self.spark, both, self.plan, keyed=False, out="gbucket")
-        both = both.repartition("gbucket")
+        both = both.repartition(shuffle_partitions(self.spark), "gbucket")
         gated = latest_before(both, "cmd", [], "gbucket", ORDER, "gate", default=False)
         return gated.where(~F.col("_is_cmd")).drop("_is_cmd", "cmd", "gbucket")
 

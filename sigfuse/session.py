@@ -19,7 +19,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None,
-                  app_name: str = "sigfuse") -> SparkSession:
+                  app_name: str = "sigfuse", driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session configured for this library.
 
     UTC session time zone, ANSI mode, adaptive execution with skew-join
@@ -31,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
