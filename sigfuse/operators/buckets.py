@@ -22,7 +22,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_TARGET_ROWS = 4_000_000
 MIN_TARGET_ROWS = 20_000
@@ -107,14 +106,19 @@ def with_bucket(spark: SparkSession, df: DataFrame, plan: BucketPlan, keyed: boo
         return df.withColumn(out, cut(plan.global_us) if plan.global_us else F.lit(0).cast("long"))
     if not plan.hot:
         return df.withColumn(out, F.lit(0).cast("long"))
-    schema = T.StructType([T.StructField("_hot_key", T.StringType()),
-                           T.StructField("_hot_width", T.LongType())])
-    hot = spark.createDataFrame(list(plan.hot), schema)
-    joined = df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    return (joined
-            .withColumn(out, F.when(F.col("_hot_width").isNull(), F.lit(0).cast("long"))
-                        .otherwise(cut(F.col("_hot_width"))))
-            .drop("_hot_key", "_hot_width"))
+    # The hot keys and their widths are a constant of the plan (a map literal),
+    # so identical jobs have identical plans and can share cached results.
+    named = [(k, w) for k, w in plan.hot if k is not None]
+    null_width = next((w for k, w in plan.hot if k is None), None)
+    width = F.lit(None).cast("long")
+    if named:
+        widths = F.map_from_arrays(F.lit([k for k, _ in named]),
+                                   F.lit([int(w) for _, w in named]).cast("array<long>"))
+        width = F.try_element_at(widths, F.col(key))
+    if null_width is not None:
+        width = F.when(F.col(key).isNull(), F.lit(int(null_width))).otherwise(width)
+    return df.withColumn(out, F.when(width.isNull(), F.lit(0).cast("long"))
+                         .otherwise(cut(width)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
