@@ -1,6 +1,6 @@
-"""Strict parsers for reading text, as the original job's number parsing accepts it.
+"""Strict parsers for reading text: exactly the accepted number grammars.
 
-Spark's casts are more lenient than the original parsers (they trim spaces
+Spark's casts are more lenient than these grammars (they trim spaces
 before integers and accept ``nan`` or ``inf``), so every cast here is guarded
 by the exact grammar first. Both parsers return null for bad text; they never
 raise, so a caller decides whether bad text fails a job or is quarantined.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control words of the original job; matching is exact (case, spaces and line
+# Control words of the gate; matching is exact (case, spaces and line
 # breaks count).
 START = "start"
 CLOSE = "close"
@@ -61,5 +61,5 @@ def status_result(a: Column | str, b: Column | str, c: Column | str, d: Column |
 
 
 def result_text(x: Column | str) -> Column:
-    """A double as the original publishes it (``5.0``, ``1.0E7``, ``NaN``, ``Infinity``)."""
+    """A double as published on the control topic (``5.0``, ``1.0E7``, ``NaN``, ``Infinity``)."""
     return _col(x).cast("string")

@@ -1,7 +1,7 @@
 """Delivering results: control-topic messages, the results table and files.
 
-The original job publishes every result as keyless text on its own control
-topic and inserts the finite ones into a results table in batches of 10.
+Every result is published as keyless text on the job's own control topic, and
+the finite ones are inserted into a results table in batches of 10.
 Here each sink is a Spark writer:
 
 * topic messages go to Kafka (``format("kafka")``) or, for replay and

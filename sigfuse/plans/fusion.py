@@ -12,8 +12,8 @@ Three gating modes:
   is one group, gated by unkeyed commands);
 * ``broadcast``: pairing stays per key but every command, whatever its key,
   switches the one gate all keys share;
-* ``global``: keys are ignored; all records form one sequence, as the original
-  single-key job does.
+* ``global``: keys are ignored; all records form one sequence governed by
+  every command.
 
 Plan shape. The decoded records are shuffled once, by group columns and time
 bucket (``operators.buckets``); copies of a record are dropped inside those

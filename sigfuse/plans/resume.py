@@ -121,5 +121,5 @@ def feedback_loop(spark: SparkSession, records: DataFrame, max_rounds: int = 10)
 
 
 def results_feedback_loop(spark: SparkSession, folder: str) -> DataFrame:
-    """The original echo loop: results written to the control topic and read back."""
+    """The echo loop: results written to the control topic and read back until stable."""
     return feedback_loop(spark, signal_records(spark, folder))

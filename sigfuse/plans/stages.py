@@ -111,7 +111,7 @@ def fuse_signals_broadcast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuse_signals_global(spark: SparkSession, folder: str) -> DataFrame:
-    """The original single-sequence job: keys ignored, all commands gate."""
+    """The single-sequence job: keys ignored, every command gates the one sequence."""
     return fusion(spark, folder, mode=GLOBAL).results
 
 
@@ -145,7 +145,7 @@ def strict_results(f: SignalFusion) -> DataFrame:
 
 
 def fuse_signals_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed job with the original failure policy: unusable gated input stops it."""
+    """The keyed job with the strict failure policy: unusable gated input stops it."""
     return strict_results(fusion(spark, folder))
 
 

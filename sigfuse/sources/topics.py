@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Topic names of the original job: two status signals, two value signals and
+# Topic names: two status signals, two value signals and
 # the control topic that also receives the published results.
 STATUS_A = "statusA"
 STATUS_B = "statusB"

@@ -35,7 +35,7 @@ from sigfuse.streaming.machine import (EVENT_SCHEMA, NULL_VALUE, PAIR_AB, PAIR_C
 
 DEFAULT_SHARDS = 8
 
-# Event-time lateness bounds declared per topic by the original job; they
+# Event-time lateness bounds declared per signal topic; they
 # change no result because the stateful step never drops late rows.
 TOPIC_LATENESS = {STATUS_A: "0 milliseconds", STATUS_B: "100 milliseconds",
                   VALUE_C: "150 milliseconds", VALUE_D: "1 second"}
@@ -62,7 +62,7 @@ def read_kafka(spark: SparkSession, servers: str, topics=(STATUS_A, STATUS_B, VA
 
 
 def with_declared_watermarks(records: DataFrame) -> DataFrame:
-    """Declare the original per-topic lateness bounds (none on the control topic)."""
+    """Declare the per-topic lateness bounds (none on the control topic)."""
     parts = [records.where(F.col("topic") == t).withWatermark("timestamp", d)
              for t, d in TOPIC_LATENESS.items()]
     out = records.where(F.col("topic") == CONTROL)
