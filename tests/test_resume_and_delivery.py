@@ -8,6 +8,7 @@ import sequential_model as M
 from sigfuse.plans import delivery, resume, stages
 from sigfuse.plans.fusion import RESULT_COLUMNS, InitialState, SignalFusion
 from sigfuse.plans.resume import records_after_commits
+from sigfuse.session import scratch_path
 from sigfuse.sources.generate import generate_signals
 from sigfuse.sources.tables import offset_commits, pairing_state, signal_records
 from sigfuse.sources.topics import decode_signal_log
@@ -47,8 +48,15 @@ def test_restart_from_commits_matches_model(spark, odd):
 
 
 def test_increments_equal_one_run(spark, small):
-    assert _same(resume.fuse_signals_incremental(spark, small),
-                 stages.fuse_signals_keyed(spark, small))
+    recs = signal_records(spark, small)
+    first = recs.agg(F.min("timestamp")).first()[0]
+    # the first few hours give a chain of several increments, late records included
+    part = recs.where(F.col("timestamp") < F.lit(first) + F.expr("INTERVAL 4 HOURS"))
+    out, state = scratch_path(spark, "inc-test"), scratch_path(spark, "inc-state-test")
+    resume.run_increments(spark, part, out, state)
+    chained = spark.read.parquet(out).select(*RESULT_COLUMNS)
+    assert _same(chained, SignalFusion(spark, part).results)
+    assert len(spark.read.parquet(state).select("hour").distinct().collect()) >= 3
 
 
 def test_feedback_loop_equals_shared_gate_run(spark, small):
