@@ -21,16 +21,29 @@ def running_last(flag: str, keys: list[str], bucket: str, order) -> Column:
     return F.last(flag, ignorenulls=True).over(w)
 
 
+def bucket_last(flag: str, keys: list[str], bucket: str, order) -> Column:
+    """The last non-null ``flag`` of each row's whole bucket (same on every row)."""
+    w = window([*keys, bucket], order).rowsBetween(Window.unboundedPreceding,
+                                                   Window.unboundedFollowing)
+    return F.last(flag, ignorenulls=True).over(w)
+
+
 def bucket_carry(df: DataFrame, flag: str, keys: list[str], bucket: str, order,
-                 out: str = "_carry") -> DataFrame:
+                 out: str = "_carry", bucket_last_col: str | None = None) -> DataFrame:
     """Per (group columns, bucket): the latest non-null ``flag`` of earlier buckets.
 
     ``order`` ranks rows within a bucket; every bucket present in ``df`` gets a
-    row, so buckets without flags still receive the carried value.
+    row, so buckets without flags still receive the carried value. When the
+    rows already carry their bucket's last flag (``bucket_last_col``, from
+    :func:`bucket_last`), the summary is a plain hash aggregate.
     """
-    last_in = (df.groupBy(*keys, bucket)
-               .agg(F.max_by(flag, F.when(F.col(flag).isNotNull(),
-                                          F.struct(*order))).alias("_last")))
+    if bucket_last_col is not None:
+        last_in = (df.groupBy(*keys, bucket)
+                   .agg(F.first(bucket_last_col, ignorenulls=True).alias("_last")))
+    else:
+        last_in = (df.groupBy(*keys, bucket)
+                   .agg(F.max_by(flag, F.when(F.col(flag).isNotNull(),
+                                              F.struct(*order))).alias("_last")))
     w = window(keys, [bucket]).rowsBetween(Window.unboundedPreceding, -1)
     return last_in.select(*keys, bucket, F.last("_last", ignorenulls=True).over(w).alias(out))
 

@@ -61,41 +61,63 @@ class Pairing:
 
 
 def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: str,
-                item: str, order, prefix: str = "p_", persist: bool = True) -> Pairing:
+                item: str, order, groups, prefix: str = "p_", persist: bool = True) -> Pairing:
     """Pair the latest unconsumed left item with the latest unconsumed right item.
 
     ``keys`` and ``bucket`` must be non-null and should be the columns ``df`` is
-    already partitioned by; ``group`` names the pairing a row belongs to (null:
-    the row does not take part); ``side`` is 0 for left and 1 for right;
-    ``item`` is the struct reported for the row. ``order`` must be total.
+    already partitioned by; ``group`` names the pairing a row belongs to (one
+    of ``groups``, or null when the row does not take part); ``side`` is 0 for
+    left and 1 for right; ``item`` is the struct reported for the row.
+    ``order`` must be total.
+
+    All groups are numbered in one pass over the shared (keys, bucket) order,
+    with running aggregates restricted to each group, so rows that other
+    windows already sorted this way are not sorted again. Only the look-ahead
+    used for ``{prefix}fate`` needs a per-group order, and it is computed only
+    when that column is used.
 
     The numbered rows feed both the bucket summary and the join back, so with
     ``persist`` they are kept (memory, then local disk) and computed once;
     a lost block is recomputed from its lineage.
     """
     part = [*keys, bucket, group]
-    w = window(part, order)
+    w = window([*keys, bucket], order)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_before = w.rowsBetween(Window.unboundedPreceding, -1)
+    g = F.col(group)
     s = F.col(side)
-    prev_side = F.lag(side).over(w)
+
+    def per_group(make) -> Column:
+        expr = None
+        for value in groups:
+            expr = (F.when(g == value, make(value)) if expr is None
+                    else expr.when(g == value, make(value)))
+        return expr
+
+    def previous(col: str):
+        return lambda v: F.last(F.when(g == v, F.col(col)), ignorenulls=True).over(w_before)
+
+    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = (df
-            .withColumn("_rn", F.row_number().over(w))
-            .withColumn("_prev_side", prev_side)
-            .withColumn("_next_side", F.lead(side).over(w))
-            .withColumn("_prev_item", F.lag(item).over(w)))
+            .withColumn("_rn", per_group(lambda v: F.count(F.when(g == v, 1)).over(w_run)))
+            .withColumn("_n", per_group(lambda v: F.count(F.when(g == v, 1)).over(w_all)))
+            .withColumn("_first_side", per_group(
+                lambda v: F.first(F.when(g == v, s), ignorenulls=True).over(w_run)))
+            .withColumn("_prev_side", per_group(previous(side)))
+            .withColumn("_prev_item", per_group(previous(item))))
     starts = F.col("_prev_side").isNull() | (F.col("_prev_side") == s)
-    rows = rows.withColumn("_run_start", F.max(F.when(starts, F.col("_rn"))).over(w_run))
+    rows = rows.withColumn("_run_start", per_group(
+        lambda v: F.max(F.when((g == v) & starts, F.col("_rn"))).over(w_run)))
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     windowed = rows
 
-    summary = (rows.where(F.col(group).isNotNull())
-               .groupBy(*part)
-               .agg(F.max("_rn").alias("_n"),
-                    F.min_by(side, "_rn").alias("_first_side"),
-                    F.max_by(side, "_rn").alias("_last_side"),
-                    F.max_by(item, "_rn").alias("last_item"),
-                    F.max_by("_run_start", "_rn").alias("_last_run_start")))
+    # Every summary field is a property of the group's last row in the bucket,
+    # so the summary is a filter of the numbered rows, not an aggregation.
+    summary = (rows.where(F.col(group).isNotNull() & (F.col("_rn") == F.col("_n")))
+               .select(*part, "_n", "_first_side", F.col(side).alias("_last_side"),
+                       F.col(item).alias("last_item"),
+                       F.col("_run_start").alias("_last_run_start")))
     ws = window([*keys, group], [bucket])
     ws_run = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tail = F.col("_n") - F.col("_last_run_start") + 1
@@ -126,6 +148,8 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  F.col(group), F.struct("_carry_flip", "_carry_item", "_next_first_side"))))
                   .alias("_carry_map")))
+    # the next row of the same group, needed for fates only (pruned otherwise)
+    rows = rows.withColumn("_next_side", F.lead(side).over(window(part, order)))
     rows = rows.join(carry, on=[*keys, bucket], how="left")
     mine = F.try_element_at(F.col("_carry_map"), F.col(group))
     rows = (rows
@@ -150,7 +174,8 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
             .withColumn(f"{prefix}left", F.when(e, F.when(s == 0, F.col(item)).otherwise(partner)))
             .withColumn(f"{prefix}right", F.when(e, F.when(s == 1, F.col(item)).otherwise(partner)))
             .withColumn(f"{prefix}fate", fate)
-            .drop("_rn", "_prev_side", "_next_side", "_prev_item", "_run_start",
+            .drop("_rn", "_n", "_first_side", "_prev_side", "_next_side", "_prev_item",
+                  "_run_start",
                   "_carry_flip", "_carry_item", "_next_first_side"))
     return Pairing(rows=rows, summary=summary.select(*part, "held", "last_item", "is_last"),
                    windowed=windowed)

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import command_flag, status_branch, status_result
-from sigfuse.operators.asof import bucket_carry, latest_before, running_last
+from sigfuse.operators.asof import bucket_carry, bucket_last, latest_before, running_last
 from sigfuse.operators.buckets import (BucketPlan, plan_buckets, shuffle_partitions,
                                       with_bucket)
 from sigfuse.operators.pairing import Pairing, pair_latest, window
@@ -190,6 +190,7 @@ class SignalFusion:
                .withColumn("cmd", F.when(topic == CONTROL, command_flag("payload")))
                .withColumn("_dup", F.coalesce(same_position, F.lit(False)))
                .withColumn("gate_in", running_last("cmd", self.keys, "bucket", ORDER))
+               .withColumn("_bucket_cmd", bucket_last("cmd", self.keys, "bucket", ORDER))
                .where(~F.col("_dup")).drop("_dup"))
         grp = (F.when(topic.isin(STATUS_A, STATUS_B), F.lit(AB))
                .when(topic.isin(VALUE_C, VALUE_D), F.lit(CD)))
@@ -211,7 +212,7 @@ class SignalFusion:
     def reading_pairing(self) -> Pairing:
         """statusA with statusB and valueC with valueD, in one window pass."""
         return pair_latest(self.rows, self.keys, "bucket", "grp", "side", "item", ORDER,
-                           prefix="p1_", persist=self.persist)
+                           [AB, CD], prefix="p1_", persist=self.persist)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -240,8 +241,8 @@ class SignalFusion:
              .withColumn("qitem", F.struct(
                  F.col("left_text").alias("x"), F.col("right_text").alias("y"),
                  F.least("left_ts", "right_ts").alias("min_ts"))))
-        return pair_latest(p, self.keys, "bucket", "qgrp", "qside", "qitem", ORDER, prefix="p2_",
-                           persist=self.persist)
+        return pair_latest(p, self.keys, "bucket", "qgrp", "qside", "qitem", ORDER, [QUAD],
+                           prefix="p2_", persist=self.persist)
 
     @cached_property
     def quads(self) -> DataFrame:
@@ -259,7 +260,7 @@ class SignalFusion:
     def gate_carry(self) -> DataFrame:
         """Per key and bucket, the latest command of earlier buckets."""
         return bucket_carry(self.reading_pairing.windowed, "cmd", self.keys, "bucket", ORDER,
-                            out="gate_carry")
+                            out="gate_carry", bucket_last_col="_bucket_cmd")
 
     @cached_property
     def quads_with_gate(self) -> DataFrame:
@@ -333,8 +334,8 @@ class SignalFusion:
                           F.col("qitem.x").alias("valueC"), F.col("qitem.y").alias("valueD"))))
                       .alias("held_cd")))
         last_cmd = (grouped(self.reading_pairing.windowed).groupBy(*gk)
-                    .agg(F.max_by("cmd", F.when(F.col("cmd").isNotNull(),
-                                                F.struct(*ORDER))).alias("_last_cmd")))
+                    .agg(F.max_by("_bucket_cmd", F.when(F.col("_bucket_cmd").isNotNull(),
+                                                        F.col("bucket"))).alias("_last_cmd")))
         out = last_cmd.join(held1, on=gk, how="left").join(held2, on=gk, how="left")
         if self.keys:
             key = F.when(F.col("_kn"), F.lit(None).cast("string")).otherwise(F.col("_k"))

@@ -35,7 +35,8 @@ def run_window_form(spark, sequences, bucket_of):
             rows.append((key, i, s, bucket_of(key, i), T0 + dt.timedelta(seconds=i)))
     df = spark.createDataFrame(rows, "key string, i int, side int, bucket long, ts timestamp")
     df = df.withColumn("grp", F.lit("g")).withColumn("item", F.struct("i"))
-    p = pair_latest(df, ["key"], "bucket", "grp", "side", "item", ["ts", "i"], persist=False)
+    p = pair_latest(df, ["key"], "bucket", "grp", "side", "item", ["ts", "i"], ["g"],
+                    persist=False)
     out = p.rows.select("key", "i", "p_emit", F.col("p_left.i").alias("l"),
                         F.col("p_right.i").alias("r"), "p_fate").collect()
     got_pairs, got_fates = {}, {}
