@@ -61,53 +61,66 @@ class Pairing:
 
 
 def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: str,
-                item: str, order, groups, prefix: str = "p_", persist: bool = True) -> Pairing:
+                item: str, order, groups=None, prefix: str = "p_",
+                persist: bool = True) -> Pairing:
     """Pair the latest unconsumed left item with the latest unconsumed right item.
 
     ``keys`` and ``bucket`` must be non-null and should be the columns ``df`` is
-    already partitioned by; ``group`` names the pairing a row belongs to (one
-    of ``groups``, or null when the row does not take part); ``side`` is 0 for
-    left and 1 for right; ``item`` is the struct reported for the row.
-    ``order`` must be total.
+    already partitioned by; ``group`` names the pairing a row belongs to (null
+    when the row does not take part); ``side`` is 0 for left and 1 for right;
+    ``item`` is the struct reported for the row. ``order`` must be total.
 
-    All groups are numbered in one pass over the shared (keys, bucket) order,
-    with running aggregates restricted to each group, so rows that other
-    windows already sorted this way are not sorted again. Only the look-ahead
-    used for ``{prefix}fate`` needs a per-group order, and it is computed only
-    when that column is used.
+    By default each group is numbered in its own window order. When other
+    rows must stay interleaved in the same pass (``groups`` lists the group
+    values), all groups are numbered over the shared (keys, bucket) order with
+    running aggregates restricted to each group instead.
 
     The numbered rows feed both the bucket summary and the join back, so with
     ``persist`` they are kept (memory, then local disk) and computed once;
     a lost block is recomputed from its lineage.
     """
     part = [*keys, bucket, group]
-    w = window([*keys, bucket], order)
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     g = F.col(group)
     s = F.col(side)
-
-    def per_group(make) -> Column:
-        expr = None
-        for value in groups:
-            expr = (F.when(g == value, make(value)) if expr is None
-                    else expr.when(g == value, make(value)))
-        return expr
-
-    def previous(col: str):
-        return lambda v: F.last(F.when(g == v, F.col(col)), ignorenulls=True).over(w_before)
-
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = (df
-            .withColumn("_rn", per_group(lambda v: F.count(F.when(g == v, 1)).over(w_run)))
-            .withColumn("_n", per_group(lambda v: F.count(F.when(g == v, 1)).over(w_all)))
-            .withColumn("_first_side", per_group(
-                lambda v: F.first(F.when(g == v, s), ignorenulls=True).over(w_run)))
-            .withColumn("_prev_side", per_group(previous(side)))
-            .withColumn("_prev_item", per_group(previous(item))))
-    starts = F.col("_prev_side").isNull() | (F.col("_prev_side") == s)
-    rows = rows.withColumn("_run_start", per_group(
-        lambda v: F.max(F.when((g == v) & starts, F.col("_rn"))).over(w_run)))
+    if groups is None:
+        w = window(part, order)
+        w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = (df
+                .withColumn("_rn", F.row_number().over(w))
+                .withColumn("_n", F.count(F.lit(1)).over(w_all))
+                .withColumn("_first_side", F.first(side).over(w_run))
+                .withColumn("_prev_side", F.lag(side).over(w))
+                .withColumn("_prev_item", F.lag(item).over(w)))
+        starts = F.col("_prev_side").isNull() | (F.col("_prev_side") == s)
+        rows = rows.withColumn("_run_start",
+                               F.max(F.when(starts, F.col("_rn"))).over(w_run))
+    else:
+        w = window([*keys, bucket], order)
+        w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w_before = w.rowsBetween(Window.unboundedPreceding, -1)
+        w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+        def per_group(make) -> Column:
+            expr = None
+            for value in groups:
+                expr = (F.when(g == value, make(value)) if expr is None
+                        else expr.when(g == value, make(value)))
+            return expr
+
+        def previous(col: str):
+            return lambda v: F.last(F.when(g == v, F.col(col)), ignorenulls=True).over(w_before)
+
+        rows = (df
+                .withColumn("_rn", per_group(lambda v: F.count(F.when(g == v, 1)).over(w_run)))
+                .withColumn("_n", per_group(lambda v: F.count(F.when(g == v, 1)).over(w_all)))
+                .withColumn("_first_side", per_group(
+                    lambda v: F.first(F.when(g == v, s), ignorenulls=True).over(w_run)))
+                .withColumn("_prev_side", per_group(previous(side)))
+                .withColumn("_prev_item", per_group(previous(item))))
+        starts = F.col("_prev_side").isNull() | (F.col("_prev_side") == s)
+        rows = rows.withColumn("_run_start", per_group(
+            lambda v: F.max(F.when((g == v) & starts, F.col("_rn"))).over(w_run)))
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     windowed = rows

@@ -171,8 +171,10 @@ class SignalFusion:
     def rows(self) -> DataFrame:
         """The log partitioned by group columns and bucket, copies dropped.
 
-        Adds the pairing group and side of each signal record, its item, the
-        command flag of control records and the in-bucket gate value.
+        Adds the pairing group and side of each signal record, its item and
+        the command flag of control records. Copies of a record share its
+        position, so they are adjacent in the pairing order and are dropped
+        there, with no shuffle of their own.
         """
         log = (self.log
                .withColumn("_k", F.coalesce(F.col("key"), F.lit("")))
@@ -180,18 +182,7 @@ class SignalFusion:
         log = with_bucket(self.spark, log, self.plan, keyed=self.mode != GLOBAL)
         parts = [*self.keys, "bucket"]
         log = log.repartition(shuffle_partitions(self.spark), *parts)
-        w = window(parts, ORDER)
-        same_position = ((F.lag("offset").over(w) == F.col("offset"))
-                         & (F.lag("partition").over(w) == F.col("partition"))
-                         & (F.lag("topic").over(w) == F.col("topic"))
-                         & (F.lag("ts").over(w) == F.col("ts")))
         topic = F.col("topic")
-        log = (log
-               .withColumn("cmd", F.when(topic == CONTROL, command_flag("payload")))
-               .withColumn("_dup", F.coalesce(same_position, F.lit(False)))
-               .withColumn("gate_in", running_last("cmd", self.keys, "bucket", ORDER))
-               .withColumn("_bucket_cmd", bucket_last("cmd", self.keys, "bucket", ORDER))
-               .where(~F.col("_dup")).drop("_dup"))
         grp = (F.when(topic.isin(STATUS_A, STATUS_B), F.lit(AB))
                .when(topic.isin(VALUE_C, VALUE_D), F.lit(CD)))
         if "_resume_kind" in log.columns:
@@ -202,47 +193,58 @@ class SignalFusion:
                    .otherwise(grp))
         side = F.when(topic.isin(STATUS_A, VALUE_C), F.lit(0)).when(topic.isin(STATUS_B, VALUE_D),
                                                                   F.lit(1))
-        return (log
-                .withColumn("grp", grp)
-                .withColumn("side", side)
-                .withColumn("item", F.struct(F.col("payload").alias("text"), F.col("ts"))))
+        log = (log
+               .withColumn("grp", grp)
+               .withColumn("side", side)
+               .withColumn("cmd", F.when(topic == CONTROL, command_flag("payload")))
+               .withColumn("item", F.struct(F.col("payload").alias("text"), F.col("ts"))))
+        w = window([*parts, "grp"], ORDER)
+        same_position = ((F.lag("offset").over(w) == F.col("offset"))
+                         & (F.lag("partition").over(w) == F.col("partition"))
+                         & (F.lag("topic").over(w) == F.col("topic"))
+                         & (F.lag("ts").over(w) == F.col("ts")))
+        return (log.withColumn("_dup", F.coalesce(same_position, F.lit(False)))
+                .where(~F.col("_dup")).drop("_dup"))
 
     # -- pairing -----------------------------------------------------------
     @cached_property
     def reading_pairing(self) -> Pairing:
-        """statusA with statusB and valueC with valueD, in one window pass."""
+        """statusA with statusB and valueC with valueD, each in its own window order."""
         return pair_latest(self.rows, self.keys, "bucket", "grp", "side", "item", ORDER,
-                           [AB, CD], prefix="p1_", persist=self.persist)
+                           prefix="p1_", persist=self.persist)
 
     @cached_property
-    def pairs(self) -> DataFrame:
-        """One row per completed reading pair, at its completing record."""
+    def pairs_and_commands(self) -> DataFrame:
+        """Completed reading pairs and control commands, in one (key, bucket) order.
+
+        Selected from the paired rows by a filter, so the partitioning is kept;
+        the gate is computed here, in the same window pass as the quad pairing.
+        """
         r = self.reading_pairing.rows
-        emitted = r.where(F.col("p1_emit"))
         if "_resume_kind" in r.columns:
-            emitted = emitted.unionByName(
-                r.where(F.col("_resume_kind") == F.lit("pair"))
-                .withColumn("p1_left", F.col("_resume_left"))
-                .withColumn("p1_right", F.col("_resume_right")))
-        return emitted.select(
-            *self.keys, "bucket", "key", *ORDER, "gate_in",
-            (F.coalesce(F.col("_resume_pair_grp"), F.col("grp"))
-             if "_resume_kind" in r.columns else F.col("grp")).alias("grp"),
-            F.col("p1_left.text").alias("left_text"),
-            F.col("p1_right.text").alias("right_text"),
-            F.col("p1_left.ts").alias("left_ts"),
-            F.col("p1_right.ts").alias("right_ts"))
+            resumed = F.col("_resume_kind") == F.lit("pair")
+            is_pair = F.col("p1_emit") | F.coalesce(resumed, F.lit(False))
+            left = F.when(resumed, F.col("_resume_left")).otherwise(F.col("p1_left"))
+            right = F.when(resumed, F.col("_resume_right")).otherwise(F.col("p1_right"))
+            grp = F.coalesce(F.col("_resume_pair_grp"), F.col("grp"))
+        else:
+            is_pair = F.col("p1_emit")
+            left, right, grp = F.col("p1_left"), F.col("p1_right"), F.col("grp")
+        q = r.where(is_pair | F.col("cmd").isNotNull()).select(
+            *self.keys, "bucket", "key", *ORDER, "cmd",
+            F.when(is_pair, F.lit(QUAD)).alias("qgrp"),
+            F.when(is_pair, F.when(grp == F.lit(CD), 1).otherwise(0)).alias("qside"),
+            F.when(is_pair, F.struct(
+                left.getField("text").alias("x"), right.getField("text").alias("y"),
+                F.least(left.getField("ts"), right.getField("ts")).alias("min_ts")))
+            .alias("qitem"))
+        return (q.withColumn("gate_in", running_last("cmd", self.keys, "bucket", ORDER))
+                .withColumn("_bucket_cmd", bucket_last("cmd", self.keys, "bucket", ORDER)))
 
     @cached_property
     def quad_pairing(self) -> Pairing:
-        p = (self.pairs
-             .withColumn("qgrp", F.lit(QUAD))
-             .withColumn("qside", F.when(F.col("grp") == F.lit(CD), 1).otherwise(0))
-             .withColumn("qitem", F.struct(
-                 F.col("left_text").alias("x"), F.col("right_text").alias("y"),
-                 F.least("left_ts", "right_ts").alias("min_ts"))))
-        return pair_latest(p, self.keys, "bucket", "qgrp", "qside", "qitem", ORDER, [QUAD],
-                           prefix="p2_", persist=self.persist)
+        return pair_latest(self.pairs_and_commands, self.keys, "bucket", "qgrp", "qside", "qitem",
+                           ORDER, [QUAD], prefix="p2_", persist=self.persist)
 
     @cached_property
     def quads(self) -> DataFrame:
@@ -259,7 +261,7 @@ class SignalFusion:
     @cached_property
     def gate_carry(self) -> DataFrame:
         """Per key and bucket, the latest command of earlier buckets."""
-        return bucket_carry(self.reading_pairing.windowed, "cmd", self.keys, "bucket", ORDER,
+        return bucket_carry(self.quad_pairing.windowed, "cmd", self.keys, "bucket", ORDER,
                             out="gate_carry", bucket_last_col="_bucket_cmd")
 
     @cached_property
@@ -333,10 +335,13 @@ class SignalFusion:
                       F.max(F.when(F.col("qside") == 1, F.struct(
                           F.col("qitem.x").alias("valueC"), F.col("qitem.y").alias("valueD"))))
                       .alias("held_cd")))
-        last_cmd = (grouped(self.reading_pairing.windowed).groupBy(*gk)
+        last_cmd = (grouped(self.quad_pairing.windowed).groupBy(*gk)
                     .agg(F.max_by("_bucket_cmd", F.when(F.col("_bucket_cmd").isNotNull(),
                                                         F.col("bucket"))).alias("_last_cmd")))
-        out = last_cmd.join(held1, on=gk, how="left").join(held2, on=gk, how="left")
+        present = grouped(self.reading_pairing.windowed).groupBy(*gk).agg(
+            F.count(F.lit(1)).alias("_records"))
+        out = (present.join(last_cmd, on=gk, how="left").join(held1, on=gk, how="left")
+               .join(held2, on=gk, how="left"))
         if self.keys:
             key = F.when(F.col("_kn"), F.lit(None).cast("string")).otherwise(F.col("_k"))
         else:
