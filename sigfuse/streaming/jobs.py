@@ -333,3 +333,37 @@ def late_records(records: DataFrame) -> DataFrame:
         F.timestamp_micros("max_earlier_us").alias("max_earlier_ts"),
         F.floor((F.col("max_earlier_us") - F.col("ts_us")) / 1000).cast("long")
         .alias("lateness_ms"))
+
+
+# -- state snapshot ---------------------------------------------------------------
+_SLOT_SCHEMA = ("map<string, struct<ab: array<string>, cd: array<string>, q: array<string>, "
+                "last: array<string>>>")
+
+
+def held_state_from_checkpoint(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The held state of a keyed live job, read from its checkpoint as a snapshot.
+
+    One row per station the job has seen, with the columns of a held-state
+    snapshot (held readings, held pair, gate), so a batch run can resume from
+    exactly where the live job stands.
+    """
+    st = spark.read.format("statestore").load(checkpoint)
+    key = F.when(F.col("key._kn"), F.lit(None).cast("string")).otherwise(F.col("key._k"))
+    slot_key = F.when(F.col("key._kn"), F.lit("n")).otherwise(F.concat(F.lit("k"),
+                                                                       F.col("key._k")))
+    slots = F.from_json(F.col("value.groupState.slots"), _SLOT_SCHEMA)
+    s = st.select(key.alias("key"), F.col("value.groupState.gate").alias("gate_open"),
+                  F.try_element_at(slots, slot_key).alias("s"))
+
+    def held(slot: str, side: str) -> F.Column:
+        return F.when(F.col(f"s.{slot}")[0] == side, F.col(f"s.{slot}")[1])
+
+    q = F.col("s.q")
+    return s.select(
+        "key", held("ab", "0").alias("held_a"), held("ab", "1").alias("held_b"),
+        held("cd", "0").alias("held_c"), held("cd", "1").alias("held_d"),
+        F.when(q[0] == "0", F.struct(q[1].alias("statusA"), q[2].alias("statusB")))
+        .alias("held_ab"),
+        F.when(q[0] == "1", F.struct(q[1].alias("valueC"), q[2].alias("valueD")))
+        .alias("held_cd"),
+        F.coalesce(F.col("gate_open"), F.lit(False)).alias("gate_open"))
