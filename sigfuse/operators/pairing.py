@@ -194,18 +194,7 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
                    windowed=windowed)
 
 
-def held_at_end(p: Pairing, keys: list[str], group: str) -> DataFrame:
-    """Per (group columns, group): the item still held after the last row, if any."""
-    return (p.summary.where(F.col("is_last"))
-            .select(*keys, group, F.when(F.col("held"), F.col("last_item")).alias("held_item")))
-
-
 def tagged_union(left: DataFrame, right: DataFrame, side: str = "side") -> DataFrame:
     """Interleave two inputs, keeping duplicates and remembering the side (0 or 1)."""
     return (left.withColumn(side, F.lit(0))
             .unionByName(right.withColumn(side, F.lit(1)), allowMissingColumns=True))
-
-
-def side_of(topic: Column, left_topic: str, right_topic: str) -> Column:
-    """0 for the left topic, 1 for the right topic, null otherwise."""
-    return F.when(topic == left_topic, F.lit(0)).when(topic == right_topic, F.lit(1))

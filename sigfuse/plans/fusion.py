@@ -30,7 +30,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import command_flag, status_branch, status_result
@@ -54,18 +53,6 @@ QUAD_COLUMNS = ["key", "ts", "topic", "partition", "offset",
                 "statusA", "statusB", "valueC", "valueD"]
 RESULT_COLUMNS = ["key", "ts", "topic", "partition", "offset",
                   "statusA", "statusB", "valueC", "valueD", "result"]
-RESULT_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("statusA", T.IntegerType()),
-    T.StructField("statusB", T.IntegerType()),
-    T.StructField("valueC", T.DoubleType()),
-    T.StructField("valueD", T.DoubleType()),
-    T.StructField("result", T.DoubleType()),
-])
 
 _BAD_FIELDS = ("statusA", "statusB", "valueC", "valueD")
 
@@ -103,10 +90,6 @@ def bad_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
 
 
 
-class StrictModeError(RuntimeError):
-    """Unusable input reached an open gate while running with the strict policy."""
-
-
 @dataclass
 class InitialState:
     """Held items and gates to resume from, one row per key.

@@ -41,14 +41,6 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-SIGNAL_LOG_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("payload", T.StringType()),
-])
 
 
 def check_record_schema(records: DataFrame) -> DataFrame:

@@ -87,3 +87,19 @@ def test_random_sequences_with_random_bucket_cuts(spark):
             want_pairs, want_fates = state_table(sides)
             assert sorted(got_pairs.get(key, [])) == sorted(want_pairs), (key, sides)
             assert got_fates[key] == want_fates, (key, sides)
+
+
+def test_tagged_union_pairs_two_inputs(spark):
+    from sigfuse.operators.pairing import tagged_union
+
+    # made-up readings of two separate inputs, interleaved by time: L1 L2 R1 R2
+    left = spark.createDataFrame([("k", 1, T0), ("k", 2, T0 + dt.timedelta(seconds=1))],
+                                 "key string, v int, ts timestamp")
+    right = spark.createDataFrame([("k", 10, T0 + dt.timedelta(seconds=2)),
+                                   ("k", 20, T0 + dt.timedelta(seconds=3))],
+                                  "key string, v int, ts timestamp")
+    both = (tagged_union(left, right).withColumn("bucket", F.lit(0).cast("long"))
+            .withColumn("grp", F.lit("g")).withColumn("item", F.struct("v")))
+    p = pair_latest(both, ["key"], "bucket", "grp", "side", "item", ["ts"], persist=False)
+    got = [(r.p_left.v, r.p_right.v) for r in p.rows.where("p_emit").collect()]
+    assert got == [(2, 10)]
