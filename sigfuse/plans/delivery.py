@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigfuse.functions.time import utc_hour
+from sigfuse.functions.time import utc_hour, utc_instant
 from sigfuse.functions.parsing import is_finite
 from sigfuse.functions.rules import result_text
 from sigfuse.plans.fusion import RESULT_COLUMNS, SignalFusion
@@ -228,7 +228,7 @@ def results_upsert_by_origin(spark: SparkSession, folder: str,
     """Merge results of an early run, then of a full run, into a table keyed by origin."""
     path = scratch_path(spark, "results-by-origin")
     records = signal_records(spark, folder)
-    cutoff = F.lit(first_cutoff).cast("timestamp")
+    cutoff = utc_instant(first_cutoff)
     early = SignalFusion(spark, records.where(F.col("timestamp") < cutoff))
     merge_by_origin(spark, path, early.results)
     merge_by_origin(spark, path, SignalFusion(spark, records).results)
