@@ -335,56 +335,48 @@ class SignalFusion:
 
     # -- resume ------------------------------------------------------------
     def _resume_rows(self) -> DataFrame:
-        """Synthetic rows that put held items and gates before every record."""
+        """Synthetic rows that put held items and gates before every record.
+
+        One scan of the snapshot: each state row expands into at most one held
+        reading per pairing, one held pair and one gate command. A pairing
+        whose two sides are both held starts empty.
+        """
         s = self.initial.state
         ts = F.lit(_RESUME_TS).cast("timestamp")
-        base = [F.col("key"), ts.alias("ts")]
-
-        def single(col: str, topic: str, other: str) -> DataFrame:
-            return (s.where(F.col(col).isNotNull() & F.col(other).isNull())
-                    .select(*base, F.lit(topic).alias("topic"),
-                            F.lit(-1).cast("int").alias("partition"),
-                            F.lit(-1).cast("long").alias("offset"),
-                            F.col(col).alias("payload"),
-                            F.lit("single").alias("_resume_kind")))
-
-        singles = [single("held_a", STATUS_A, "held_b"), single("held_b", STATUS_B, "held_a"),
-                   single("held_c", VALUE_C, "held_d"), single("held_d", VALUE_D, "held_c")]
-        pair_ab = (s.where(F.col("held_ab").isNotNull() & F.col("held_cd").isNull())
-                   .select(*base, F.lit(STATUS_B).alias("topic"),
-                           F.lit(-2).cast("int").alias("partition"),
-                           F.lit(-2).cast("long").alias("offset"),
-                           F.lit(None).cast("string").alias("payload"),
-                           F.lit("pair").alias("_resume_kind"),
-                           F.struct(F.col("held_ab.statusA").alias("text"), ts.alias("ts"))
-                           .alias("_resume_left"),
-                           F.struct(F.col("held_ab.statusB").alias("text"), ts.alias("ts"))
-                           .alias("_resume_right"),
-                           F.lit(AB).alias("_resume_pair_grp")))
-        pair_cd = (s.where(F.col("held_cd").isNotNull() & F.col("held_ab").isNull())
-                   .select(*base, F.lit(VALUE_D).alias("topic"),
-                           F.lit(-2).cast("int").alias("partition"),
-                           F.lit(-2).cast("long").alias("offset"),
-                           F.lit(None).cast("string").alias("payload"),
-                           F.lit("pair").alias("_resume_kind"),
-                           F.struct(F.col("held_cd.valueC").alias("text"), ts.alias("ts"))
-                           .alias("_resume_left"),
-                           F.struct(F.col("held_cd.valueD").alias("text"), ts.alias("ts"))
-                           .alias("_resume_right"),
-                           F.lit(CD).alias("_resume_pair_grp")))
-        gate = (s.where(F.col("gate_open").isNotNull())
-                .select(*base, F.lit(CONTROL).alias("topic"),
-                        F.lit(-3).cast("int").alias("partition"),
-                        F.lit(-3).cast("long").alias("offset"),
-                        F.when(F.col("gate_open"), F.lit("start")).otherwise(F.lit("close"))
-                        .alias("payload"),
-                        F.lit("gate").alias("_resume_kind")))
-        out = singles[0]
-        for d in [*singles[1:], pair_ab, pair_cd, gate]:
-            out = out.unionByName(d, allowMissingColumns=True)
-        out = out.withColumn("_resume_grp", F.when(
-            F.col("topic").isin(STATUS_A, STATUS_B), F.lit(AB)).otherwise(F.lit(CD)))
-        log_cols = ["key", "ts", "topic", "partition", "offset", "payload"]
-        extra = ["_resume_kind", "_resume_grp", "_resume_left", "_resume_right",
-                 "_resume_pair_grp"]
-        return out.select(*log_cols, *extra)
+        text_pair = "struct<text:string,ts:timestamp>"
+
+        def entry(when, topic, position, payload, kind, grp=None, left=None, right=None,
+                  pair_grp=None):
+            none_pair = F.lit(None).cast(text_pair)
+            return F.when(when, F.struct(
+                F.lit(topic).alias("topic"), F.lit(position).cast("int").alias("partition"),
+                F.lit(position).cast("long").alias("offset"),
+                payload.cast("string").alias("payload"), F.lit(kind).alias("_resume_kind"),
+                (F.lit(grp) if grp else F.lit(None)).cast("string").alias("_resume_grp"),
+                (left if left is not None else none_pair).alias("_resume_left"),
+                (right if right is not None else none_pair).alias("_resume_right"),
+                (F.lit(pair_grp) if pair_grp else F.lit(None)).cast("string")
+                .alias("_resume_pair_grp")))
+
+        def one(col, other):
+            return F.col(col).isNotNull() & F.col(other).isNull()
+
+        def held(text):
+            return F.struct(text.alias("text"), ts.alias("ts"))
+
+        no_text = F.lit(None)
+        entries = F.array(
+            entry(one("held_a", "held_b"), STATUS_A, -1, F.col("held_a"), "single", AB),
+            entry(one("held_b", "held_a"), STATUS_B, -1, F.col("held_b"), "single", AB),
+            entry(one("held_c", "held_d"), VALUE_C, -1, F.col("held_c"), "single", CD),
+            entry(one("held_d", "held_c"), VALUE_D, -1, F.col("held_d"), "single", CD),
+            entry(one("held_ab", "held_cd"), STATUS_B, -2, no_text, "pair",
+                  left=held(F.col("held_ab.statusA")), right=held(F.col("held_ab.statusB")),
+                  pair_grp=AB),
+            entry(one("held_cd", "held_ab"), VALUE_D, -2, no_text, "pair",
+                  left=held(F.col("held_cd.valueC")), right=held(F.col("held_cd.valueD")),
+                  pair_grp=CD),
+            entry(F.col("gate_open").isNotNull(), CONTROL, -3,
+                  F.when(F.col("gate_open"), F.lit("start")).otherwise(F.lit("close")), "gate"))
+        rows = s.select("key", F.explode(entries).alias("_e")).where(F.col("_e").isNotNull())
+        return rows.select("key", ts.alias("ts"), "_e.*")
