@@ -123,3 +123,29 @@ def feedback_loop(spark: SparkSession, records: DataFrame, max_rounds: int = 10)
 def results_feedback_loop(spark: SparkSession, folder: str) -> DataFrame:
     """The echo loop: results written to the control topic and read back until stable."""
     return feedback_loop(spark, signal_records(spark, folder))
+
+
+def snapshot_differences(spark: SparkSession, records: DataFrame,
+                         cut_quantile: float = 0.5) -> DataFrame:
+    """Results that differ between one run and a run resumed from a snapshot.
+
+    The records are cut at a time (``cut_quantile`` of their timestamps); the
+    held state after the first part is the snapshot, and the second part is
+    resumed from it. Result rows at or after the cut that only one of the two
+    runs produced are listed with ``source`` ``resumed`` or ``single``; an
+    empty answer means the snapshot carries everything a restart needs.
+    """
+    cut = records.select(F.percentile_approx(F.unix_micros("timestamp"), cut_quantile)).first()[0]
+    early = records.where(F.unix_micros("timestamp") < F.lit(cut))
+    late = records.where(F.unix_micros("timestamp") >= F.lit(cut))
+    snapshot = SignalFusion(spark, early).held_state
+    resumed = SignalFusion(spark, late, initial=InitialState(snapshot)).results
+    single = SignalFusion(spark, records).results.where(F.unix_micros("ts") >= F.lit(cut))
+    return (resumed.exceptAll(single).withColumn("source", F.lit("resumed"))
+            .unionByName(single.exceptAll(resumed).withColumn("source", F.lit("single")))
+            .select("source", *RESULT_COLUMNS))
+
+
+def restart_equals_single_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Law check of the held-state snapshot: resumed results against one run."""
+    return snapshot_differences(spark, signal_records(spark, folder))

@@ -107,3 +107,7 @@ def test_generated_signals_are_deterministic(spark):
     assert counts[("st-a", "eventE")] == 1
     vals = a.where(F.col("topic") == "valueC").select(F.col("payload").cast("double").alias("v"))
     assert vals.where((F.col("v") < 0) | (F.col("v") >= 100)).count() == 0
+
+
+def test_snapshot_law_check_is_empty(spark, small):
+    assert resume.restart_equals_single_run(spark, small).count() == 0
