@@ -9,8 +9,10 @@ for local runs and tests, sets one when it is missing.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -24,8 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     UTC session time zone, ANSI mode, adaptive execution with skew-join
     splitting, and no web UI. When ``checkpoint_dir`` is omitted and the
-    session has none configured, a fresh temporary folder is used, which is
-    only suitable for a single-machine run.
+    session has none configured, a local session gets a fresh temporary folder;
+    on a cluster that is an error.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -45,10 +47,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get(CHECKPOINT_CONF, None):
-        folder = checkpoint_dir or tempfile.mkdtemp(prefix="sigfuse-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
+        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
+    checkpoint_root(spark)
     return spark
 
 
@@ -81,28 +82,21 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
+    """Make this package importable by the Python workers of every executor.
 
-    Jobs whose per-group step runs in Python need the package on the
-    executors. When it is not already importable there (an installed package
-    or ``--py-files``), it is zipped once per application into the shared
-    checkpoint folder and added with ``addPyFile``.
+    Zips the package once per application and hands it to Spark, which sends it
+    to the executors; an installed copy there is not needed.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "sigfuse.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
-        for folder, _, files in os.walk(root):
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sigfuse-code-"), "sigfuse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
-                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+                    out.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
