@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sigfuse.llm.near_duplicates import near_duplicate_groups
+from sigfuse.llm.repeats import remove_repeated_passages
 from sigfuse.llm.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy group of every document, linked from 85 per cent of common shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word runs that earlier documents have."""
+    found = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.col("sha256").alias("kept_sha256"))
