@@ -120,13 +120,6 @@ def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], by: str = "dot
     return bins, offsets
 
 
-def _packed(group: pd.DataFrame, capacity: tuple[int, int, int], by: str) -> pd.DataFrame:
-    group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
-    bins, group["offset"] = best_fit(group["length"].to_numpy(), capacity, by)
-    group["sequence_id"] = (group["part"].to_numpy() << 32) + bins
-    return group.drop(columns="part")
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                    tokens: int = 4096, documents: int | None = None, attention: int | None = None,
                    end_id: int = 1, by: str = "dot") -> DataFrame:
@@ -150,6 +143,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = -(-total // GROUP_TOKENS) or 1
     capacity = (tokens, documents or tokens, attention or tokens**2)
+
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
+        bins, group["offset"] = best_fit(group["length"].to_numpy(), capacity, by)
+        group["sequence_id"] = (group["part"].to_numpy() << 32) + bins
+        return group.drop(columns="part")
+
     return (pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("part").applyInPandas(partial(_packed, capacity=capacity, by=by),
-                                           names + ", sequence_id long, offset long"))
+            .groupBy("part").applyInPandas(pack, names + ", sequence_id long, offset long"))

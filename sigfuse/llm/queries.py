@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.llm.near_duplicates import near_duplicate_groups
+from sigfuse.llm.packing import pack_documents
 from sigfuse.llm.repeats import remove_repeated_passages
 from sigfuse.llm.tables import read_table
+from sigfuse.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a chain fitted on the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +29,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-word runs that earlier documents have."""
     found = remove_repeated_passages(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.col("sha256").alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of at most 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer)

@@ -109,6 +109,9 @@ def _near_hits(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
             blocks = window - block + 1
             near = np.flatnonzero(_sliding_min(shared, blocks) & ~_sliding_min(~hit, blocks) & part.inside(window))
             ids = batch["doc_id"].slice(low, high - low).to_numpy()
+            # a line that a text repeats counts once
+            own = hash_windows(part.words, window)[near] ^ mix(part.text[near].astype(np.uint64))
+            near = near[np.unique(own, return_index=True)[1]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hash_windows(part.words, window)[near].view(np.int64)),
                  pa.array((hash_windows(part.words, window, SECOND_BASE)[near] >> np.uint64(32)).astype(np.uint32)

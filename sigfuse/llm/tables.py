@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sigfuse.session import scratch_path, ship_package
 
@@ -24,7 +25,7 @@ def id_and(docs: DataFrame, id_col: str, *columns: Column) -> DataFrame:
         F.col("doc_id").isNotNull())
 
 
-def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """Apply a function of this package to the Arrow batches of a table."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
