@@ -30,36 +30,68 @@ from sigfuse.llm.tables import id_and, map_arrow, stored
 from sigfuse.llm.words import slices
 
 #: Words whose ids a worker remembers at most; then it starts anew. Results do not depend on it.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Tokens that are packed together in one task.
 GROUP_TOKENS = 16_000_000
 
 #: Characters at which Python splits a string but a tokenizer's white space does not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
+_PUNCTUATION = ".,;:!?$%&*#|"
 
 
 class WordTokenizer:
     """Token ids of texts from a tokenizer that never joins words across white space.
 
     Each word is encoded once and remembered, so a text costs one lookup a word.
+    The tokenizer must lower its input, part letters from punctuation and mark
+    the last token of a word: then a word of letters only is encoded in lower
+    case, apart from the punctuation behind it, and many words in one call.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        for k in range(0, len(words), 10_000):
+            for found in self.tokenizer.encode_batch_fast(words[k:k + 10_000], add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
+
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        for k in range(0, len(words), 10_000):
+            ids = np.array(self.tokenizer.encode(" ".join(words[k:k + 10_000]), add_special_tokens=False).ids, "<u4")
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            yield from (data[s:e] for s, e in zip([0, *ends], ends))
+
+    def _learn(self, words: set[str]) -> None:
+        letters, others, joined = set(), set(), []
+        for word in words:
+            body = word.rstrip(_PUNCTUATION)
+            if body.isalpha() and "\u03a3" not in body:  # how a capital sigma is lowered depends on its place
+                tail = word[len(body):]
+                joined.append((word, low := body.lower(), tail))
+                letters.add(low)
+                others.add(tail)
+            else:
+                others.add(word)
+        known = self.known
+        for kind, encode in ((letters, self._encode_letters), (others, self._encode)):
+            new = [w for w in kind if w not in known]
+            known.update(zip(new, encode(new), strict=True))
+        for word, low, tail in joined:
+            known[word] = known[low] + known[tail]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         split = [[t] if _ODD_SPACE.search(t) else t.split() for t in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        self._learn(set().union(*split).difference(self.known))
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join([known[w] for w in words]) for words in split]
 
 
