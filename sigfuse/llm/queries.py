@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sigfuse.llm.near_duplicates import near_duplicate_groups
 from sigfuse.llm.packing import pack_documents
 from sigfuse.llm.repeats import remove_repeated_passages
+from sigfuse.llm.spot_signatures import fingerprint_edits
 from sigfuse.llm.tables import read_table
 from sigfuse.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -35,3 +36,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of at most 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read_table(spark, folder, "documents"), tokenizer)
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and how far it follows an edit of half the text."""
+    return fingerprint_edits(read_table(spark, folder, "documents"))
