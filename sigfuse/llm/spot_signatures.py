@@ -181,13 +181,14 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = id_and(docs, id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted(set(docs.approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.1 / ranges)))
-    below = F.filter(F.array(*[F.lit(int(b)) for b in bounds]), lambda b: b <= F.col("doc_id"))
+    below = F.filter(F.array(*[F.lit(int(b)).cast("long") for b in bounds]), lambda b: b <= F.col("doc_id"))
     docs = docs.withColumn("run", F.size(below) if bounds else F.lit(0))
     firsts = sorted(docs.groupBy("run").agg(F.min("doc_id")).collect())  # one row per range
     before = {first: firsts[k - 1][0] for k, (_, first) in enumerate(firsts)}
     places = F.array(F.struct(F.col("run"), F.lit(False).alias("borrowed")))
     if before:
-        copies = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("doc_id")]
+        copies = F.create_map(*[x for first, run in before.items()
+                                for x in (F.lit(first).cast("long"), F.lit(run))])[F.col("doc_id")]
         places = F.when(copies.isNull(), places).otherwise(
             F.concat(places, F.array(F.struct(copies.alias("run"), F.lit(True).alias("borrowed")))))
     dealt = (docs.select("doc_id", "text", F.explode(places).alias("place"))
