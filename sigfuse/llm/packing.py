@@ -87,7 +87,8 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [[t] if _ODD_SPACE.search(t) else t.split() for t in texts]
+        plain = [t.lower() if t.isascii() and "<|" not in t else t for t in texts]  # "<|" starts special tokens
+        split = [[t] if _ODD_SPACE.search(t) else t.split() for t in plain]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         self._learn(set().union(*split).difference(self.known))

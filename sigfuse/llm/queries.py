@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.llm.near_duplicates import near_duplicate_groups
+from sigfuse.llm.nearest import nearest_neighbours
 from sigfuse.llm.packing import pack_documents
 from sigfuse.llm.repeats import remove_repeated_passages
 from sigfuse.llm.spot_signatures import fingerprint_edits
@@ -41,3 +42,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document, and how far it follows an edit of half the text."""
     return fingerprint_edits(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)

@@ -180,7 +180,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     docs = id_and(docs, id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sorted(set(docs.approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.1 / ranges)))
+    runs = 4 * ranges  # several to a partition, so that partitions are about equal
+    bounds = sorted(set(docs.approxQuantile("doc_id", [k / runs for k in range(1, runs)], 0.1 / runs)))
     below = F.filter(F.array(*[F.lit(int(b)).cast("long") for b in bounds]), lambda b: b <= F.col("doc_id"))
     docs = docs.withColumn("run", F.size(below) if bounds else F.lit(0))
     firsts = sorted(docs.groupBy("run").agg(F.min("doc_id")).collect())  # one row per range
