@@ -27,6 +27,8 @@ from sigfuse.llm.tables import id_and, map_arrow, stored
 
 #: Vectors that the splits are fitted on at most, chosen by a hash of the vector.
 SAMPLE = 50_000
+#: Sampled vectors that are not split any further.
+LEAST_LEAF = 500
 #: Vectors of one leaf that a task ranks at a time, about.
 BLOCK = 20_000
 
@@ -141,7 +143,7 @@ def _searched(batches: Iterator[pa.RecordBatch], forest: Forest, n_leaves: int)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", trees: int = 8, leaf: int = 1000,
+                       vector_col: str = "embedding", trees: int = 8, leaves: int = 16,
                        share: float = 0.15) -> DataFrame:
     """The ``k`` vectors with the largest inner products with each query.
 
@@ -152,9 +154,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     or non-finite numbers take no part, nor do rows without an id. Repeated rows
     count once.
 
-    A search looks into ``share`` of all leaves. The default finds over 0.95 of the
+    A tree has up to ``leaves`` leaves, and a search looks into ``share`` of the
+    leaves of all trees. The default finds over 0.95 of the
     true neighbours even among vectors without any structure; for clustered
-    vectors a smaller share finds as many at less cost.
+    vectors more leaves and a smaller share find as many at less cost.
     """
     kind = vectors.schema[vector_col].dataType.simpleString()
     kind = kind if kind == "array<float>" else "array<double>"
@@ -175,7 +178,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     longest = entries.agg(F.max(F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))"))).first()[0] or 0.0
     sample = entries.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toPandas()["vector"]
-    forest = Forest.fit(np.array(sample.tolist(), float).reshape(len(sample), dimensions), longest, trees, leaf)
+    forest = Forest.fit(np.array(sample.tolist(), float).reshape(len(sample), dimensions), longest, trees,
+                        max(LEAST_LEAF, -(-len(sample) // leaves)))
     n_leaves = int(np.ceil(share * sum(len(cuts) + 1 for cuts in forest.cuts)))
     indexed = (map_arrow(entries.select("same", "vector"), partial(_indexed, forest=forest),
                          f"same long, vector {kind}, leaves array<int>")

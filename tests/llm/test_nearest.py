@@ -38,7 +38,7 @@ def vectors(n, seed=1):
 
 def test_finds_most_neighbours(spark):
     rows = vectors(3000)
-    got, want = found(spark, rows, 10, leaf=100), exactly(rows, 10)
+    got, want = found(spark, rows, 10), exactly(rows, 10)
     assert got.keys() == want.keys()
     hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
     assert hits >= 0.9 * sum(map(len, want.values()))
