@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.llm.near_duplicates import near_duplicate_groups
 from sigfuse.llm.nearest import nearest_neighbours
 from sigfuse.llm.packing import pack_documents
 from sigfuse.llm.repeats import remove_repeated_passages
+from sigfuse.llm.secret_scan import SecretLedger
 from sigfuse.llm.spot_signatures import fingerprint_edits
 from sigfuse.llm.tables import read_table
 from sigfuse.llm.toxicity import fit_toxicity, score_toxicity
+from sigfuse.llm.warc import archive_round_trip
+
+
+def _listed(spans: str) -> Column:
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +55,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: counts and positions of the basic kinds, and all positions."""
+    kinds = ("assign", "access", "hex")
+    found = SecretLedger(spark).scan(read_table(spark, folder, "documents"))
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind = '{k}')) AS LONG)").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(_listed(f"filter(spans, s -> s.kind IN {kinds})"), 256)
+                        .alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages, written as archives and read back."""
+    return archive_round_trip(read_table(spark, folder, "pages"))
