@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.llm.tables import id_and, map_arrow, stored
+from sigfuse.llm.words import slices
 
 
 @dataclass(frozen=True)
@@ -55,15 +56,17 @@ LEDGER = "blob string, kind string, version int, spans array<struct<start: long,
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rules = {(r.kind, r.version): r for r in RULES}
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    kinds = (pa.string(), pa.string(), pa.int32(), pa.list_(span))
     for batch in batches:
-        rows = []
-        for blob, text, missing in zip(*(batch[name].to_pylist() for name in ("blob", "text", "missing"))):
-            for pair in missing:
-                found = rules[pair["kind"], pair["version"]].find(text)
-                rows.append((blob, pair["kind"], pair["version"], [{"start": s, "end": e} for s, e in found]))
-        kinds = (pa.string(), pa.string(), pa.int32(), pa.list_(span))
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
-                                         ["blob", "kind", "version", "spans"])
+        for low, high in slices(batch["text"]):
+            part = batch.slice(low, high - low)
+            rows = []
+            for blob, text, missing in zip(*(part[name].to_pylist() for name in ("blob", "text", "missing"))):
+                for pair in missing:
+                    found = rules[pair["kind"], pair["version"]].find(text)
+                    rows.append((blob, pair["kind"], pair["version"], [{"start": s, "end": e} for s, e in found]))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                             ["blob", "kind", "version", "spans"])
 
 
 class SecretLedger:
