@@ -165,7 +165,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     has the digest that the record states (null for revisits). An archive that is
     cut off or wrongly framed fails the job.
     """
-    return map_arrow(archives.repartition("archive"), _read, """page_id long, payload_bytes long, payload_digest string,
+    return map_arrow(archives.repartition(archives.count() or 1, "archive"), _read, """page_id long, payload_bytes long, payload_digest string,
                      record_type string, refers_to long, url string, verified boolean""")
 
 
