@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigfuse.llm.mixing import mix_sources
 from sigfuse.llm.near_duplicates import near_duplicate_groups
 from sigfuse.llm.nearest import nearest_neighbours
 from sigfuse.llm.packing import pack_documents
@@ -69,3 +70,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All web pages, written as archives and read back."""
     return archive_round_trip(read_table(spark, folder, "pages"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix by source weights of 5, 2 and 1 takes."""
+    return mix_sources(read_table(spark, folder, "documents"), (5, 2, 1))
