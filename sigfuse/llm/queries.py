@@ -11,6 +11,7 @@ from sigfuse.llm.mixing import mix_sources
 from sigfuse.llm.near_duplicates import near_duplicate_groups
 from sigfuse.llm.nearest import nearest_neighbours
 from sigfuse.llm.packing import pack_documents
+from sigfuse.llm.personal_data import KINDS, personal_data
 from sigfuse.llm.repeats import remove_repeated_passages
 from sigfuse.llm.secret_scan import SecretLedger
 from sigfuse.llm.spot_signatures import fingerprint_edits
@@ -75,3 +76,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights of 5, 2 and 1 takes."""
     return mix_sources(read_table(spark, folder, "documents"), (5, 2, 1))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts and positions of fixed patterns, and all positions."""
+    found = personal_data(read_table(spark, folder, "documents"))
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind = '{k}' AND NOT s.learned)) AS LONG)").alias(f"n_{k}")
+              for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("filter(spans, s -> NOT s.learned)"), 256)
+                        .alias("base_sha256"), _listed("spans").alias("spans"))
