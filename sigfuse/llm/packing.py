@@ -30,7 +30,7 @@ from sigfuse.llm.tables import id_and, map_arrow, stored
 from sigfuse.llm.words import slices
 
 #: Words whose ids a worker remembers at most; then it starts anew. Results do not depend on it.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 #: Tokens that are packed together in one task.
 GROUP_TOKENS = 16_000_000
 

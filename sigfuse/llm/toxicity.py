@@ -27,6 +27,8 @@ from sigfuse.llm.tables import id_and, map_arrow
 from sigfuse.llm.words import slices, text_bytes
 
 GRAM_BYTES = (5, 7)
+#: Text whose grams are held at a time; they take about 80 times as much memory.
+SLICE_BYTES = 1_000_000
 #: Labelled documents that the models are fitted on at most, chosen by a hash of the id.
 TRAINING_DOCUMENTS = 10_000
 TRAINING_GRAMS = 256
@@ -73,7 +75,7 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other documents of a batch each gram occurs."""
     for batch in batches:
-        for low, high in slices(batch["text"]):
+        for low, high in slices(batch["text"], SLICE_BYTES):
             found, owner = grams(batch["text"].slice(low, high - low))
             order = np.lexsort((owner, found))
             found, owner = found[order], owner[order]
@@ -198,7 +200,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 def _training_rows(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
     presence = Presence(known)
     for batch in batches:
-        for low, high in slices(batch["text"]):
+        for low, high in slices(batch["text"], SLICE_BYTES):
             found = [np.flatnonzero(x).astype(np.int32) for x in presence(batch["text"].slice(low, high - low))]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(low, high - low), batch["labels"].slice(low, high - low),
@@ -210,7 +212,7 @@ def _scored(batches: Iterator[pa.RecordBatch], chain: ToxicityChain, text: str,
     presence = Presence(chain.known)
     for batch in batches:
         parts = [chain.probabilities(presence(batch[text].slice(low, high - low)))
-                 for low, high in slices(batch[text])]
+                 for low, high in slices(batch[text], SLICE_BYTES)]
         found = np.concatenate(parts) if parts else np.zeros((0, len(chain.categories)))
         if only_below is not None:
             yield batch.filter(pa.array(found[:, -1] < only_below))
