@@ -105,7 +105,7 @@ def _tokenizer(path: str) -> WordTokenizer:
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, end: bytes, limit: int) -> Iterator[pa.RecordBatch]:
     tokenize = _tokenizer(path)
     for batch in batches:
-        for low, high in slices(batch["text"], 1_000_000):
+        for low, high in slices(batch["text"]):
             rows = []
             for doc, ids in zip(batch["doc_id"].slice(low, high - low).to_pylist(),
                                 tokenize(batch["text"].slice(low, high - low).to_pylist())):
@@ -114,6 +114,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, end: bytes, limit: int
                           zlib.crc32(cut)) for k in range(-(-len(ids) // (4 * limit)))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, pa.int64()) for x in zip(*rows)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+    tokenize.known.clear()  # workers live on for other tasks
 
 
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], by: str = "dot",
