@@ -114,7 +114,6 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, end: bytes, limit: int
                           zlib.crc32(cut)) for k in range(-(-len(ids) // (4 * limit)))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, pa.int64()) for x in zip(*rows)], ["doc_id", "piece", "start", "length", "ids_crc32"])
-    tokenize.known.clear()  # workers live on for other tasks
 
 
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], by: str = "dot",
