@@ -12,7 +12,9 @@ No bucket is expanded into all its pairs:
   too many of them has no link at all, and this also bounds what a pair can
   reach;
 * each bucket first compares its members with one of them; afterwards only pairs
-  that are still in different components, and that the bound allows, are left.
+  are left that are still in different components and that the bounds allow. One
+  bound is the triangle inequality of the Jaccard distance: two documents whose
+  likeness to the same third one differs much are not alike.
 """
 
 from __future__ import annotations
@@ -81,13 +83,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 ["doc_id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The likeness of the full sets of each pair ``(a, b)``, and whether it makes a link."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    both = F.size("of_a") + F.size("of_b")
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .where(100 * shared >= percent * (both - shared)).select("a", "b"))
+    union = F.size("of_a") + F.size("of_b") - shared
+    return pairs.join(side("b"), "b").join(side("a"), "a").select(
+        "a", "b", (shared / union).alias("likeness"), (100 * shared >= percent * union).alias("linked"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -129,18 +131,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                      .join(classes.select("doc_id", "n_shingles", "buckets"), "doc_id"), "members")
     first = members.groupBy("bucket").agg(F.min("doc_id").alias("a"))
     pairs = members.join(first, "bucket").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = stored(_confirmed(pairs, sets, percent), "links")
+    compared = stored(_compared(pairs, sets, percent), "compared")
+    links = compared.where("linked").select("a", "b")
 
     groups = components(links).withColumnRenamed("node", "doc_id")
-    members = members.join(groups, "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
+    to_first = compared.select("a", F.col("b").alias("doc_id"), "likeness")
+    members = (members.join(groups, "doc_id", "left").join(first, "bucket").join(to_first, ["a", "doc_id"], "left")
+               .withColumns({"component": F.coalesce("component", "doc_id"),
+                             "likeness": F.coalesce("likeness", F.lit(1.0))}))
     apart = (members.alias("x").join(members.alias("y"), F.expr(f"""
         x.bucket = y.bucket AND x.doc_id < y.doc_id AND x.component <> y.component
         AND 100 * least(x.n_shingles - x.alone, y.n_shingles - y.alone)
             >= {percent} * greatest(x.n_shingles + y.alone, y.n_shingles + x.alone)
+        AND abs(x.likeness - y.likeness) <= {1 - percent / 100 + 1e-9}
         AND element_at(array_intersect(x.buckets, y.buckets), 1) = x.bucket"""))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-    links = links.union(_confirmed(apart, sets, percent))
+    links = links.union(_compared(apart, sets, percent).where("linked").select("a", "b"))
     groups = components(links).withColumnRenamed("node", "first")
 
     firsts = classes.select("set_a", "set_b", F.col("doc_id").alias("first"))
