@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A status: optional sign and ASCII decimal digits, nothing else, no spaces.
-STATUS_PATTERN = r"^[+-]?[0-9]+$"
+STATUS_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A value, after trimming characters up to U+0020 at both ends: optional sign,
 # then NaN or Infinity (exact case), or a decimal number with optional point
@@ -20,11 +20,11 @@ STATUS_PATTERN = r"^[+-]?[0-9]+$"
 # and hexadecimal forms take one optional f, F, d or D suffix.
 VALUE_PATTERN = (
     r"^[+-]?(?:NaN|Infinity|(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|0[xX](?:[0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
+    r"|0[xX](?:[0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)\z"
 )
 
 # Characters up to U+0020 that are stripped from both ends of value text.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -8,46 +8,89 @@ per-bucket summary carries the state across cuts (see ``pairing`` and
 ``asof``). Because bucket boundaries follow the record order (it starts with
 the timestamp), the carry is exact.
 
-Only keys with more rows than the target are cut, each with a width that
-gives about that many rows per bucket; all other keys keep one bucket. The
-target is ``target_rows`` (sized for memory per task), lowered for small
-tables so that one sequence still spreads over all cores.
-The list of cut keys is bounded by ``max_split_keys`` (the threshold rises
-with the table size), so it is always small enough to broadcast.
+A sequence with more rows than ``target_rows`` is cut at quantiles of its own
+timestamps, so that buckets are about equal however unevenly records arrive.
+Only rows that share one timestamp stay together.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_TARGET_ROWS = 4_000_000
-MIN_TARGET_ROWS = 20_000
-DEFAULT_MAX_SPLIT_KEYS = 20_000
-# Aim for at least this many buckets per available core for a sequence that
-# would otherwise occupy one task.
-BUCKETS_PER_CORE = 2
+from sigfuse.session import scratch_path
+
+#: Rows of a bucket, about.
+ROWS_PER_BUCKET = 100_000
+#: Rows that a task of a bucketed exchange should get, about; it may hold several buckets.
+ROWS_PER_TASK = 1_000_000
+#: Quantiles taken per bucket of the longest sequence, from which each sequence picks its cuts.
+_FINER = 4
 
 
-@dataclass(frozen=True)
 class BucketPlan:
-    """How rows are assigned to buckets.
+    """Where the sequences of a log are cut; measured when first needed.
 
-    ``fixed_us`` cuts every group by the same width (microseconds);
-    ``hot`` maps a group key to its own width; groups not listed keep bucket 0.
-    ``global_us`` is the width used when all keys share one sequence.
+    ``fixed_us`` cuts every sequence by a width in microseconds instead;
+    without a log and a width, every sequence is one bucket.
     """
 
-    fixed_us: int | None = None
-    hot: tuple = field(default_factory=tuple)
-    global_us: int | None = None
+    def __init__(self, log: DataFrame | None = None, key: str = "key", ts: str = "ts",
+                 target_rows: int = ROWS_PER_BUCKET, fixed_us: int | None = None):
+        self.fixed_us, self.target_rows = fixed_us, target_rows
+        self._log = None if log is None else log.select(
+            F.col(key).alias("_key"), F.unix_micros(F.col(ts)).alias("_us"))
+
+    @cached_property
+    def _sizes(self) -> tuple[int, int]:
+        """Rows of all sequences together, and of the longest one."""
+        if self._log is None:
+            return 0, 0
+        counts = self._log.groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
+        return tuple(int(n or 0) for n in counts.agg(F.sum("n"), F.max("n")).first())
+
+    @property
+    def rows(self) -> int:
+        """Rows of the measured log."""
+        return self._sizes[0]
+
+    def _cuts(self, log: DataFrame, longest: int) -> DataFrame:
+        """Per ``_key``, the timestamps after which a new bucket starts."""
+        steps = _FINER * -(-longest // self.target_rows)
+        quantiles = F.percentile_approx("_us", [k / steps for k in range(1, steps + 1)],
+                                        max(10_000, 10 * steps))
+        own = log.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_q"))
+        cuts = F.expr(f"""array_distinct(transform(
+            sequence(1, CAST(ceil(_n / {self.target_rows}) AS INT) - 1),
+            i -> element_at(_q, CAST(round(i * {steps} / ceil(_n / {self.target_rows})) AS INT))))""")
+        path = scratch_path(log.sparkSession, "buckets")
+        own.where(F.col("_n") > self.target_rows).select("_key", cuts.alias("_cuts")).write.parquet(path)
+        return log.sparkSession.read.schema("_key string, _cuts array<long>").parquet(path)
+
+    @cached_property
+    def by_key(self) -> DataFrame | None:
+        """The cuts of every key that is longer than a bucket."""
+        longest = self._sizes[1]
+        if longest <= self.target_rows:
+            return None
+        long_keys = (self._log.groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
+                     .where(F.col("n") > self.target_rows).select(F.col("_key").alias("_long")))
+        rows = self._log.join(long_keys, F.col("_key").eqNullSafe(F.col("_long")), "left_semi")
+        return self._cuts(rows, longest)
+
+    @cached_property
+    def of_all(self) -> DataFrame | None:
+        """The cuts of all rows taken as one sequence (its ``_key`` is empty)."""
+        if self.rows <= self.target_rows:
+            return None
+        return self._cuts(self._log.withColumn("_key", F.lit("")), self.rows)
 
 
 def fixed_plan(width_ms: int) -> BucketPlan:
     """Cut every sequence into buckets of ``width_ms`` milliseconds."""
-    return BucketPlan(fixed_us=int(width_ms) * 1000, global_us=int(width_ms) * 1000)
+    return BucketPlan(fixed_us=int(width_ms) * 1000)
 
 
 def single_plan() -> BucketPlan:
@@ -55,77 +98,38 @@ def single_plan() -> BucketPlan:
     return BucketPlan()
 
 
-def _width(span_us: int, rows: int, target: int) -> int:
-    return max(1000, int(span_us * target // max(rows, 1)))
-
-
 def plan_buckets(log: DataFrame, key: str = "key", ts: str = "ts",
-                 target_rows: int | None = None,
-                 max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> BucketPlan:
-    """Measure per-key density with one light aggregate and size the buckets.
-
-    Reads only the key and timestamp columns. The result is a handful of
-    numbers plus at most ``max_split_keys`` hot keys, collected to the driver.
-    """
-    us = F.unix_micros(F.col(ts))
-    stats = log.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(us).alias("lo"),
-                                 F.max(us).alias("hi"))
-    total = stats.agg(F.sum("n").alias("n"), F.min("lo").alias("lo"),
-                      F.max("hi").alias("hi")).first()
-    n_all = int(total["n"] or 0)
-    if n_all == 0:
-        return BucketPlan()
-    if target_rows is None:
-        cores = log.sparkSession.sparkContext.defaultParallelism
-        target_rows = max(MIN_TARGET_ROWS,
-                          min(DEFAULT_TARGET_ROWS, n_all // (cores * BUCKETS_PER_CORE)))
-    threshold = max(target_rows, -(-n_all // max_split_keys))
-    hot_rows = stats.where(F.col("n") > threshold).collect()
-    hot = tuple((r[key], _width(int(r["hi"]) - int(r["lo"]) + 1, int(r["n"]), target_rows))
-                for r in hot_rows)
-    global_us = (_width(int(total["hi"]) - int(total["lo"]) + 1, n_all, target_rows)
-                 if n_all > target_rows else None)
-    return BucketPlan(hot=hot, global_us=global_us)
+                 target_rows: int = ROWS_PER_BUCKET) -> BucketPlan:
+    """Cut the sequences of ``log`` into buckets of about ``target_rows`` rows."""
+    return BucketPlan(log, key, ts, target_rows)
 
 
 def with_bucket(spark: SparkSession, df: DataFrame, plan: BucketPlan, keyed: bool,
                 key: str = "key", ts: str = "ts", out: str = "bucket") -> DataFrame:
     """Add the bucket number of each row under ``plan``.
 
-    ``keyed=False`` means all rows form one sequence (the global width applies).
+    ``keyed=False`` means all rows form one sequence. The cuts are joined from a
+    written table, so Spark knows its size and broadcasts it only when small.
     """
     us = F.unix_micros(F.col(ts))
-
-    def cut(width: Column | int) -> Column:
-        w = width if isinstance(width, Column) else F.lit(int(width))
-        return F.floor(us / w).cast("long")
-
     if plan.fixed_us is not None:
-        return df.withColumn(out, cut(plan.fixed_us))
-    if not keyed:
-        return df.withColumn(out, cut(plan.global_us) if plan.global_us else F.lit(0).cast("long"))
-    if not plan.hot:
+        return df.withColumn(out, F.floor(us / F.lit(plan.fixed_us)).cast("long"))
+    cuts = plan.by_key if keyed else plan.of_all
+    if cuts is None:
         return df.withColumn(out, F.lit(0).cast("long"))
-    # The hot keys and their widths are a constant of the plan (a map literal),
-    # so identical jobs have identical plans and can share cached results.
-    named = [(k, w) for k, w in plan.hot if k is not None]
-    null_width = next((w for k, w in plan.hot if k is None), None)
-    width = F.lit(None).cast("long")
-    if named:
-        widths = F.map_from_arrays(F.lit([k for k, _ in named]),
-                                   F.lit([int(w) for _, w in named]).cast("array<long>"))
-        width = F.try_element_at(widths, F.col(key))
-    if null_width is not None:
-        width = F.when(F.col(key).isNull(), F.lit(int(null_width))).otherwise(width)
-    return df.withColumn(out, F.when(width.isNull(), F.lit(0).cast("long"))
-                         .otherwise(cut(width)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Partition count for the bucketed exchanges.
+    sequence = F.col(key) if keyed else F.lit("")
+    before = F.size(F.filter(F.col("_cuts"), lambda cut: cut < us))
+    return (df.withColumn("_sequence", sequence)
+            .join(cuts, F.col("_sequence").eqNullSafe(F.col("_key")), "left")
+            .withColumn(out, F.when(F.col("_cuts").isNull(), 0).otherwise(before).cast("long"))
+            .drop("_sequence", "_key", "_cuts"))
+
+
+def shuffle_partitions(spark: SparkSession, rows: int = 0) -> int:
+    """Partition count for the bucketed exchanges of a log with so many rows.
 
     Given explicitly, so adaptive execution cannot merge the buckets of a small
     table back into a single task; never fewer than the cores available.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))

@@ -8,7 +8,7 @@ rank error to 1/ACCURACY of the group size. Distinct counts use HyperLogLog++
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.functions.time import utc_hour
@@ -61,12 +61,9 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Stations holding at least one percent of all distinct records, with counts.
 
     Per-station counts are combined map-side, so only one partial count per
-    station and task crosses the shuffle; the share test then runs over the
-    station list.
+    station and task crosses the shuffle; the share is tested against one total.
     """
     d = distinct_records(signal_records(spark, folder))
     per_key = d.groupBy(utf8_text("key").alias("key")).agg(F.count(F.lit(1)).alias("est_records"))
-    total = F.sum("est_records").over(Window.partitionBy())
-    return (per_key.withColumn("_total", total)
-            .where(F.col("est_records") >= F.col("_total") * HEAVY_SHARE)
-            .select("key", "est_records"))
+    total = d.count()
+    return per_key.where(F.col("est_records") >= F.lit(total * HEAVY_SHARE))

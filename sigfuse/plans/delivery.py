@@ -17,6 +17,8 @@ so a retried or replayed batch replaces rather than duplicates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from sigfuse.functions.time import utc_hour, utc_instant
 from sigfuse.functions.parsing import is_finite
 from sigfuse.functions.rules import result_text
 from sigfuse.plans.fusion import RESULT_COLUMNS, SignalFusion
+from sigfuse.plans.outputs import write_fusion, write_tables
 from sigfuse.plans.stages import fusion
 from sigfuse.session import scratch_path
 from sigfuse.sources.tables import signal_records
@@ -142,6 +145,16 @@ def deliver_batch(spark: SparkSession, results: DataFrame, batch_id: int, topic_
         kept.unpersist()
 
 
+def with_retries(deliver: Callable[[], None], tries: int = 3) -> None:
+    """Repeat a delivery that fails; its sinks replace what an earlier try wrote."""
+    for left in reversed(range(tries)):
+        try:
+            return deliver()
+        except Exception:
+            if not left:
+                raise
+
+
 # -- jobs -----------------------------------------------------------------------
 def results_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each keyed result as keyless text on the control topic; read back."""
@@ -153,8 +166,9 @@ def results_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
 def results_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Store each finite keyed result as a results-table row; read the table back."""
     path = scratch_path(spark, "results-table")
-    rows, _ = table_rows(fusion(spark, folder).results)
+    rows, bad = table_rows(write_fusion(fusion(spark, folder))["results"])
     append_table(spark, rows, path, 0)
+    write_tables(spark, "non-finite-results", quarantine=bad)
     return read_table(spark, path)
 
 
@@ -163,8 +177,8 @@ def results_dual_delivery(spark: SparkSession, folder: str) -> DataFrame:
     topic_path = scratch_path(spark, "dual-topic")
     table_path = scratch_path(spark, "dual-table")
     quarantine_path = scratch_path(spark, "dual-quarantine")
-    deliver_batch(spark, fusion(spark, folder).results, 0, topic_path, table_path,
-                  quarantine_path)
+    results = write_fusion(fusion(spark, folder))["results"]
+    with_retries(lambda: deliver_batch(spark, results, 0, topic_path, table_path, quarantine_path))
     sent = read_published(spark, topic_path).select(
         F.lit("eventE").alias("sink"), F.col("origin_topic").alias("topic"),
         F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"),

@@ -34,11 +34,11 @@ from pyspark.sql import functions as F
 from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import command_flag, status_branch, status_result
 from sigfuse.operators.asof import bucket_carry, bucket_last, latest_before, running_last
-from sigfuse.operators.buckets import (BucketPlan, plan_buckets, shuffle_partitions,
-                                      with_bucket)
+from sigfuse.operators.buckets import (ROWS_PER_BUCKET, BucketPlan, plan_buckets,
+                                      shuffle_partitions, with_bucket)
 from sigfuse.operators.pairing import Pairing, pair_latest, window
-from sigfuse.sources.topics import (CONTROL, ORDER, STATUS_A, STATUS_B, VALUE_C, VALUE_D,
-                                    decode_records)
+from sigfuse.sources.topics import (CONTROL, ORDER, POSITION, STATUS_A, STATUS_B, VALUE_C,
+                                    VALUE_D, decode_records, utf8_text)
 
 KEYED = "keyed"
 BROADCAST = "broadcast"
@@ -117,7 +117,7 @@ class SignalFusion:
 
     def __init__(self, spark: SparkSession, records: DataFrame, mode: str = KEYED,
                  plan: BucketPlan | None = None, initial: InitialState | None = None,
-                 persist: bool = True):
+                 persist: bool = True, target_rows: int = ROWS_PER_BUCKET):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
         self.spark = spark
@@ -127,6 +127,7 @@ class SignalFusion:
         self.initial = initial
         self.keys = [] if mode == GLOBAL else ["_k", "_kn"]
         self.persist = persist
+        self.target_rows = target_rows
 
     def unpersist(self) -> None:
         """Release the kept intermediate frames."""
@@ -147,7 +148,7 @@ class SignalFusion:
     @cached_property
     def plan(self) -> BucketPlan:
         if self._plan is None:
-            self._plan = plan_buckets(decode_records(self.records))
+            self._plan = plan_buckets(decode_records(self.records), target_rows=self.target_rows)
         return self._plan
 
     @cached_property
@@ -164,7 +165,7 @@ class SignalFusion:
                .withColumn("_kn", F.col("key").isNull()))
         log = with_bucket(self.spark, log, self.plan, keyed=self.mode != GLOBAL)
         parts = [*self.keys, "bucket"]
-        log = log.repartition(shuffle_partitions(self.spark), *parts)
+        log = log.repartition(shuffle_partitions(self.spark, self.plan.rows), *parts)
         topic = F.col("topic")
         grp = (F.when(topic.isin(STATUS_A, STATUS_B), F.lit(AB))
                .when(topic.isin(VALUE_C, VALUE_D), F.lit(CD)))
@@ -263,7 +264,7 @@ class SignalFusion:
         both = probes.drop(*self.keys, "bucket", "gate_in").unionByName(
             commands, allowMissingColumns=True)
         both = with_bucket(self.spark, both, self.plan, keyed=False, out="gbucket")
-        both = both.repartition(shuffle_partitions(self.spark), "gbucket")
+        both = both.repartition(shuffle_partitions(self.spark, self.plan.rows), "gbucket")
         gated = latest_before(both, "cmd", [], "gbucket", ORDER, "gate", default=False)
         return gated.where(~F.col("_is_cmd")).drop("_is_cmd", "cmd", "gbucket")
 
@@ -294,6 +295,12 @@ class SignalFusion:
         """Gated quads holding text that does not parse, with the fields at fault."""
         return bad_fields(self.parsed, ["key", *ORDER])
 
+    @cached_property
+    def null_values(self) -> DataFrame:
+        """Distinct records without a value, which take no part in the job."""
+        return (self.records.where(F.col("value").isNull()).dropDuplicates(list(POSITION))
+                .select(utf8_text("key").alias("key"), F.col("timestamp").alias("ts"), *POSITION))
+
     # -- end state ---------------------------------------------------------
     @cached_property
     def held_state(self) -> DataFrame:

@@ -110,7 +110,7 @@ FROM t LEFT JOIN r USING (topic) LEFT JOIN a USING (topic)
 
 TOPIC_RATE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM signal_records
-           WHERE topic IN ('statusA', 'statusB', 'valueC', 'valueD') AND value IS NOT NULL),
+           WHERE topic IN ('statusA', 'statusB', 'valueC', 'valueD')),
 c AS (SELECT {_KEY} AS key, topic, date_trunc('minute', "timestamp") AS minute,
              count(*) AS records
       FROM d GROUP BY 1, 2, 3)

@@ -24,13 +24,10 @@ def open_intervals(commands: DataFrame) -> DataFrame:
     """Gate-open intervals per key from its commands (a start finding the gate
     closed opens one; the next close ends it)."""
     w = Window.partitionBy("key").orderBy("ts", "partition", "offset")
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    prev = F.lag("is_open").over(w)
-    c = (commands
-         .withColumn("_opens", F.col("is_open") & F.coalesce(~prev, F.lit(True)))
-         .withColumn("closed_at", F.first(F.when(~F.col("is_open"), F.col("ts")),
-                                          ignorenulls=True).over(after)))
-    return c.where(F.col("_opens")).select(
+    before = F.coalesce(F.lag("is_open").over(w), F.lit(False))
+    changes = commands.withColumn("_before", before).where(F.col("is_open") != F.col("_before"))
+    c = changes.withColumn("closed_at", F.lead("ts").over(w))
+    return c.where(F.col("is_open")).select(
         "key", F.col("partition").alias("open_partition"), F.col("offset").alias("open_offset"),
         F.col("ts").alias("opened_at"), "closed_at")
 

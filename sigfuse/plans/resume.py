@@ -15,6 +15,7 @@ from sigfuse.functions.time import utc_hour
 from sigfuse.functions.rules import result_text
 from sigfuse.operators.buckets import plan_buckets
 from sigfuse.plans.fusion import BROADCAST, KEYED, RESULT_COLUMNS, InitialState, SignalFusion
+from sigfuse.plans.outputs import write_fusion
 from sigfuse.plans.record_checks import resume_offsets
 from sigfuse.session import scratch_path
 from sigfuse.sources.tables import offset_commits, pairing_state, signal_records
@@ -47,9 +48,31 @@ def resume_run(spark: SparkSession, records: DataFrame, commits: DataFrame,
 
 def fuse_signals_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Results of the records a stopped run had not yet processed, from its state."""
-    run = resume_run(spark, signal_records(spark, folder), offset_commits(spark, folder),
-                     pairing_state(spark, folder))
-    return run.results
+    return restart_and_save(spark, signal_records(spark, folder), offset_commits(spark, folder),
+                            pairing_state(spark, folder))["results"]
+
+
+def restart_and_save(spark: SparkSession, records: DataFrame, commits: DataFrame,
+                     state: DataFrame) -> dict[str, DataFrame]:
+    """Resume a stopped run and save all that the next restart needs.
+
+    Writes ``results``, ``quarantine``, ``null_values``, the new held ``state`` of
+    every station with state or records, and the new ``offsets`` (with the columns
+    of a commit table) of every topic partition.
+    """
+    run = resume_run(spark, records, commits, state)
+    offsets = (records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
+               .join(resume_offsets(commits), ["topic", "partition"], "full")
+               .select((F.coalesce("committed_batch", F.lit(-1)) + 1).cast("long").alias("batch_id"),
+                       "topic", "partition", F.greatest("_end", "resume_offset").alias("next_offset"),
+                       F.current_timestamp().alias("committed_at")))
+    return write_fusion(run, "restart", state=run.held_state, offsets=offsets)
+
+
+def restart_next_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The state from which a resumed run can be stopped and resumed again."""
+    return restart_and_save(spark, signal_records(spark, folder), offset_commits(spark, folder),
+                            pairing_state(spark, folder))["state"]
 
 
 def run_increments(spark: SparkSession, records: DataFrame, out_path: str,
@@ -61,11 +84,13 @@ def run_increments(spark: SparkSession, records: DataFrame, out_path: str,
     hour starts from. The written state also cuts the lineage between hours.
     """
     hour_us = F.unix_micros(utc_hour("timestamp"))
+    instant = lambda us: F.timestamp_micros(F.lit(us))
     hours = [r[0] for r in records.select(hour_us.alias("h")).distinct().orderBy("h").collect()]
     plan = plan_buckets(decode_records(records))
     prior = None
     for h in hours:
-        part = records.where(hour_us == F.lit(h))
+        part = records.where((F.col("timestamp") >= instant(h))
+                             & (F.col("timestamp") < instant(h + 3_600_000_000)))
         initial = None if prior is None else InitialState(spark.read.parquet(prior))
         run = SignalFusion(spark, part, mode=KEYED, plan=plan, initial=initial)
         stamp = str(h)
@@ -106,18 +131,15 @@ def echo_records(results: DataFrame) -> DataFrame:
         F.lit(0).alias("timestampType"))
 
 
-def feedback_loop(spark: SparkSession, records: DataFrame, max_rounds: int = 10) -> DataFrame:
+def feedback_loop(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Publish results to the control topic, read them back and rerun until stable."""
-    current = SignalFusion(spark, records, mode=BROADCAST).results
-    for _ in range(max_rounds - 1):
-        nxt = SignalFusion(spark, records.unionByName(echo_records(current)),
-                           mode=BROADCAST).results
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
+    results = lambda rows: write_fusion(SignalFusion(spark, rows, mode=BROADCAST), "feedback")["results"]
+    current = results(records)
+    while True:
+        nxt = results(records.unionByName(echo_records(current)))
+        if not (nxt.exceptAll(current).limit(1).count() or current.exceptAll(nxt).limit(1).count()):
+            return nxt
         current = nxt
-        if changed == 0:
-            break
-    return current
 
 
 def results_feedback_loop(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigfuse.functions.parsing import parse_status, parse_value
-from sigfuse.functions.rules import CLOSE, START, command_flag
+from sigfuse.functions.parsing import is_finite, parse_status, parse_value
+from sigfuse.functions.rules import CLOSE, START, command_flag, result_text
 from sigfuse.plans.fusion import (AB, BROADCAST, CD, GLOBAL, KEYED, QUAD_COLUMNS,
-                                  RESULT_COLUMNS, SignalFusion)
+                                  RESULT_COLUMNS, SignalFusion, bad_fields, typed_quads,
+                                  with_rule)
+from sigfuse.plans.outputs import write_fusion, write_tables
+from sigfuse.session import scratch_path
 from sigfuse.sources.tables import signal_records
-from sigfuse.sources.topics import (CONTROL, decode_signal_log as _decode_signal_log,
-                                    dedupe_records, land_topic_records)
+from sigfuse.sources.topics import (CONTROL, ORDER, decode_signal_log as _decode_signal_log,
+                                    dedupe_records, land_topic_records, utf8_text)
 
 
 def fusion(spark: SparkSession, folder: str, mode: str = KEYED, **kw) -> SignalFusion:
@@ -26,18 +29,22 @@ def fusion(spark: SparkSession, folder: str, mode: str = KEYED, **kw) -> SignalF
 
 def decode_signal_log(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records → signal log: one decoded row per distinct record with a value."""
-    return _decode_signal_log(signal_records(spark, folder)).select(
-        "key", "ts", "topic", "partition", "offset", "payload")
+    records = signal_records(spark, folder)
+    log = _decode_signal_log(records).select("key", *ORDER, "payload")
+    return write_tables(spark, "signal-log", log=log,
+                        null_values=SignalFusion(spark, records).null_values)["log"]
 
 
 def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land the five topics as raw broker records, one row per position."""
-    return land_topic_records(signal_records(spark, folder))
+    landed = land_topic_records(signal_records(spark, folder))
+    return write_tables(spark, "landing", records=landed)["records"]
 
 
 def dedupe_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct broker records with the number of stored copies of each."""
-    return dedupe_records(signal_records(spark, folder))
+    distinct = dedupe_records(signal_records(spark, folder))
+    return write_tables(spark, "distinct-records", records=distinct)["records"]
 
 
 def _reading_pairs(f: SignalFusion, group: str, left: str, right: str) -> DataFrame:
@@ -64,8 +71,8 @@ def merge_reading_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def control_commands(records: DataFrame) -> DataFrame:
     """Exact start/close records of the control topic, with ``is_open``."""
-    log = _decode_signal_log(records.where(F.col("topic") == CONTROL))
-    return (log.where(F.col("payload").isin(START, CLOSE))
+    commands = (F.col("topic") == CONTROL) & utf8_text("value").isin(START, CLOSE)
+    return (_decode_signal_log(records.where(commands))
             .select("key", "ts", "partition", "offset",
                     command_flag("payload").alias("is_open")))
 
@@ -97,22 +104,22 @@ def status_rule_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def gated_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed job's quarantine: gated quads with unparseable text."""
-    return fusion(spark, folder).quarantine
+    return write_fusion(fusion(spark, folder))["quarantine"]
 
 
 def fuse_signals_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job per station: pair, gate per key, parse, rule, nonzero results."""
-    return fusion(spark, folder).results
+    return write_fusion(fusion(spark, folder))["results"]
 
 
 def fuse_signals_broadcast(spark: SparkSession, folder: str) -> DataFrame:
     """Pairing per station, one shared gate switched by every command."""
-    return fusion(spark, folder, mode=BROADCAST).results
+    return write_fusion(fusion(spark, folder, mode=BROADCAST))["results"]
 
 
 def fuse_signals_global(spark: SparkSession, folder: str) -> DataFrame:
     """The single-sequence job: keys ignored, every command gates the one sequence."""
-    return fusion(spark, folder, mode=GLOBAL).results
+    return write_fusion(fusion(spark, folder, mode=GLOBAL))["results"]
 
 
 def strict_results(f: SignalFusion) -> DataFrame:
@@ -151,4 +158,34 @@ def fuse_signals_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def held_state_at_end(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, what the keyed job holds after all records: a restart snapshot."""
-    return fusion(spark, folder).held_state
+    job = fusion(spark, folder)
+    try:
+        return write_tables(spark, "held-state", state=job.held_state)["state"]
+    finally:
+        job.unpersist()
+
+
+def routed_results(job: SignalFusion) -> tuple[DataFrame, DataFrame]:
+    """Nonzero results of all quads with their route, and the quads with bad text."""
+    typed = typed_quads(job.quads_with_gate, ["key", *ORDER, "gate"])
+    route = F.when(F.col("gate"), F.lit("insert")).otherwise(F.lit("print"))
+    results = with_rule(typed).where(F.col("result") != 0.0)
+    return results.select(*RESULT_COLUMNS, route.alias("route")), bad_fields(typed, ["key", *ORDER])
+
+
+def route_results_by_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quad's result: inserted while its station's gate is open, printed while closed.
+
+    Finite inserts go to a results table and prints to text files, one line each.
+    """
+    job = fusion(spark, folder)
+    try:
+        results, bad = routed_results(job)
+        out = write_tables(spark, "routed", results=results, quarantine=bad)["results"]
+    finally:
+        job.unpersist()
+    inserts = out.where((F.col("route") == "insert") & is_finite("result")).drop("route")
+    write_tables(spark, "routed-inserts", table=inserts)
+    lines = out.where(F.col("route") == "print").select(result_text("result").alias("value"))
+    lines.write.text(scratch_path(spark, "routed-prints"))
+    return out

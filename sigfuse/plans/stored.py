@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sigfuse.functions.parsing import is_finite
 from sigfuse.functions.rules import status_result
+from sigfuse.plans.outputs import write_tables
 from sigfuse.plans.stages import fusion
 from sigfuse.sources.tables import stored_results
 
@@ -44,7 +45,8 @@ def stored_results_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_results_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The results table with one row per distinct result, keeping the first insert."""
-    return first_inserts(stored_results(spark, folder))
+    distinct = first_inserts(stored_results(spark, folder))
+    return write_tables(spark, "stored-results", table=distinct)["table"]
 
 
 def stored_results_rule_check(spark: SparkSession, folder: str) -> DataFrame:
