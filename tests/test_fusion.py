@@ -117,7 +117,7 @@ def test_small_tables_match_model_with_hot_key_split(spark, small, mode):
     recs = read_records(spark, f"{small}/signal_records.parquet")
     # a tiny target forces every key to be cut into many buckets
     plan = plan_buckets(decode_records(recs), target_rows=50)
-    assert plan.hot or plan.global_us
+    assert plan.by_key.count() > 1 and plan.of_all.count() == 1
     _compare_with_model(spark, small, mode, plan)
 
 
