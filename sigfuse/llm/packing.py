@@ -85,11 +85,11 @@ class WordTokenizer:
         for word, low, tail in joined:
             known[word] = known[low] + known[tail]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, texts: list[str], remembered: int = REMEMBERED_WORDS) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         plain = [t.lower() if t.isascii() and "<|" not in t else t for t in texts]  # "<|" starts special tokens
         split = [[t] if _ODD_SPACE.search(t) else t.split() for t in plain]
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > remembered:
             self.known.clear()
         self._learn(set().union(*split).difference(self.known))
         known = self.known
@@ -102,13 +102,14 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], path: str, end: bytes, limit: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], path: str, end: bytes, limit: int,
+            remembered: int) -> Iterator[pa.RecordBatch]:
     tokenize = _tokenizer(path)
     for batch in batches:
         for low, high in slices(batch["text"]):
             rows = []
             for doc, ids in zip(batch["doc_id"].slice(low, high - low).to_pylist(),
-                                tokenize(batch["text"].slice(low, high - low).to_pylist())):
+                                tokenize(batch["text"].slice(low, high - low).to_pylist(), remembered)):
                 ids += end
                 rows += [(doc, k, k * limit, len(cut := ids[4 * k * limit:4 * (k + 1) * limit]) // 4,
                           zlib.crc32(cut)) for k in range(-(-len(ids) // (4 * limit)))]
@@ -155,14 +156,16 @@ def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], by: str = "dot
 
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                    tokens: int = 4096, documents: int | None = None, attention: int | None = None,
-                   end_id: int = 1, by: str = "dot") -> DataFrame:
+                   end_id: int = 1, by: str = "dot",
+                   remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Tokenise documents and pack them into sequences of at most ``tokens`` tokens.
 
     ``tokenizer`` is the path of a word-level BPE file that every executor can
     read. Each document ends with ``end_id``. Only documents longer than a
     sequence are cut, into pieces of full length and a rest. ``documents`` and
     ``attention`` bound the pieces in a sequence and the sum of their squared
-    lengths (None: no bound beyond that of the tokens).
+    lengths (None: no bound beyond that of the tokens). Workers keep up to
+    ``remembered`` words between tasks; fewer take less memory and more time.
 
     Returns one row per piece: ``doc_id``, ``piece``, ``start`` (tokens of the
     document before it), ``length``, ``ids_crc32``, ``sequence_id`` and
@@ -172,7 +175,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     docs = id_and(docs, id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     names = "doc_id long, piece long, start long, length long, ids_crc32 long"
     end = np.array([end_id], "<u4").tobytes()
-    pieces = stored(map_arrow(docs, partial(_pieces, path=tokenizer, end=end, limit=tokens), names), "pieces")
+    pieces = stored(map_arrow(docs, partial(_pieces, path=tokenizer, end=end, limit=tokens,
+                                            remembered=remembered), names), "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = -(-total // GROUP_TOKENS) or 1
     capacity = (tokens, documents or tokens, attention or tokens**2)

@@ -209,14 +209,14 @@ def _scored(batches: Iterator[pa.RecordBatch], chain: ToxicityChain, text: str,
             ) -> Iterator[pa.RecordBatch]:
     presence = Presence(chain.known)
     for batch in batches:
-        parts = [chain.probabilities(presence(batch[text].slice(low, high - low)))
-                 for low, high in slices(batch[text])]
-        found = np.concatenate(parts) if parts else np.zeros((0, len(chain.categories)))
-        if only_below is not None:
-            yield batch.filter(pa.array(found[:, -1] < only_below))
-        else:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x) for x in found.T)],
-                                             ["doc_id", *chain.categories])
+        for low, high in slices(batch[text]):
+            part = batch.slice(low, high - low)
+            found = chain.probabilities(presence(part[text]))
+            if only_below is not None:
+                yield part.filter(pa.array(found[:, -1] < only_below))
+            else:
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(x) for x in found.T)],
+                                                 ["doc_id", *chain.categories])
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_col: str = "doc_id", text_col: str = "text",
