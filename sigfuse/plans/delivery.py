@@ -104,22 +104,21 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
 def append_table(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> None:
     """Append rows to a parquet results table, assigning ids after the current largest.
 
-    Ids are distinct, positive and increase with insert order; the batch is
-    written to its own folder, so a retried batch replaces its earlier try.
+    Ids are distinct, positive and increase with insert order. Batches count from
+    0; each goes to its own folder, so a retried batch replaces its earlier try. The
+    largest id after each batch is kept beside the table, which is never read back.
     """
-    try:
-        prior = spark.read.parquet(path).where(F.col("batch_id") != int(batch_id))
-        base = prior.agg(F.max("id")).first()[0] or 0
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        base = 0
+    largest = f"{path}-largest-id"
+    base = spark.read.parquet(f"{largest}/batch_id={batch_id - 1}").first()[0] if batch_id else 0
     origin = [c for c in rows.columns if c.startswith("origin_")]
     shaped = rows.select(
-        (F.monotonically_increasing_id() + F.lit(int(base) + 1)).alias("id"),
+        (F.monotonically_increasing_id() + F.lit(base + 1)).alias("id"),
         "valueC", "valueD", "statusA", "statusB", "result",
         F.date_trunc("second", F.current_timestamp()).alias("processed_at"), *origin)
-    shaped.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+    shaped.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    top = spark.read.schema(shaped.schema).parquet(f"{path}/batch_id={batch_id}").agg(
+        F.coalesce(F.max("id"), F.lit(base)).cast("long").alias("id"))
+    top.write.mode("overwrite").parquet(f"{largest}/batch_id={batch_id}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -155,6 +154,19 @@ def with_retries(deliver: Callable[[], None], tries: int = 3) -> None:
                 raise
 
 
+def delivered(spark: SparkSession, topic_path: str, table_path: str) -> DataFrame:
+    """Every delivery found in the two file sinks, by the record that completed the result."""
+    sent = read_published(spark, topic_path).select(
+        F.lit("eventE").alias("sink"), F.col("origin_topic").alias("topic"),
+        F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"),
+        F.col("value").cast("double").alias("result"))
+    stored = spark.read.parquet(table_path).select(
+        F.lit("results_table").alias("sink"), F.col("origin_topic").alias("topic"),
+        F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"),
+        "result")
+    return sent.unionByName(stored)
+
+
 # -- jobs -----------------------------------------------------------------------
 def results_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each keyed result as keyless text on the control topic; read back."""
@@ -179,26 +191,35 @@ def results_dual_delivery(spark: SparkSession, folder: str) -> DataFrame:
     quarantine_path = scratch_path(spark, "dual-quarantine")
     results = write_fusion(fusion(spark, folder))["results"]
     with_retries(lambda: deliver_batch(spark, results, 0, topic_path, table_path, quarantine_path))
-    sent = read_published(spark, topic_path).select(
-        F.lit("eventE").alias("sink"), F.col("origin_topic").alias("topic"),
-        F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"),
-        F.col("value").cast("double").alias("result"))
-    stored = spark.read.parquet(table_path).select(
-        F.lit("results_table").alias("sink"), F.col("origin_topic").alias("topic"),
-        F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"),
-        "result")
-    return sent.unionByName(stored)
+    return delivered(spark, topic_path, table_path)
+
+
+def replace_hours(results: DataFrame, records: DataFrame, path: str) -> None:
+    """Write results into one folder per hour, replacing every hour that has ``records``.
+
+    Each of those hours also gets one row without a position, so that an hour whose
+    rerun has no results loses its old ones.
+    """
+    hours = records.select(utc_hour("timestamp").alias("batch")).distinct()
+    rows = results.withColumn("batch", utc_hour("ts")).unionByName(hours, allowMissingColumns=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(path))
+
+
+def read_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The results in a folder split by hour, with ``batch``, the start of the hour."""
+    return spark.read.parquet(path).where(F.col("topic").isNotNull()).select(
+        *RESULT_COLUMNS, F.col("batch").cast("timestamp").alias("batch"))
 
 
 def results_replay_overwrite(spark: SparkSession, folder: str, replays: int = 2) -> DataFrame:
     """Write results split by hour, twice (a replay); the folder holds each once."""
     path = scratch_path(spark, "results-by-batch")
     for _ in range(replays):
-        r = fusion(spark, folder).results.withColumn("batch", utc_hour("ts"))
-        (r.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(path))
-    out = spark.read.parquet(path)
-    return out.select(*RESULT_COLUMNS, F.col("batch").cast("timestamp").alias("batch"))
+        job = fusion(spark, folder)
+        replace_hours(job.results, job.records, path)
+        job.unpersist()
+    return read_hours(spark, path)
 
 
 # -- upsert by origin ---------------------------------------------------------

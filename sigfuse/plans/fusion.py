@@ -336,9 +336,13 @@ class SignalFusion:
             key = F.when(F.col("_kn"), F.lit(None).cast("string")).otherwise(F.col("_k"))
         else:
             key = F.lit(None).cast("string")
+        last = F.col("_last_cmd")
+        if self.mode == BROADCAST:  # every command governs every key
+            commands = self.reading_pairing.windowed.where(F.col("cmd").isNotNull())
+            last = commands.agg(F.max_by("cmd", F.struct(*ORDER))).scalar()
         return out.select(
             key.alias("key"), "held_a", "held_b", "held_c", "held_d", "held_ab", "held_cd",
-            F.coalesce(F.col("_last_cmd"), F.lit(False)).alias("gate_open"))
+            F.coalesce(last, F.lit(False)).alias("gate_open"))
 
     # -- resume ------------------------------------------------------------
     def _resume_rows(self) -> DataFrame:

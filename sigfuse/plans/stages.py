@@ -47,7 +47,8 @@ def dedupe_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     return write_tables(spark, "distinct-records", records=distinct)["records"]
 
 
-def _reading_pairs(f: SignalFusion, group: str, left: str, right: str) -> DataFrame:
+def reading_pairs(f: SignalFusion, group: str, left: str, right: str) -> DataFrame:
+    """The pairs of one group of readings, each at the record that completed it."""
     r = f.reading_pairing.rows
     return (r.where(F.col("p1_emit") & (F.col("grp") == group))
             .select("key", "ts", "topic", "partition", "offset",
@@ -56,12 +57,12 @@ def _reading_pairs(f: SignalFusion, group: str, left: str, right: str) -> DataFr
 
 def pair_status_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, latest unconsumed statusA paired with latest unconsumed statusB."""
-    return _reading_pairs(fusion(spark, folder), AB, "statusA", "statusB")
+    return reading_pairs(fusion(spark, folder), AB, "statusA", "statusB")
 
 
 def pair_value_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, latest unconsumed valueC paired with latest unconsumed valueD."""
-    return _reading_pairs(fusion(spark, folder), CD, "valueC", "valueD")
+    return reading_pairs(fusion(spark, folder), CD, "valueC", "valueD")
 
 
 def merge_reading_pairs(spark: SparkSession, folder: str) -> DataFrame:

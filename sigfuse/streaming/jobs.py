@@ -1,15 +1,15 @@
 """Live jobs over a stream of broker records.
 
 The source is any streaming DataFrame with the broker record schema: Kafka
-(``readStream.format("kafka")`` with ``startingOffsets=earliest``) or a
-folder of record files read with ``maxFilesPerTrigger``. Records must arrive
-in record order for the live results to equal the batch job's; a late record
-is processed when it arrives, never dropped.
-
-Every job checkpoints its source offsets and state, so a stopped query
-restarts from its checkpoint without loss or repeat. File outputs are written
-per micro-batch into a ``batch_id`` folder with overwrite, so a re-run batch
-replaces its own output.
+(from the earliest offsets) or a folder of record files. Each micro-batch is
+run by the same code as a recorded table, starting from what the micro-batch
+before it left: held readings and pairs, gates, and the last record of each
+topic partition. A late record is processed when it arrives, never dropped.
+
+What a micro-batch leaves is saved under the query's checkpoint folder by its
+``batch_id``, after its outputs are written. A micro-batch that failed is
+therefore run again from the same start, and its files replace those of the
+failed try. Folders of older micro-batches are not needed for a restart.
 """
 
 from __future__ import annotations
@@ -20,25 +20,22 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sigfuse.functions.parsing import is_finite, is_status, is_value
-from sigfuse.functions.rules import command_flag
-from sigfuse.plans.delivery import append_table, publish_files, table_rows, topic_messages
-from sigfuse.plans.fusion import (BROADCAST, GLOBAL, KEYED, MODES, RESULT_COLUMNS, bad_fields,
-                                  typed_quads, with_rule)
-from sigfuse.session import ship_package
-from sigfuse.sources.topics import (CONTROL, ORDER, POSITION, RECORD_SCHEMA, STATUS_A, STATUS_B,
-                                    VALUE_C, VALUE_D, utf8_text)
-from sigfuse.streaming.machine import (EVENT_SCHEMA, NULL_VALUE, PAIR_AB, PAIR_CD, QUAD,
-                                       STATE_SCHEMA, make_step)
+from sigfuse.functions.parsing import is_finite
+from sigfuse.functions.time import utc_minute
+from sigfuse.operators.sequence import previous_max
+from sigfuse.plans.delivery import (append_table, delivered, publish_files, table_rows,
+                                    topic_messages, with_retries)
+from sigfuse.plans.fusion import GLOBAL, KEYED, RESULT_COLUMNS, InitialState, SignalFusion
+from sigfuse.plans.record_checks import late_rows, unusable_records
+from sigfuse.sources.topics import (ALL_TOPICS, POSITION, RECORD_SCHEMA, SIGNAL_TOPICS, STATUS_B,
+                                    VALUE_C, VALUE_D, distinct_records, utf8_text)
 
-DEFAULT_SHARDS = 8
+#: Milliseconds by which readings of a topic may arrive late, where they may.
+TOPIC_LATENESS_MS = {STATUS_B: 100, VALUE_C: 150, VALUE_D: 1000}
 
-# Event-time lateness bounds declared per signal topic; they
-# change no result because the stateful step never drops late rows.
-TOPIC_LATENESS = {STATUS_A: "0 milliseconds", STATUS_B: "100 milliseconds",
-                  VALUE_C: "150 milliseconds", VALUE_D: "1 second"}
+#: A sink takes the rows of a micro-batch and its number.
+Sink = Callable[[DataFrame, int], None]
 
 
 def read_record_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,8 +45,7 @@ def read_record_files(spark: SparkSession, path: str, files_per_batch: int = 1)
             .parquet(path))
 
 
-def read_kafka(spark: SparkSession, servers: str, topics=(STATUS_A, STATUS_B, VALUE_C, VALUE_D,
-                                                          CONTROL),
+def read_kafka(spark: SparkSession, servers: str, topics=ALL_TOPICS,
                max_offsets: int | None = None) -> DataFrame:
     """A stream of broker records from Kafka, from the earliest offsets."""
     r = (spark.readStream.format("kafka")
@@ -61,149 +57,152 @@ def read_kafka(spark: SparkSession, servers: str, topics=(STATUS_A, STATUS_B, VA
     return r.load().select(*[f.name for f in RECORD_SCHEMA.fields])
 
 
-def with_declared_watermarks(records: DataFrame) -> DataFrame:
-    """Declare the per-topic lateness bounds (none on the control topic)."""
-    parts = [records.where(F.col("topic") == t).withWatermark("timestamp", d)
-             for t, d in TOPIC_LATENESS.items()]
-    out = records.where(F.col("topic") == CONTROL)
-    for p in parts:
-        out = out.unionByName(p)
-    return out
-
-
-def decoded(records: DataFrame) -> DataFrame:
-    """Decoded rows for the stateful step (null values kept, for quarantine)."""
-    payload = utf8_text("value")
-    return records.select(
-        utf8_text("key").alias("key"), F.unix_micros("timestamp").alias("ts_us"), "topic",
-        "partition", "offset", payload.alias("payload"),
-        F.when(F.col("topic") == CONTROL, command_flag(payload)).alias("cmd"))
-
-
-def fusion_events(records: DataFrame, mode: str = KEYED, shards: int = DEFAULT_SHARDS,
-                  emit_pairs: bool = False) -> DataFrame:
-    """Pairs, quads (with the gate at completion) and null values, as they happen."""
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}")
-    ship_package(records.sparkSession)
-    d = decoded(records)
-    if mode == KEYED:
-        grouped = (d.withColumn("_k", F.coalesce("key", F.lit("")))
-                   .withColumn("_kn", F.col("key").isNull()).groupBy("_k", "_kn"))
-    elif mode == GLOBAL:
-        grouped = (d.withColumn("key", F.lit(None).cast("string")).withColumn("_g", F.lit(0))
-                   .groupBy("_g"))
-    else:
-        own = F.array(F.pmod(F.xxhash64(F.coalesce("key", F.lit("")), F.col("key").isNull()),
-                             F.lit(shards)).cast("int"))
-        every = F.sequence(F.lit(0), F.lit(shards - 1))
-        d = d.withColumn("_shard", F.explode(F.when(F.col("cmd").isNotNull(), every)
-                                             .otherwise(own)))
-        grouped = d.groupBy("_shard")
-    events = grouped.applyInPandasWithState(
-        make_step(emit_pairs), EVENT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    return events.withColumn("ts", F.timestamp_micros("ts_us"))
-
-
-def pair_rows(events: DataFrame, kind: str, left: str, right: str) -> DataFrame:
-    """Pair events as rows with the completing position and the two raw texts."""
-    return events.where(F.col("kind") == kind).select(
-        "key", "ts", "topic", "partition", "offset", F.col("t1").alias(left),
-        F.col("t2").alias(right))
-
-
-def quad_rows(events: DataFrame, gated_only: bool) -> DataFrame:
-    """Quad events as rows with the completing position and four raw texts."""
-    q = events.where(F.col("kind") == QUAD)
-    if gated_only:
-        q = q.where(F.col("gate"))
-    return q.select("key", "ts", "topic", "partition", "offset",
-                    F.col("t1").alias("statusA"), F.col("t2").alias("statusB"),
-                    F.col("t3").alias("valueC"), F.col("t4").alias("valueD"))
-
-
-def write_batches(df: DataFrame, path: str, checkpoint: str,
-                  trigger_available_now: bool = True) -> StreamingQuery:
-    """Run ``df`` into a file folder, one overwritten ``batch_id`` folder per micro-batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
-
-    w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if trigger_available_now else w
-    return w.start()
-
-
-def stream_pairs(records: DataFrame, which: str) -> DataFrame:
-    """Live pairs of statusA/statusB (``which='ab'``) or valueC/valueD (``'cd'``)."""
-    ev = fusion_events(records, KEYED, emit_pairs=True)
-    if which == "ab":
-        return pair_rows(ev, PAIR_AB, "statusA", "statusB")
-    return pair_rows(ev, PAIR_CD, "valueC", "valueD")
-
-
-def stream_quads(records: DataFrame, mode: str | None) -> DataFrame:
-    """Live quads; with ``mode`` set, only those passing that gate."""
-    ev = fusion_events(records, mode or KEYED)
-    return quad_rows(ev, gated_only=mode is not None)
-
-
-# -- the whole live job ---------------------------------------------------------
-def fusion_deliveries(spark: SparkSession, out: str, mode: str = KEYED
-                      ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` body: results, messages, table rows and quarantine per batch.
-
-    The batch is kept while the sinks are written; any failure fails the batch,
-    which the query then retries as a whole. Each sink folder is overwritten per
-    ``batch_id``, so a retry never duplicates.
+def with_declared_watermark(records: DataFrame) -> DataFrame:
+    """Declare how late each topic may be, as a watermark on a column ``event_time``.
+
+    The column is a record's time less the lateness of its topic, so one
+    watermark covers all topics and the source is read once. No result depends on it.
     """
-    cols = RESULT_COLUMNS if mode != GLOBAL else RESULT_COLUMNS[1:]
+    late = F.lit(0)
+    for topic, ms in TOPIC_LATENESS_MS.items():
+        late = F.when(F.col("topic") == topic, F.lit(ms)).otherwise(late)
+    event_time = F.timestamp_micros(F.unix_micros("timestamp") - late * 1000)
+    return records.withColumn("event_time", event_time).withWatermark("event_time", "0 seconds")
+
+
+# -- micro-batches that continue one another -------------------------------------
+def last_records(records: DataFrame) -> DataFrame:
+    """Of each topic partition, the records with the greatest offset and the greatest time."""
+    ends = records.groupBy("topic", "partition").agg(
+        F.max(F.struct("offset", "timestamp")).alias("_far"),
+        F.max(F.struct("timestamp", "offset")).alias("_late"))
+    both = F.array(*[F.struct(F.col(f"{end}.offset"), F.col(f"{end}.timestamp"))
+                     for end in ("_far", "_late")])
+    return ends.select("topic", "partition", F.explode(both).alias("_r")).select(
+        "topic", "partition", "_r.*")
+
+
+def start_batches(records: DataFrame, checkpoint: str,
+                  step: Callable[[DataFrame, int, DataFrame | None], None],
+                  available_now: bool = True) -> StreamingQuery:
+    """Start a query that calls ``step(new, batch_id, last)`` for each micro-batch.
+
+    ``last`` holds the last records of each topic partition so far (None at first).
+    Copies of a record follow it directly; those cut off from it by the border of
+    a micro-batch are left out of ``new``.
+    """
+    folder = f"{checkpoint}/last-records"
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def body(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            quads = kept.where((F.col("kind") == QUAD) & F.col("gate")).select(
-                "key", *ORDER, F.col("t1").alias("statusA"), F.col("t2").alias("statusB"),
-                F.col("t3").alias("valueC"), F.col("t4").alias("valueD"))
-            parsed = typed_quads(quads, ["key", *ORDER])
-            results = with_rule(parsed).where(F.col("result") != 0.0).select(*cols)
-            results.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
-            published = results if mode != GLOBAL else results.withColumn(
-                "key", F.lit(None).cast("string"))
-            publish_files(topic_messages(published), f"{out}/topic", batch_id)
-            rows, _ = table_rows(published)
-            append_table(spark, rows, f"{out}/table", batch_id)
-            bad = bad_fields(parsed, ["key", *ORDER])
-            nulls = kept.where(F.col("kind") == NULL_VALUE).select("key", *ORDER)
-            bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-            nulls.write.mode("overwrite").parquet(f"{out}/null_values/batch_id={batch_id}")
+            new, ends, last = kept, kept.select(*POSITION, "timestamp"), None
+            if batch_id:
+                last = batch.sparkSession.read.parquet(f"{folder}/batch_id={batch_id - 1}")
+                new = kept.join(last.select(*POSITION), list(POSITION), "left_anti")
+                ends = ends.unionByName(last)
+            step(new, batch_id, last)
+            last_records(ends).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
         finally:
             kept.unpersist()
 
+    query = records.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
+    return (query.trigger(availableNow=True) if available_now else query).start()
+
+
+def start_job(records: DataFrame, checkpoint: str, deliver: Callable[[SignalFusion, int], None],
+              mode: str = KEYED, available_now: bool = True) -> StreamingQuery:
+    """Start the fusion job on a stream; ``deliver`` gets the job of each micro-batch."""
+    folder = f"{checkpoint}/held-state"
+
+    def step(new: DataFrame, batch_id: int, last: DataFrame | None) -> None:
+        spark = new.sparkSession
+        held = None
+        if batch_id:
+            held = InitialState(spark.read.parquet(f"{folder}/batch_id={batch_id - 1}"))
+        job = SignalFusion(spark, new, mode, initial=held)
+        try:
+            deliver(job, batch_id)
+            job.held_state.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        finally:
+            job.unpersist()
+
+    return start_batches(records, checkpoint, step, available_now)
+
+
+def held_state_from_checkpoint(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What a live job holds after its last micro-batch, as a snapshot to resume from."""
+    saved = spark.read.parquet(f"{checkpoint}/held-state")
+    newest = saved.agg(F.max("batch_id")).first()[0]
+    return saved.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
+def start_stage(records: DataFrame, out: str, checkpoint: str,
+                stage: Callable[[SignalFusion], DataFrame], mode: str = KEYED) -> StreamingQuery:
+    """Run one stage of the job live, such as its pairs or quads, into files."""
+    return start_job(records, checkpoint, lambda job, n: write_batch(stage(job), out, n), mode)
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch, replacing those of an earlier try."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def write_batches(rows: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Write a stream into files, one folder for each micro-batch."""
+    return (rows.writeStream.foreachBatch(lambda batch, n: write_batch(batch, path, n))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+# -- the whole live job ------------------------------------------------------------
+def deliveries(out: str, publish: Sink | None = None, store: Sink | None = None
+               ) -> Callable[[SignalFusion, int], None]:
+    """Write what a micro-batch gives and hand its results to both sinks.
+
+    ``publish`` takes the messages for the control topic and ``store`` the rows for
+    the results table; by default both write files under ``out``. When either fails,
+    both get the micro-batch again, so a failure may repeat results but loses none.
+    """
+    publish = publish or (lambda messages, n: publish_files(messages, f"{out}/topic", n))
+    store = store or (lambda rows, n: append_table(rows.sparkSession, rows, f"{out}/table", n))
+
+    def deliver(job: SignalFusion, batch_id: int) -> None:
+        write_batch(job.results, f"{out}/results", batch_id)
+        write_batch(job.quarantine, f"{out}/quarantine", batch_id)
+        write_batch(job.null_values, f"{out}/null_values", batch_id)
+        results = job.spark.read.parquet(f"{out}/results/batch_id={batch_id}")
+        rows, not_finite = table_rows(results)
+        write_batch(not_finite, f"{out}/not_finite", batch_id)
+
+        def both() -> None:
+            publish(topic_messages(results), batch_id)
+            store(rows, batch_id)
+
+        with_retries(both)
+
     return deliver
 
 
-def start_fusion(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
-                 mode: str = KEYED, watermarks: bool = False,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start the live job: pair, gate, parse and rule, delivering every batch."""
-    src = with_declared_watermarks(records) if watermarks else records
-    events = fusion_events(src, mode)
-    w = (events.writeStream.foreachBatch(fusion_deliveries(spark, out, mode))
-         .option("checkpointLocation", checkpoint))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+def start_fusion(records: DataFrame, out: str, checkpoint: str, mode: str = KEYED,
+                 watermark: bool = False, available_now: bool = True,
+                 publish: Sink | None = None, store: Sink | None = None) -> StreamingQuery:
+    """Start the live job: pair, gate, parse and rule, delivering every micro-batch."""
+    source = with_declared_watermark(records) if watermark else records
+    return start_job(source, checkpoint, deliveries(out, publish, store), mode, available_now)
 
 
 def read_results(spark: SparkSession, out: str, mode: str = KEYED) -> DataFrame:
-    """Everything the live job has delivered to its results folder."""
+    """Everything the live job has written to its results folder."""
     cols = RESULT_COLUMNS if mode != GLOBAL else RESULT_COLUMNS[1:]
     return spark.read.parquet(f"{out}/results").select(*cols)
 
 
-# -- running totals -------------------------------------------------------------
+def read_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """Each result that the sinks in ``out`` got, with the sink's name."""
+    return delivered(spark, f"{out}/topic", f"{out}/table")
+
+
+# -- running totals ----------------------------------------------------------------
 TOTAL_COLUMNS = ["key", "results", "finite_results", "min_result", "max_result", "last_ts"]
 
 
@@ -225,25 +224,21 @@ def merge_totals(prior: DataFrame, batch: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"))
 
 
-def start_totals(spark: SparkSession, records: DataFrame, out: str,
-                 checkpoint: str) -> StreamingQuery:
+def start_totals(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Start the live job with running per-key totals, one snapshot per micro-batch.
 
-    Snapshot N merges batch N into snapshot N-1, so a re-run batch rebuilds
-    the same snapshot.
+    A snapshot merges its micro-batch into the snapshot before it.
     """
-    deliver = fusion_deliveries(spark, out, KEYED)
+    deliver = deliveries(out)
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        deliver(batch, batch_id)
-        new = totals_of(spark.read.parquet(f"{out}/results/batch_id={batch_id}"))
-        if batch_id > 0:
-            new = merge_totals(spark.read.parquet(f"{out}/totals/batch_id={batch_id - 1}"), new)
-        new.write.mode("overwrite").parquet(f"{out}/totals/batch_id={batch_id}")
+    def with_totals(job: SignalFusion, batch_id: int) -> None:
+        deliver(job, batch_id)
+        new = totals_of(job.spark.read.parquet(f"{out}/results/batch_id={batch_id}"))
+        if batch_id:
+            new = merge_totals(job.spark.read.parquet(f"{out}/totals/batch_id={batch_id - 1}"), new)
+        write_batch(new, f"{out}/totals", batch_id)
 
-    events = fusion_events(records, KEYED)
-    return (events.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start_job(records, checkpoint, with_totals)
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -253,117 +248,72 @@ def read_totals(spark: SparkSession, out: str) -> DataFrame:
     return t.where(F.col("batch_id") == last).select(*TOTAL_COLUMNS)
 
 
-# -- record-level live jobs -----------------------------------------------------
+# -- record-level live jobs ----------------------------------------------------------
 def distinct_stream(records: DataFrame) -> DataFrame:
     """Each record position once, however often and whenever it arrives."""
     return records.dropDuplicates(list(POSITION))
 
 
 def unusable_stream(records: DataFrame) -> DataFrame:
-    """Live quarantine rows: null values and readings that never parse."""
-    payload = utf8_text("value")
-    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(F.col("topic").isin(STATUS_A, STATUS_B) & ~is_status(payload),
-                    F.lit("bad_status"))
-              .when(F.col("topic").isin(VALUE_C, VALUE_D) & ~is_value(payload),
-                    F.lit("bad_value")))
-    return (distinct_stream(records)
-            .withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", utf8_text("key").alias("key"),
-                    F.col("timestamp").alias("ts"), payload.alias("payload"), "reason"))
+    """Live quarantine rows: null values and readings that never parse.
+
+    Only positions of unusable records are remembered, to leave out their copies.
+    """
+    return distinct_stream(unusable_records(records))
 
 
 def ingest_stamped(records: DataFrame) -> DataFrame:
     """The signal log with the micro-batch processing time on the four signal topics."""
     d = distinct_stream(records.where(F.col("value").isNotNull()))
-    signal = F.col("topic").isin(STATUS_A, STATUS_B, VALUE_C, VALUE_D)
     return d.select(utf8_text("key").alias("key"), F.col("timestamp").alias("ts"), "topic",
                     "partition", "offset", utf8_text("value").alias("payload"),
-                    F.when(signal, F.current_timestamp()).alias("ingested_at"))
-
+                    F.when(F.col("topic").isin(*SIGNAL_TOPICS), F.current_timestamp())
+                    .alias("ingested_at"))
 
-def topic_rate_windows(records: DataFrame, lateness: str = "30 seconds") -> DataFrame:
-    """Per-minute record counts per topic, each minute closed once the watermark passes."""
-    return (records.withWatermark("timestamp", lateness)
-            .dropDuplicates([*POSITION, "timestamp"])
-            .groupBy(F.window("timestamp", "1 minute").alias("w"), "topic")
-            .agg(F.count(F.lit(1)).alias("records"))
-            .select("topic", F.col("w.start").alias("minute"), "records"))
 
+def start_late_report(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Report each record behind the greatest time of earlier offsets, when it arrives."""
+    partition = ["topic", "partition"]
 
-# -- late records -----------------------------------------------------------------
-LATE_STATE = "max_ts_us long, last_offset long"
-LATE_SCHEMA = ("topic string, partition int, offset long, key string, ts_us long, "
-               "max_earlier_us long")
+    def step(new: DataFrame, batch_id: int, last: DataFrame | None) -> None:
+        seen = previous_max(distinct_records(new), partition, "offset", "timestamp",
+                            "max_earlier_ts")
+        if last is not None:
+            before = last.groupBy(*partition).agg(F.max("timestamp").alias("_before"))
+            seen = seen.join(before, partition, "left").withColumn(
+                "max_earlier_ts", F.greatest("max_earlier_ts", "_before"))
+        write_batch(late_rows(seen), out, batch_id)
 
+    return start_batches(records, checkpoint, step)
 
-def _late_step(group, batches, state):
-    import pandas as pd
 
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-    max_ts, last = state.get if state.exists else (None, None)
-    out = []
-    for topic, partition, offset, key, ts in zip(pdf["topic"], pdf["partition"], pdf["offset"],
-                                                 pdf["key"], pdf["ts_us"]):
-        if last is not None and int(offset) == last:
-            continue
-        last = int(offset)
-        if max_ts is not None and int(ts) < max_ts:
-            out.append((topic, int(partition), int(offset),
-                        None if key is None or key != key else key, int(ts), max_ts))
-        max_ts = int(ts) if max_ts is None else max(max_ts, int(ts))
-    state.update((max_ts, last))
-    yield pd.DataFrame(out, columns=["topic", "partition", "offset", "key", "ts_us",
-                                     "max_earlier_us"])
+def start_minute_counts(records: DataFrame, out: str, checkpoint: str,
+                        lateness_ms: int = 30_000) -> StreamingQuery:
+    """Count records per topic and minute; a minute closes ``lateness_ms`` after its end.
 
-
-def late_records(records: DataFrame) -> DataFrame:
-    """Live report of records behind the greatest timestamp of earlier offsets.
-
-    Each topic partition keeps that greatest timestamp and its last offset in
-    state (a repeat of the last offset is a copy and is skipped).
+    Time is the greatest timestamp of earlier micro-batches. Records of a closed
+    minute are counted apart, as late.
     """
-    ship_package(records.sparkSession)
-    d = records.select("topic", "partition", "offset", utf8_text("key").alias("key"),
-                       F.unix_micros("timestamp").alias("ts_us"))
-    out = d.groupBy("topic", "partition").applyInPandasWithState(
-        _late_step, LATE_SCHEMA, LATE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return out.select(
-        "topic", "partition", "offset", "key", F.timestamp_micros("ts_us").alias("ts"),
-        F.timestamp_micros("max_earlier_us").alias("max_earlier_ts"),
-        F.floor((F.col("max_earlier_us") - F.col("ts_us")) / 1000).cast("long")
-        .alias("lateness_ms"))
+    def step(new: DataFrame, batch_id: int, last: DataFrame | None) -> None:
+        now = None if last is None else last.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        minute = utc_minute("timestamp")
+        late = F.lit(False) if now is None else _closed(minute, F.lit(now), lateness_ms)
+        counts = distinct_records(new).groupBy("topic", minute.alias("minute")).agg(
+            F.count_if(~late).alias("records"), F.count_if(late).alias("late_records"),
+            F.max(F.unix_micros("timestamp")).alias("newest"))
+        write_batch(counts, out, batch_id)
 
+    return start_batches(records, checkpoint, step)
 
-# -- state snapshot ---------------------------------------------------------------
-_SLOT_SCHEMA = ("map<string, struct<ab: array<string>, cd: array<string>, q: array<string>, "
-                "last: array<string>>>")
 
+def _closed(minute: F.Column, now: F.Column, lateness_ms: int) -> F.Column:
+    return F.unix_micros(minute) + 60_000_000 + lateness_ms * 1000 <= now
 
-def held_state_from_checkpoint(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The held state of a keyed live job, read from its checkpoint as a snapshot.
 
-    One row per station the job has seen, with the columns of a held-state
-    snapshot (held readings, held pair, gate), so a batch run can resume from
-    exactly where the live job stands.
-    """
-    st = spark.read.format("statestore").load(checkpoint)
-    key = F.when(F.col("key._kn"), F.lit(None).cast("string")).otherwise(F.col("key._k"))
-    slot_key = F.when(F.col("key._kn"), F.lit("n")).otherwise(F.concat(F.lit("k"),
-                                                                       F.col("key._k")))
-    slots = F.from_json(F.col("value.groupState.slots"), _SLOT_SCHEMA)
-    s = st.select(key.alias("key"), F.col("value.groupState.gate").alias("gate_open"),
-                  F.try_element_at(slots, slot_key).alias("s"))
-
-    def held(slot: str, side: str) -> F.Column:
-        return F.when(F.col(f"s.{slot}")[0] == side, F.col(f"s.{slot}")[1])
-
-    q = F.col("s.q")
-    return s.select(
-        "key", held("ab", "0").alias("held_a"), held("ab", "1").alias("held_b"),
-        held("cd", "0").alias("held_c"), held("cd", "1").alias("held_d"),
-        F.when(q[0] == "0", F.struct(q[1].alias("statusA"), q[2].alias("statusB")))
-        .alias("held_ab"),
-        F.when(q[0] == "1", F.struct(q[1].alias("valueC"), q[2].alias("valueD")))
-        .alias("held_cd"),
-        F.coalesce(F.col("gate_open"), F.lit(False)).alias("gate_open"))
+def read_minute_counts(spark: SparkSession, out: str, lateness_ms: int = 30_000) -> DataFrame:
+    """Counts per topic and minute so far, and whether the minute is closed."""
+    counts = spark.read.parquet(out)
+    now = F.lit(counts.agg(F.max("newest")).first()[0])
+    return counts.groupBy("topic", "minute").agg(
+        F.sum("records").alias("records"), F.sum("late_records").alias("late_records")).withColumn(
+        "closed", _closed(F.col("minute"), now, lateness_ms))
