@@ -111,15 +111,18 @@ class SignalFusion:
     """Lazily built stages of the fusion job over a broker record table.
 
     ``records`` has the broker record schema. ``plan`` sets the time buckets;
-    by default it is measured from the data. Every stage is a DataFrame;
-    nothing runs until one is used.
+    by default it is measured from the data. With ``trace``, pairs and quads name
+    the records of their readings in ``inputs``. Every stage is a DataFrame; nothing
+    runs until one is used.
     """
 
     def __init__(self, spark: SparkSession, records: DataFrame, mode: str = KEYED,
                  plan: BucketPlan | None = None, initial: InitialState | None = None,
-                 persist: bool = True, target_rows: int = ROWS_PER_BUCKET):
+                 persist: bool = True, target_rows: int = ROWS_PER_BUCKET, trace: bool = False):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
+        if trace and initial is not None:
+            raise ValueError("held readings of an earlier run have no position to trace")
         self.spark = spark
         self.records = records
         self.mode = mode
@@ -128,6 +131,7 @@ class SignalFusion:
         self.keys = [] if mode == GLOBAL else ["_k", "_kn"]
         self.persist = persist
         self.target_rows = target_rows
+        self.trace = trace
 
     def unpersist(self) -> None:
         """Release the kept intermediate frames."""
@@ -177,11 +181,14 @@ class SignalFusion:
                    .otherwise(grp))
         side = F.when(topic.isin(STATUS_A, VALUE_C), F.lit(0)).when(topic.isin(STATUS_B, VALUE_D),
                                                                   F.lit(1))
+        item = [F.col("payload").alias("text"), F.col("ts")]
+        if self.trace:
+            item.append(F.array(F.struct(*POSITION)).alias("inputs"))
         log = (log
                .withColumn("grp", grp)
                .withColumn("side", side)
                .withColumn("cmd", F.when(topic == CONTROL, command_flag("payload")))
-               .withColumn("item", F.struct(F.col("payload").alias("text"), F.col("ts"))))
+               .withColumn("item", F.struct(*item)))
         w = window([*parts, "grp"], ORDER)
         same_position = ((F.lag("offset").over(w) == F.col("offset"))
                          & (F.lag("partition").over(w) == F.col("partition"))
@@ -214,13 +221,16 @@ class SignalFusion:
         else:
             is_pair = F.col("p1_emit")
             left, right, grp = F.col("p1_left"), F.col("p1_right"), F.col("grp")
+        inputs = [F.concat(left.getField("inputs"), right.getField("inputs")).alias("inputs")
+                  ] if self.trace else []
         q = r.where(is_pair | F.col("cmd").isNotNull()).select(
             *self.keys, "bucket", "key", *ORDER, "cmd",
             F.when(is_pair, F.lit(QUAD)).alias("qgrp"),
             F.when(is_pair, F.when(grp == F.lit(CD), 1).otherwise(0)).alias("qside"),
             F.when(is_pair, F.struct(
                 left.getField("text").alias("x"), right.getField("text").alias("y"),
-                F.least(left.getField("ts"), right.getField("ts")).alias("min_ts")))
+                F.least(left.getField("ts"), right.getField("ts")).alias("min_ts"),
+                *inputs))
             .alias("qitem"))
         return (q.withColumn("gate_in", running_last("cmd", self.keys, "bucket", ORDER))
                 .withColumn("_bucket_cmd", bucket_last("cmd", self.keys, "bucket", ORDER)))
@@ -234,12 +244,14 @@ class SignalFusion:
     def quads(self) -> DataFrame:
         """All quads before gating, with the in-bucket gate and oldest input time."""
         q = self.quad_pairing.rows.where(F.col("p2_emit"))
+        inputs = [F.concat("p2_left.inputs", "p2_right.inputs").alias("inputs")
+                  ] if self.trace else []
         return q.select(
             *self.keys, "bucket", "key", *ORDER,
             F.col("p2_left.x").alias("statusA"), F.col("p2_left.y").alias("statusB"),
             F.col("p2_right.x").alias("valueC"), F.col("p2_right.y").alias("valueD"),
             F.least("p2_left.min_ts", "p2_right.min_ts").alias("oldest_input_ts"),
-            "gate_in")
+            "gate_in", *inputs)
 
     # -- gate --------------------------------------------------------------
     @cached_property

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sigfuse.functions.parsing import is_finite
 from sigfuse.functions.rules import status_result
+from sigfuse.operators.sequence import running_count
 from sigfuse.plans.outputs import write_tables
 from sigfuse.plans.stages import fusion
 from sigfuse.sources.tables import stored_results
@@ -38,6 +39,38 @@ def first_inserts(stored: DataFrame) -> DataFrame:
     return first.select(*[F.col(f"_row.{c}").alias(c) for c in STORED_COLUMNS])
 
 
+def replay_stretches(stored: DataFrame) -> DataFrame:
+    """Stretches of rows that insert earlier rows again, in the same order.
+
+    In id order, a repeat continues a stretch when the row before it repeats the
+    original just before its own; rows and originals are numbered to tell.
+    """
+    originals = stored.groupBy(*TUPLE).agg(F.min("id").alias("original_id"))
+    rows = stored.join(originals, TUPLE).select("id", "original_id", "processed_at")
+    is_original = F.col("id") == F.col("original_id")
+    rows = running_count(rows, [], "id", F.lit(True), "row")
+    rows = running_count(rows, [], "id", is_original, "place")
+    places = rows.where(is_original).select("original_id", "place")
+    repeats = write_tables(stored.sparkSession, "stored-repeats", repeats=rows.where(~is_original)
+                           .drop("place").join(places, "original_id"))["repeats"]
+    continued = repeats.select((F.col("row") + 1).alias("row"), (F.col("place") + 1).alias("place"),
+                               F.lit(True).alias("continues"))
+    marked = repeats.join(continued, ["row", "place"], "left")
+    return (running_count(marked, [], "id", F.col("continues").isNull(), "stretch")
+            .groupBy("stretch")
+            .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+                 F.count(F.lit(1)).alias("rows"),
+                 F.min("original_id").alias("original_first_id"),
+                 F.max("original_id").alias("original_last_id"),
+                 F.min_by("processed_at", "id").alias("inserted_at"))
+            .drop("stretch"))
+
+
+def stored_replay_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """Where replays and resent buffers inserted results again, and which rows they repeat."""
+    return replay_stretches(stored_results(spark, folder))
+
+
 def stored_results_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the results table written more than once."""
     return find_duplicates(stored_results(spark, folder))
