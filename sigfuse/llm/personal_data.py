@@ -147,21 +147,22 @@ def learn_identifiers(found: DataFrame) -> DataFrame:
     its reliable patterns err.
     """
     edges = stored(found.select("context", "string", "kind").distinct(), "graph")
-    seeds = edges.where("kind IS NOT NULL").select("string", "kind", F.lit(1.0).alias("score")).distinct()
+    seeds = edges.where("kind IS NOT NULL").select("string", "kind", F.lit(1.0).alias("score"),
+                                                    F.lit(False).alias("learned")).distinct()
     unknown = edges.where("kind IS NULL").select("context", "string")
     total = edges.groupBy("context").agg(F.countDistinct("string").alias("total"))
     scores = seeds
     for _ in range(ROUNDS):
         patterns = (edges.select("context", "string").distinct().join(scores, "string").groupBy("context", "kind")
-                    .agg(F.sum("score").alias("sum"), F.count(F.when(F.col("score") == 1, 1)).alias("seeds"))
+                    .agg(F.sum("score").alias("sum"), F.count(F.when(~F.col("learned"), 1)).alias("seeds"))
                     .where(F.col("seeds") >= LEAST_SEEDS).join(total, "context")
                     .select("context", "kind", (F.col("sum") / (F.col("total") + 1)).alias("score"))
                     .where(F.col("score") >= CONFIDENT))
         learned = (unknown.join(patterns, "context").groupBy("string", "kind")
-                   .agg((1 - F.exp(F.sum(F.log(1 - F.col("score"))))).alias("score")))
+                   .agg((1 - F.exp(F.sum(F.log(1 - F.col("score"))))).alias("score"), F.lit(True).alias("learned")))
         scores = stored(seeds.union(learned), "scores")
     best = F.max(F.struct("score", "kind"))
-    return (scores.where((F.col("score") >= CONFIDENT) & (F.col("score") < 1)).groupBy("string")
+    return (scores.where(F.col("learned") & (F.col("score") >= CONFIDENT)).groupBy("string")
             .agg(best["kind"].alias("kind")))
 
 

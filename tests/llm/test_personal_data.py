@@ -2,8 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from sigfuse.llm.personal_data import KINDS, find_personal_data, personal_data, redact_personal_data
+from sigfuse.llm.personal_data import (KINDS, find_personal_data, learn_identifiers, personal_data,
+                                       redact_personal_data)
 
 SCHEMA = "doc_id long, text string, spans int, kind string"
 # All personal data here is made up for the test.
@@ -65,6 +67,14 @@ def test_contexts_reveal_other_identifiers(spark):
     assert texts[102] is None and texts[101] == rows[41][1]
 
 
+def test_as_good_as_certain_identifiers_are_learned(spark):
+    contexts = [f"context {k}" for k in range(12)]
+    seeds = spark.range(3000).selectExpr("'phone' AS kind", "concat('+', id) AS string")
+    sure = spark.createDataFrame([(None, "0171 7654321")], "kind string, string string")
+    found = seeds.union(sure).withColumn("context", F.explode(F.array(*map(F.lit, contexts))))
+    assert [tuple(r) for r in learn_identifiers(found).collect()] == [("0171 7654321", "phone")]
+
+
 def test_odd_rows(spark):
     rows = [(1, "a@b.cd"), (1, "a@b.cd"), (None, "mail a@b.cd"), (2, "x" * 300_000 + "@b.cd " + "9" * 300_000)]
     docs = documents(spark, rows)
