@@ -1,12 +1,11 @@
 """Personal data in texts: fixed patterns, and identifiers learned from their contexts.
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-What they find are the seeds of a bootstrap: the words before a seed and the shape
-of the seed make a contextual pattern, such as "card no" before sixteen digits.
-Patterns and the strings they occur with (instances) form a graph. Confidence flows
-along its edges, from instances to patterns and back, for some rounds; strings that
-only confident patterns vouch for are then personal data too, although no fixed
-pattern knows them.
+What they find are the seeds of a bootstrap: the words before or after a seed make a
+contextual pattern, such as "card no" before a card. Patterns and the strings they
+occur with (instances) form a graph. Confidence flows along its edges, from instances
+to patterns and back, for some rounds; strings that only confident patterns vouch for
+are then personal data too, whatever they look like, and support further patterns.
 
 Texts are read once; the graph holds only strings with several digits or an at sign.
 """
@@ -27,9 +26,12 @@ from sigfuse.llm.words import slices
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
 
-#: Seeds that must support a pattern at least, and the confidence from which it and its instances count.
-LEAST_SEEDS = 5
+#: Known strings that must support a pattern at least, and the confidence from which it and its instances count.
+LEAST_SUPPORT = 5
 CONFIDENT = 0.8
+#: How much an unknown string tells against a pattern, compared with one of another kind.
+#: Fixed patterns know only some identifiers, so up to about half the strings may be unknown.
+DOUBT = 0.25
 ROUNDS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -40,6 +42,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
+_DIGITS = re.compile(r"[0-9]+")
+#: What may stand between two groups of digits of one number.
+_JOINT = re.compile(r"[.\x20-]|\x20?[()-]{1,2}\x20?")
+_WORD = re.compile(r"[^\W\d_]+")
 _EDGES = ".,;:!?\"'()[]{}<>|$%&*#"
 _LONGEST = 64
 
@@ -57,7 +63,7 @@ def _is_ip(text: str) -> bool:
 
 
 def find_personal_data(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
-    """The fixed patterns' matches, and the other stretches of digits.
+    """The fixed patterns' matches, and the stretches of digits around them.
 
     A match is the place of its kind in :data:`KINDS`, its start and its end.
     """
@@ -81,14 +87,31 @@ def find_personal_data(text: str) -> tuple[list[tuple[int, int, int]], list[tupl
         if text[start] == "+":
             found += [(3, *m.span()) for m in _PHONE.finditer(text, start, end)
                       if 8 <= len(_NOT_DIGITS.sub("", m[0])) <= 15]
-        if len(found) == before:
+        for _, s, e in sorted(found[before:], key=lambda m: m[1:]):
+            if start < s:
+                others.append((start, s))
+            start = max(start, e)
+        if start < end:
             others.append((start, end))
     return sorted(found), others
 
 
-def _shape(text: str) -> str:
-    """What a string looks like: its runs of digits with their lengths, letters as one sign."""
-    return re.sub(r"[0-9]+", lambda m: f"9{len(m[0])}", re.sub(r"[^\W\d_]+", "a", text))
+def _numbers(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The numbers in a stretch of digits, each with all its groups.
+
+    A space between two groups of seven digits or more parts two numbers.
+    """
+    out, size = [], 0
+    for group in _DIGITS.finditer(text, start, end):
+        s, e = group.span()
+        if out and e - out[-1][0] <= _LONGEST and _JOINT.fullmatch(text, out[-1][1], s) and not (
+                text[s - 1] == " " and min(size, e - s) >= 7):
+            out[-1] = (out[-1][0], e)
+        else:
+            opening = s > 0 and (text[s - 1] == "+" or text[s - 1] == "(" and text[e:e + 1] == ")")
+            out.append((s - opening, e))
+        size = e - s
+    return out
 
 
 def _word_at(text: str, start: int) -> tuple[int, int]:
@@ -103,23 +126,48 @@ def _word_at(text: str, start: int) -> tuple[int, int]:
     return low, low + len(word.strip(_EDGES))
 
 
+def _joined(text: str, at: int, step: int) -> int:
+    """Where the letters, digits and hyphens that touch a place end, going up or down."""
+    last = at
+    for k in range(at, at + step * (_LONGEST + 1), step):
+        c = text[k:k + 1] if step > 0 else text[max(k - 1, 0):k]
+        if c.isalnum() or c == "@":
+            last = k + step
+        elif c != "-":
+            break
+    return last
+
+
 def mentions(text: str) -> list[tuple]:
-    """Seeds and other strings with five digits or more: kind (null: unknown), start, end, string, contexts.
+    """Seeds and other numbers with five digits or more: kind (null: unknown), start, end, string, contexts.
 
-    A context is one or two words before the string, and its shape.
+    Letters joined to a number belong to it. A context is one or two words before
+    the string or the two after it; strings with an at sign have contexts of their own.
     """
     seeds, others = find_personal_data(text)
     out = [(KINDS[kind], s, e) for kind, s, e in seeds]
     emails = [(s, e) for kind, s, e in seeds if not kind]
-    for start, end in others:
-        if sum(map(str.isdigit, text[start:end])) >= 5:
-            s, e = _word_at(text, start)
+    edges = {place for _, *span in seeds for place in span}
+    done = 0
+    for stretch in others:
+        for start, end in _numbers(text, *stretch):
+            if start < done or sum(map(str.isdigit, text[start:end])) < 5:
+                continue
+            s = start if stretch[0] in edges or not text[start].isdigit() else _joined(text, start, -1)
+            e = end if stretch[1] in edges else _joined(text, end, 1)
+            if "@" in text[s:e]:
+                s, e = _word_at(text, start)
             if s < e <= s + _LONGEST and not any(a < e and s < b for a, b in emails):
                 out.append((None, s, e))
+                done = e
     rows = []
     for kind, s, e in out:
-        words, shape = text[max(0, s - 80):s].lower().split()[-2:], _shape(text[s:e])
-        contexts = [f"{' '.join(words[-n:])} {shape}" for n in (1, 2) if len(words) >= n]
+        sign = "@" if "@" in text[s:e] else "#"
+        before = _WORD.findall(text[max(0, s - 80):s].lower())[-2:]
+        after = _WORD.findall(text[e:e + 80].lower())[:2]
+        contexts = [f"{' '.join(before[-n:])} {sign}" for n in (1, 2) if len(before) >= n]
+        if len(after) == 2:
+            contexts.append(f"{sign} {' '.join(after)}")
         rows.append((kind, s, e, text[s:e], contexts))
     return rows
 
@@ -143,27 +191,32 @@ def learn_identifiers(found: DataFrame) -> DataFrame:
     """Strings that their contexts show to be personal data: ``string``, ``kind``.
 
     ``found`` has ``kind``, ``string`` and ``context``. A pattern is as reliable as
-    the strings it occurs with, on average; a string is personal data unless all
-    its reliable patterns err.
+    the share of its kind among the strings it occurs with, where unknown strings
+    weigh less (:data:`DOUBT`); a string is personal data unless all its reliable
+    patterns err.
     """
     edges = stored(found.select("context", "string", "kind").distinct(), "graph")
-    seeds = edges.where("kind IS NOT NULL").select("string", "kind", F.lit(1.0).alias("score"),
-                                                    F.lit(False).alias("learned")).distinct()
+    seeds = edges.where("kind IS NOT NULL").select("string", "kind", F.lit(1.0).alias("score")).distinct()
     unknown = edges.where("kind IS NULL").select("context", "string")
-    total = edges.groupBy("context").agg(F.countDistinct("string").alias("total"))
-    scores = seeds
+    pairs = edges.select("context", "string").distinct()
+    total = pairs.groupBy("context").agg(F.count("*").alias("total"))
+    known = seeds
     for _ in range(ROUNDS):
-        patterns = (edges.select("context", "string").distinct().join(scores, "string").groupBy("context", "kind")
-                    .agg(F.sum("score").alias("sum"), F.count(F.when(~F.col("learned"), 1)).alias("seeds"))
-                    .where(F.col("seeds") >= LEAST_SEEDS).join(total, "context")
-                    .select("context", "kind", (F.col("sum") / (F.col("total") + 1)).alias("score"))
+        support = (pairs.join(known, "string").groupBy("context", "kind")
+                   .agg(F.sum("score").alias("sum"), F.count("*").alias("support")))
+        all_kinds = support.groupBy("context").agg(F.sum("support").alias("known"))
+        doubts = F.lit(DOUBT) * F.greatest(F.col("total") - F.col("known"), F.lit(0))
+        patterns = (support.where(F.col("support") >= LEAST_SUPPORT).join(all_kinds, "context").join(total, "context")
+                    .select("context", "kind", (F.col("sum") / (F.col("known") + doubts + 1)).alias("score"))
                     .where(F.col("score") >= CONFIDENT))
+        # The logarithm of the chance that all patterns err also ranks strings that are as good as certain.
         learned = (unknown.join(patterns, "context").groupBy("string", "kind")
-                   .agg((1 - F.exp(F.sum(F.log(1 - F.col("score"))))).alias("score"), F.lit(True).alias("learned")))
-        scores = stored(seeds.union(learned), "scores")
-    best = F.max(F.struct("score", "kind"))
-    return (scores.where(F.col("learned") & (F.col("score") >= CONFIDENT)).groupBy("string")
-            .agg(best["kind"].alias("kind")))
+                   .agg(F.sum(F.log(1 - F.col("score"))).alias("error"))
+                   .groupBy("string").agg(F.min(F.struct("error", "kind")).alias("best"))
+                   .select("string", "best.kind", (1 - F.exp("best.error")).alias("score")))
+        learned = stored(learned, "learned")
+        known = seeds.union(learned.join(seeds, "string", "left_anti"))
+    return learned.select("string", "kind")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -67,6 +67,23 @@ def test_contexts_reveal_other_identifiers(spark):
     assert texts[102] is None and texts[101] == rows[41][1]
 
 
+def test_contexts_reveal_identifiers_of_other_shapes(spark):
+    rng = random.Random(2)
+    number = lambda n: "".join(rng.choices("123456789", k=n))
+    rows = [(i, f"my phone +49 30 {number(7)} rings") for i in range(30)]
+    national = [f"0171 {number(7)}" for _ in range(20)] + ["123-45-6789", "(030) 555-1234", "DE12 3456 7890 1234"]
+    rows += [(100 + i, f"my phone {x}, all day") for i, x in enumerate(national)]
+    rows += [(200 + i, f"send a fax to {x}.") for i, x in enumerate(national[:10])]
+    rows += [(300, "send a fax to 0800 765432."), (301, "my phone 12345678 87654321"), (302, "about 7654321 atoms"),
+             (303, "my phone +49 30 1234567, 0171 7654321")]
+    texts = {r.doc_id: r.text for r in redact_personal_data(documents(spark, rows)).collect()}
+    assert {texts[100 + i] for i in range(len(national))} == {"my phone [phone], all day"}
+    assert texts[300] == "send a fax to [phone]."  # known only from learned strings
+    assert texts[301] == "my phone [phone] [phone]"
+    assert texts[302] == "about 7654321 atoms"
+    assert texts[303] == "my phone [phone], [phone]"
+
+
 def test_as_good_as_certain_identifiers_are_learned(spark):
     contexts = [f"context {k}" for k in range(12)]
     seeds = spark.range(3000).selectExpr("'phone' AS kind", "concat('+', id) AS string")
