@@ -37,18 +37,13 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix by source weights takes them.
 
-    A document that is taken twice comes twice. Of the one copy in each source
-    that reaches the target, only the words up to it are kept. Copies keep the id.
+    A document that is taken twice comes twice. All copies are whole: the one in each
+    source that reaches the target is kept if at least half its words lie below it.
+    Copies keep the id.
     """
-    word, gap = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
-    copies = F.expr("explode(sequence(0L, (taken - 1) DIV size))")
-    rows = docs.join(taken, "doc_id").withColumn("copy", copies)
-    words = F.least("size", F.col("taken") - F.col("copy") * F.col("size"))
-    start = F.array_join(F.slice(F.split("text", f"(?<={gap})(?!{gap})"), 1, words.cast("int")), "")
-    text = F.when(words < F.col("size"), start).otherwise(F.col("text"))
-    return (rows.withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    copies = F.expr("(2 * taken + size) DIV (2 * size)").alias("copies")
+    taken = mix_sources(docs).where("taken > 0").select("doc_id", copies).where("copies > 0")
+    return docs.join(taken, "doc_id").withColumn("copy", F.expr("explode(sequence(1L, copies))")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
