@@ -6,6 +6,9 @@ categories before it. While training, those probabilities come from models that
 have not seen the document (out-of-fold), so that later models learn from inputs
 as uncertain as those they meet in use.
 
+The categories before toxicity itself are groups of the labelled toxic documents,
+split by which telling sequences occur together; no list of words is needed.
+
 The sequences (grams) are the most telling of the labelled documents, in whatever
 language. Models are fitted in memory on a bounded number of labelled documents;
 scoring runs where texts are read and reads them whole.
@@ -34,12 +37,6 @@ FOLDS = 3
 #: Probability from which a document counts as toxic.
 THRESHOLD = 0.4
 
-#: Abusive words by what they attack; they sort labelled toxic documents into categories.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "moron", "stupid", "clown", "loser"),
-    "contempt": ("trash", "scum", "worthless", "pathetic", "disgusting"),
-}
-
 _letters = np.arange(256, dtype=np.uint8)
 _letters[[c for c in range(128) if not chr(c).isalpha()]] = 32
 
@@ -132,6 +129,26 @@ def predict(w: np.ndarray, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
 
 
+def group_toxic(x: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """Two groups of the toxic rows of ``x`` (which grams occur in each document), by name.
+
+    They are split along the direction in which the occurrence of grams varies most,
+    so grams that occur together stay together. Every toxic row is in one group.
+    """
+    rows = x[toxic].astype(float)
+    side = np.zeros(len(rows), bool)
+    if rows.size:
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
+        rows -= rows.mean(0)
+        direction = np.linalg.eigh(rows.T @ rows)[1][:, -1]
+        side = rows @ (direction * np.sign(direction[np.abs(direction).argmax()])) > 0
+    groups = {}
+    for name, members in (("group_1", side), ("group_2", ~side)):
+        groups[name] = np.zeros(len(x))
+        groups[name][toxic] = members
+    return groups
+
+
 @dataclass
 class ToxicityChain:
     """Fitted models, in the order in which they are applied."""
@@ -167,9 +184,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fit the chain on at most ``limit`` labelled documents.
 
     ``labels`` says by id whether a document is toxic (1) or not (0); rows with
-    other labels or without an id are left out. Toxic documents also belong to
-    the categories of :data:`CATEGORY_WORDS` whose words they hold; the chain
-    ends with toxicity as a whole. Without labelled documents nothing is toxic.
+    other labels or without an id are left out. The chain's first categories are
+    the groups of :func:`group_toxic`; it ends with toxicity as a whole. Without labelled documents nothing is toxic.
     """
     sample = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
               .select(F.col(id_col).cast("long").alias("doc_id"), (F.col(label_col) == 1).alias("toxic"))
@@ -184,15 +200,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     spread = F.sqrt((F.col("toxic") + F.col("other") + 1) / (totals[1] + 1))
     best = counted.where("toxic >= 3").orderBy((rate / spread).desc(), "gram").limit(TRAINING_GRAMS)
     known = np.sort(np.array([r.gram for r in best.select("gram").collect()], np.int64))
-    categories = [F.col("toxic") & F.lower("text").rlike("|".join(words)) for words in CATEGORY_WORDS.values()]
-    rows = map_arrow(texts.select("doc_id", "text", F.array(*categories, "toxic").alias("labels")),
-                     partial(_training_rows, known=known), "doc_id long, labels array<boolean>, present array<int>"
+    rows = map_arrow(texts.select("doc_id", "text", "toxic"),
+                     partial(_training_rows, known=known), "doc_id long, toxic boolean, present array<int>"
                      ).toPandas().sort_values("doc_id")
     x = np.zeros((len(rows), len(known)), bool)
     for i, present in enumerate(rows["present"]):
         x[i, np.asarray(present, int)] = True
-    y = np.array(rows["labels"].tolist(), float).reshape(len(rows), len(CATEGORY_WORDS) + 1)
-    return ToxicityChain.fit(known, x, dict(zip([*CATEGORY_WORDS, "toxic"], y.T)))
+    toxic = rows["toxic"].to_numpy(bool)
+    return ToxicityChain.fit(known, x, group_toxic(x, toxic) | {"toxic": toxic.astype(float)})
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -201,8 +216,8 @@ def _training_rows(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iter
         for low, high in slices(batch["text"]):
             found = [np.flatnonzero(x).astype(np.int32) for x in presence(batch["text"].slice(low, high - low))]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(low, high - low), batch["labels"].slice(low, high - low),
-                 pa.array(found, pa.list_(pa.int32()))], ["doc_id", "labels", "present"])
+                [batch["doc_id"].slice(low, high - low), batch["toxic"].slice(low, high - low),
+                 pa.array(found, pa.list_(pa.int32()))], ["doc_id", "toxic", "present"])
 
 
 def _scored(batches: Iterator[pa.RecordBatch], chain: ToxicityChain, text: str, only_below: float | None

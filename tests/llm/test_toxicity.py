@@ -26,7 +26,7 @@ def tables(spark, rows):
 
 def test_finds_unseen_toxic_documents_and_spares_clean_ones(spark):
     chain = fit_toxicity(*tables(spark, corpus(1500, 1)))
-    assert chain.categories == ["insult", "contempt", "toxic"]
+    assert chain.categories == ["group_1", "group_2", "toxic"]
     docs, truth = tables(spark, corpus(500, 2))
     found = {r.doc_id: r for r in score_toxicity(docs, chain).collect()}
     labels = {r.doc_id: r.toxic for r in truth.collect()}
@@ -37,6 +37,20 @@ def test_finds_unseen_toxic_documents_and_spares_clean_ones(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if not r.is_toxic}
 
 
+def test_categories_come_from_the_labelled_documents(spark):
+    words = {"idiot": "dummkopf", "scum": "ordure", "moron": "trottel", "pathetic": "imbécile", "blödling": "basura"}
+    rows = []
+    for i, text, toxic in corpus(1500, 3):
+        for old, new in words.items():
+            text = text.replace(old.upper(), new)
+        rows.append((i, text, toxic))
+    docs, labels = tables(spark, rows)
+    found = score_toxicity(docs, fit_toxicity(docs, labels)).join(labels.where("toxic = 1"), "doc_id").collect()
+    groups = [r.p_group_1 > 0.5 for r in found]
+    assert 0 < sum(groups) < len(groups)
+    assert sum(max(r.p_group_1, r.p_group_2) > 0.5 for r in found) >= 0.95 * len(found)
+
+
 def test_odd_rows(spark):
     chain = fit_toxicity(*tables(spark, corpus(300, 1)))
     docs = spark.createDataFrame([(1, None, None), (2, "", "a"), (2, "", "a"), (None, "idiot", "b"),
