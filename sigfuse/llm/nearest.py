@@ -8,7 +8,8 @@ until enough leaves are gathered. The vectors in those leaves are then ranked by
 their exact inner products with the query.
 
 Equal vectors are indexed once. A leaf that holds many vectors is cut into blocks,
-each ranked by a task of its own, so no task depends on how many share a leaf.
+each ranked by a task of its own, and so are the queries that visit it; no task
+depends on how many vectors or queries share a leaf.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ SAMPLE = 50_000
 LEAST_LEAF = 500
 #: Vectors of one leaf that a task ranks at a time, about.
 BLOCK = 20_000
+#: Queries that a task ranks them for, about, and how many of these at a time.
+QUERY_BLOCK = 20_000
+QUERY_SLICE = 500
 
 
 @dataclass
@@ -142,6 +146,21 @@ def _searched(batches: Iterator[pa.RecordBatch], forest: Forest, n_leaves: int)
                 ["same", "vector", "leaves"])
 
 
+def _best(queries: pa.Table, entries: pa.Table, n: int) -> pa.Table:
+    """The ``n`` entries with the largest inner products with each query, and those that tie with the last."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(queries) and len(entries):
+        a, b = (_matrix(x["vector"].combine_chunks()).astype(float) for x in (queries, entries))
+        asked, same = queries["same"].to_numpy(), entries["same"].to_numpy()
+        last = max(len(b) - n, 0)
+        for low in range(0, len(a), QUERY_SLICE):
+            scores = a[low:low + QUERY_SLICE] @ b.T
+            least = np.partition(scores, last, axis=1)[:, last].copy()
+            q, e = np.nonzero(scores >= least[:, None])
+            found.append((asked[low + q], same[e], scores[q, e]))
+    return pa.table([np.concatenate(x) for x in zip(*found)], ["query", "same", "score"])
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
                        vector_col: str = "embedding", trees: int = 8, leaves: int = 16,
                        share: float = 0.15) -> DataFrame:
@@ -184,28 +203,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     indexed = (map_arrow(entries.select("same", "vector"), partial(_indexed, forest=forest),
                          f"same long, vector {kind}, leaves array<int>")
                .select("same", "vector", F.posexplode("leaves").alias("tree", "leaf")))
-    searched = (map_arrow(asked.select("same", "vector").distinct(),
-                          partial(_searched, forest=forest, n_leaves=n_leaves),
-                          f"same long, vector {kind}, leaves array<struct<tree: int, leaf: int>>")
+    searched = (stored(map_arrow(asked.select("same", "vector").distinct(),
+                                 partial(_searched, forest=forest, n_leaves=n_leaves),
+                                 f"same long, vector {kind}, leaves array<struct<tree: int, leaf: int>>"), "searches")
                 .select("same", "vector", F.explode("leaves").alias("leaves")).select("same", "vector", "leaves.*"))
-    fullest = indexed.groupBy("tree", "leaf").count().agg(F.max("count")).first()[0] or 1
-    blocks = -(-fullest // BLOCK)
-    indexed = indexed.withColumn("block", F.pmod(F.xxhash64("same"), F.lit(blocks)))
-    searched = searched.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    fullest = lambda df: df.groupBy("tree", "leaf").count().agg(F.max("count")).first()[0] or 1
+    blocks, query_blocks = -(-fullest(indexed) // BLOCK), -(-fullest(searched) // QUERY_BLOCK)
+    own = lambda n: F.pmod(F.xxhash64("same"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    indexed = indexed.withColumn("block", own(blocks)).withColumn("query_block", every(query_blocks))
+    searched = searched.withColumn("query_block", own(query_blocks)).withColumn("block", every(blocks))
 
     def best(queries: pa.Table, entries: pa.Table) -> pa.Table:
-        found = []
-        if len(queries) and len(entries):
-            a, b = (_matrix(x["vector"].combine_chunks()).astype(float) for x in (queries, entries))
-            scores = a @ b.T
-            n = min(k + 1, scores.shape[1])
-            least = np.partition(scores, scores.shape[1] - n, axis=1)[:, scores.shape[1] - n]
-            q, e = np.nonzero(scores >= least[:, None])
-            found = [queries["same"].to_numpy()[q], entries["same"].to_numpy()[e], scores[q, e]]
-        return pa.table([pa.array(x, t) for x, t in zip(found or [[]] * 3, (pa.int64(), pa.int64(), pa.float64()))],
-                        ["query", "same", "score"])
+        return _best(queries, entries, k + 1)
 
-    keys = ["tree", "leaf", "block"]
+    keys = ["tree", "leaf", "block", "query_block"]
     ranked = (searched.groupBy(*keys).cogroup(indexed.groupBy(*keys))
               .applyInArrow(best, "query long, same long, score double")
               .groupBy("query", "same").agg(F.max("score").alias("score")))

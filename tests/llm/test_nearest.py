@@ -1,5 +1,9 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
+from sigfuse.llm import nearest
 from sigfuse.llm.nearest import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank int, score int"
@@ -52,6 +56,25 @@ def test_is_exact_in_one_leaf_with_copies_and_ties(spark):
     assert all(abs(a[1] - b[1]) < 1e-9 for q in want for a, b in zip(got[q], want[q]))
 
 
+def test_is_exact_when_vectors_and_queries_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 100)
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 10)
+    rows = vectors(400)
+    got, want = found(spark, rows, 5), exactly(rows, 5)
+    assert {q: [i for i, _ in x] for q, x in got.items()} == {q: [i for i, _ in x] for q, x in want.items()}
+
+
+def test_memory_does_not_grow_with_queries_times_vectors():
+    rng = np.random.default_rng(1)
+    queries, entries = (pa.table({"same": np.arange(n), "vector": list(rng.normal(size=(n, 4)))}) for n in (8000, 4000))
+    tracemalloc.start()
+    best = nearest._best(queries, entries, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == 3 * 8000
+    assert peak < 8000 * 4000 * 8 / 4
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, []), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]),
             (6, [float("inf"), 1.0]), (7, [None, 1.0]), (10, [1.0, 2.0]), (10, [1.0, 2.0]), (None, [1.0, 1.0]),
