@@ -19,6 +19,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -63,17 +64,23 @@ class WordTokenizer:
 
     def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
         for k in range(0, len(words), 10_000):
-            ids = np.array(self.tokenizer.encode(" ".join(words[k:k + 10_000]), add_special_tokens=False).ids, "<u4")
+            some = words[k:k + 10_000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
             data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
-            yield from (data[s:e] for s, e in zip([0, *ends], ends))
+            if len(ends) == len(some):
+                yield from (data[s:e] for s, e in zip([0, *ends], ends))
+            else:  # the tokenizer parts some word in a way of its own
+                yield from self._encode(some)
 
     def _learn(self, words: set[str]) -> None:
         letters, others, joined = set(), set(), []
         for word in words:
             body = word.rstrip(_PUNCTUATION)
-            if body.isalpha() and "\u03a3" not in body:  # how a capital sigma is lowered depends on its place
+            low = body.lower()
+            # Some letters become a letter and a mark. How a capital sigma is lowered depends on its place.
+            if body.isalpha() and normalize("NFC", low).isalpha() and "\u03a3" not in body:
                 tail = word[len(body):]
-                joined.append((word, low := body.lower(), tail))
+                joined.append((word, low, tail))
                 letters.add(low)
                 others.add(tail)
             else:

@@ -45,7 +45,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of at most 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer)
+    packed = pack_documents(read_table(spark, folder, "documents"), tokenizer)
+    return packed.withColumn("piece", F.col("piece").cast("int"))
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

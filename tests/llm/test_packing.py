@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sigfuse.llm.packing import best_fit, pack_documents
+from sigfuse.llm.packing import WordTokenizer, best_fit, pack_documents
 
 SCHEMA = "doc_id long, text string, length int, offset int"
 
@@ -39,6 +39,19 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, tokenizer):
             assert r.ids_crc32 == zlib.crc32(np.array(cut, "<u4").tobytes())
 
 
+def test_words_of_any_letters_have_the_ids_of_the_tokenizer(tokenizer):
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    rng = np.random.default_rng(3)
+    picked = np.array(letters)[rng.integers(len(letters), size=(20_000, 6))]
+    mixed = ["".join(row[:k % 6 + 1]) + ("", ".", "!?")[k % 3] for k, row in enumerate(picked)]
+    words = [*letters, *(f"a{c}b" for c in letters), *mixed, "\u0130stanbul", "\u0938\u095c\u0915"]
+    texts = [" ".join(words[k:k + 50]) for k in range(0, len(words), 50)]
+    mine = WordTokenizer(tokenizer)
+    found = mine(texts)
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == mine.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_are_gapless_and_nearly_full(spark, tokenizer):
     rng = np.random.default_rng(1)
     rows = packed(spark, tokenizer, [(i, "the " * n) for i, n in enumerate(rng.geometric(0.02, 800).tolist())],
