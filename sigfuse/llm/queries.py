@@ -12,6 +12,7 @@ from sigfuse.llm.near_duplicates import near_duplicate_groups
 from sigfuse.llm.nearest import nearest_neighbours
 from sigfuse.llm.packing import pack_documents
 from sigfuse.llm.personal_data import KINDS, personal_data
+from sigfuse.llm.quality import fit_quality, score_quality
 from sigfuse.llm.repeats import remove_repeated_passages
 from sigfuse.llm.secret_scan import SecretLedger
 from sigfuse.llm.spot_signatures import fingerprint_edits
@@ -86,3 +87,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("filter(spans, s -> NOT s.learned)"), 256)
                         .alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the labels of a fifth of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
