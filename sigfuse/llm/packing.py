@@ -34,6 +34,8 @@ from sigfuse.llm.words import slices
 REMEMBERED_WORDS = 600_000
 #: Tokens that are packed together in one task.
 GROUP_TOKENS = 16_000_000
+#: Pieces that are packed together at most, about; only very short ones reach it.
+GROUP_PIECES = 500_000
 
 #: Characters at which Python splits a string but a tokenizer's white space does not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
@@ -73,23 +75,27 @@ class WordTokenizer:
                 yield from self._encode(some)
 
     def _learn(self, words: set[str]) -> None:
-        letters, others, joined = set(), set(), []
+        letters, others, joined = {}, set(), {}
         for word in words:
-            body = word.rstrip(_PUNCTUATION)
+            if word.isalpha():
+                body = word
+            else:
+                body = word.rstrip(_PUNCTUATION)
             low = body.lower()
             # Some letters become a letter and a mark. How a capital sigma is lowered depends on its place.
-            if body.isalpha() and normalize("NFC", low).isalpha() and "\u03a3" not in body:
-                tail = word[len(body):]
-                joined.append((word, low, tail))
-                letters.add(low)
-                others.add(tail)
+            if body.isalpha() and (low.isascii() or normalize("NFC", low).isalpha() and "\u03a3" not in body):
+                letters[low] = None
+                if low != word:
+                    joined[word] = low
             else:
                 others.add(word)
+        tails = [word[len(low):] for word, low in joined.items()]
+        others.update(tails)
         known = self.known
         for kind, encode in ((letters, self._encode_letters), (others, self._encode)):
             new = [w for w in kind if w not in known]
             known.update(zip(new, encode(new), strict=True))
-        for word, low, tail in joined:
+        for (word, low), tail in zip(joined.items(), tails):
             known[word] = known[low] + known[tail]
 
     def __call__(self, texts: list[str], remembered: int = REMEMBERED_WORDS) -> list[bytes]:
@@ -184,8 +190,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     end = np.array([end_id], "<u4").tobytes()
     pieces = stored(map_arrow(docs, partial(_pieces, path=tokenizer, end=end, limit=tokens,
                                             remembered=remembered), names), "pieces")
-    total = pieces.agg(F.sum("length")).first()[0] or 0
-    groups = -(-total // GROUP_TOKENS) or 1
+    total, count = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*")).first()
+    groups = max(-(-total // GROUP_TOKENS), -(-count // GROUP_PIECES), 1)
     capacity = (tokens, documents or tokens, attention or tokens**2)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
