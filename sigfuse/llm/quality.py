@@ -168,7 +168,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                      dense array<double>""").toPandas().sort_values("doc_id")
     x = np.zeros((len(rows), SLOTS), np.float32)
     for i, (slot, value) in enumerate(zip(rows["slots"], rows["values"])):
-        x[i, slot.astype(int)] = value
+        x[i, np.asarray(slot, int)] = value
     dense = np.array(rows["dense"].tolist(), float).reshape(len(rows), N_STRUCTURE + len(metadata))
     return FactorisationMachine.fit(x, dense, rows["good"].to_numpy(float))
 
