@@ -69,14 +69,14 @@ def write_record(out: BinaryIO, page_id: int, url: str | None, payload: bytes |
 
 def _members(stream: BinaryIO) -> Iterator[bytearray]:
     """The decompressed members of a gzip file, one after the other."""
-    unpacker, member, data = zlib.decompressobj(_GZIP), bytearray(), b""
+    unpacker, member, data, begun = zlib.decompressobj(_GZIP), bytearray(), b"", False
     while data or (data := stream.read(CHUNK)):
         member += unpacker.decompress(data)
-        data = unpacker.unused_data if unpacker.eof else b""
+        data, begun = unpacker.unused_data if unpacker.eof else b"", not unpacker.eof
         if unpacker.eof:
             yield member
             unpacker, member = zlib.decompressobj(_GZIP), bytearray()
-    if member or unpacker.unconsumed_tail:
+    if begun:
         raise ValueError("the archive ends inside a record")
 
 
@@ -94,9 +94,19 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             at = start + length + 4
 
 
+def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The storage of a path in the forms that Spark uses, and the place there."""
+    scheme, colon, rest = uri.partition(":")
+    if scheme in ("s3a", "s3n"):
+        uri = f"s3:{rest}"
+    elif scheme == "dbfs" and colon:
+        uri = f"/dbfs/{rest.lstrip('/')}"
+    return pyarrow.fs.FileSystem.from_uri(uri)
+
+
 def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write archives under names of their own, so that a repeated task never meets old files."""
-    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     out, name, written = None, "", 0
     for batch in batches:
         names = []
@@ -132,7 +142,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 .select("doc_id", "refers_to").distinct())
     planned = pages.join(revisits, "doc_id", "left").withColumn(
         "html", F.when(F.col("refers_to").isNull(), F.col("html")))
-    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     files.create_dir(root, recursive=True)
     return stored(map_arrow(planned, partial(_write, folder=folder), "archive string"), "archives")
 
@@ -142,16 +152,20 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = lambda name: int(name.removeprefix("<urn:page:").rstrip(">")) if name else None
     for batch in batches:
         for path in batch["archive"].to_pylist():
-            files, place = pyarrow.fs.FileSystem.from_uri(path)
+            files, place = _file_system(path)
             rows = []
             with files.open_input_stream(place, compression=None) as stream:
                 for record in read_records(stream):
                     http, payload = record.payload()
                     digest = record.fields["warc-payload-digest"].removeprefix("sha1:")
-                    kind = record.fields["warc-type"]
-                    rows.append((number(record.fields["warc-record-id"]), int(http["content-length"]), digest, kind,
-                                 number(record.fields.get("warc-refers-to")), record.fields["warc-target-uri"],
-                                 hashlib.sha1(payload).hexdigest() == digest if kind == "response" else None))
+                    kind, size = record.fields["warc-type"], int(http["content-length"])
+                    name = record.fields["warc-record-id"]
+                    if kind == "response":
+                        stated, size, digest = digest, len(payload), hashlib.sha1(payload).hexdigest()
+                        if digest != stated:
+                            raise ValueError(f"{name}: the payload does not have the digest that the record states")
+                    rows.append((number(name), size, digest, kind, number(record.fields.get("warc-refers-to")),
+                                 record.fields["warc-target-uri"], True if kind == "response" else None))
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
@@ -160,10 +174,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of the archives at the given paths (``archive``), a task for each file.
 
-    Returns per record ``page_id``, ``payload_bytes``, ``payload_digest``,
-    ``record_type``, ``refers_to``, ``url`` and ``verified``: whether the payload
-    has the digest that the record states (null for revisits). An archive that is
-    cut off or wrongly framed fails the job.
+    Returns per record ``page_id``, ``payload_bytes``, ``payload_digest`` (both of
+    the payload read; of revisits, as stated), ``record_type``, ``refers_to``, ``url``
+    and ``verified`` (true; null for revisits, which have no payload to check). An
+    archive that is cut off or wrongly framed, or a payload without the digest that
+    its record states, fails the job.
     """
     return map_arrow(archives.repartition(archives.count() or 1, "archive"), _read, """page_id long, payload_bytes long, payload_digest string,
                      record_type string, refers_to long, url string, verified boolean""")

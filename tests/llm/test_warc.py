@@ -3,7 +3,7 @@ import io
 
 import pytest
 
-from sigfuse.llm.warc import archive_round_trip, read_records, write_record
+from sigfuse.llm.warc import archive_round_trip, read_archives, read_records, write_record
 
 SCHEMA = "page_id long, url string, html string, digest string, size int"
 
@@ -40,3 +40,24 @@ def test_damaged_archives_are_noticed():
     assert [r.payload()[1] for r in read_records(io.BytesIO(data))] == [b"payload 0", b"payload 1", b"payload 2"]
     with pytest.raises(ValueError):
         list(read_records(io.BytesIO(data[:-20])))
+
+
+def test_every_cut_inside_a_record_is_noticed():
+    out = io.BytesIO()
+    ends = [0]
+    for i in range(3):
+        ends.append(ends[-1] + write_record(out, i, "u", b"payload", 7, "0", None))
+    data = out.getvalue()
+    for cut in range(len(data) + 1):
+        if cut in ends:
+            assert len(list(read_records(io.BytesIO(data[:cut])))) == ends.index(cut)
+        else:
+            with pytest.raises(ValueError):
+                list(read_records(io.BytesIO(data[:cut])))
+
+
+def test_a_wrong_payload_fails_the_job(spark, tmp_path):
+    with open(tmp_path / "x.warc.gz", "wb") as out:
+        write_record(out, 1, "u", b"payload", 7, hashlib.sha1(b"another").hexdigest(), None)
+    with pytest.raises(Exception, match="does not have the digest"):
+        read_archives(spark.createDataFrame([(str(tmp_path / "x.warc.gz"),)], "archive string")).collect()
