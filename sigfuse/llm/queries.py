@@ -19,6 +19,7 @@ from sigfuse.llm.spot_signatures import fingerprint_edits
 from sigfuse.llm.tables import read_table
 from sigfuse.llm.toxicity import fit_toxicity, score_toxicity
 from sigfuse.llm.warc import archive_round_trip
+from sigfuse.session import checkpoint_root
 
 
 def _listed(spans: str) -> Column:
@@ -62,9 +63,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in every document: counts and positions of the basic kinds, and all positions."""
+    """The secrets in every document: counts and positions of the basic kinds, and all positions.
+
+    The ledger stays in the shared checkpoint folder, so a later run scans only new texts.
+    """
     kinds = ("assign", "access", "hex")
-    found = SecretLedger(spark).scan(read_table(spark, folder, "documents"))
+    ledger = SecretLedger(spark, folder=f"{checkpoint_root(spark)}/secret-ledger")
+    found = ledger.scan(read_table(spark, folder, "documents"))
     counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind = '{k}')) AS LONG)").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(_listed(f"filter(spans, s -> s.kind IN {kinds})"), 256)
                         .alias("base_sha256"), _listed("spans").alias("spans"))

@@ -47,7 +47,7 @@ RULES = (
     Rule("access", 1, re.compile(r"AKIA[A-Z0-9]{14,}"), ("AKIA",)),
     Rule("hex", 1, re.compile(r"[0-9a-f]{16,}"), ()),
     Rule("private_key", 1, re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"), ("PRIVATE KEY",)),
-    Rule("web_token", 1, re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), ("eyJ",)),
+    Rule("web_token", 2, re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), ("eyJ",)),
 )
 
 LEDGER = "blob string, kind string, version int, spans array<struct<start: long, end: long>>"
@@ -73,11 +73,26 @@ class SecretLedger:
     """What has been scanned so far; each scan adds a table of its own.
 
     ``known`` are ledger tables of earlier scans, such as :attr:`tables` of another
-    ledger; without them everything is new.
+    ledger; without them everything is new. A ledger with a ``folder`` is kept there, so
+    that later runs go on from it.
     """
 
-    def __init__(self, spark: SparkSession, known: list[DataFrame] | None = None):
-        self.spark, self.tables = spark, list(known or [])
+    def __init__(self, spark: SparkSession, known: list[DataFrame] | None = None, folder: str | None = None):
+        self.spark, self.tables, self.folder = spark, list(known or []), folder
+        if folder:
+            spark.createDataFrame([], LEDGER).write.mode("append").parquet(folder)  # makes a missing folder
+            self.tables.append(self._kept())
+
+    def _kept(self) -> DataFrame:
+        """The ledger in the folder; what a stopped run wrote twice counts once."""
+        return self.spark.read.schema(LEDGER).parquet(self.folder).dropDuplicates(["blob", "kind", "version"])
+
+    def _add(self, found: DataFrame) -> None:
+        if self.folder:
+            found.write.mode("append").parquet(self.folder)
+            self.tables[-1] = self._kept()
+        else:
+            self.tables.append(stored(found, "ledger"))
 
     def entries(self) -> DataFrame:
         """One row per scanned text and rule version."""
@@ -103,7 +118,7 @@ class SecretLedger:
             contents = contents.join(done, "blob", "left")
             missing = F.when(F.col("done").isNull(), rules).otherwise(F.array_except(rules, "done"))
         new = contents.select("blob", "text", missing.alias("missing")).where(F.size("missing") > 0)
-        self.tables.append(stored(map_arrow(new, _scan, LEDGER), "ledger"))
+        self._add(map_arrow(new, _scan, LEDGER))
 
         place = F.create_map(*[F.lit(x) for k, r in enumerate(RULES) for x in (r.kind, k)])
         current = F.array_contains(rules, F.struct("kind", "version"))
