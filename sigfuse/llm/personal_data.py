@@ -4,7 +4,7 @@ Fixed patterns find e-mail addresses, IP addresses, payment cards and phone numb
 What they find are the seeds of a bootstrap: the words before or after a seed make a
 contextual pattern, such as "card no" before a card. Patterns and the strings they
 occur with (instances) form a graph. Confidence flows along its edges, from instances
-to patterns and back, for some rounds; strings that only confident patterns vouch for
+to patterns and back, until no further string is found; strings that only confident patterns vouch for
 are then personal data too, whatever they look like, and support further patterns.
 
 Texts are read once; the graph holds only strings with several digits or an at sign.
@@ -13,6 +13,7 @@ Texts are read once; the graph holds only strings with several digits or an at s
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 
@@ -32,7 +33,6 @@ CONFIDENT = 0.8
 #: How much an unknown string tells against a pattern, compared with one of another kind.
 #: Fixed patterns know only some identifiers, so up to about half the strings may be unknown.
 DOUBT = 0.25
-ROUNDS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -47,6 +47,7 @@ _DIGITS = re.compile(r"[0-9]+")
 _JOINT = re.compile(r"[.\x20-]|\x20?[()-]{1,2}\x20?")
 _WORD = re.compile(r"[^\W\d_]+")
 _EDGES = ".,;:!?\"'()[]{}<>|$%&*#"
+#: Characters of a learned identifier at most.
 _LONGEST = 64
 
 
@@ -147,6 +148,7 @@ def mentions(text: str) -> list[tuple]:
     seeds, others = find_personal_data(text)
     out = [(KINDS[kind], s, e) for kind, s, e in seeds]
     emails = [(s, e) for kind, s, e in seeds if not kind]
+    starts = [s for s, _ in emails]
     edges = {place for _, *span in seeds for place in span}
     done = 0
     for stretch in others:
@@ -157,7 +159,8 @@ def mentions(text: str) -> list[tuple]:
             e = end if stretch[1] in edges else _joined(text, end, 1)
             if "@" in text[s:e]:
                 s, e = _word_at(text, start)
-            if s < e <= s + _LONGEST and not any(a < e and s < b for a, b in emails):
+            last = bisect_left(starts, e) - 1  # the last address that starts before the end
+            if s < e <= s + _LONGEST and (last < 0 or emails[last][1] <= s):
                 out.append((None, s, e))
                 done = e
     rows = []
@@ -193,15 +196,15 @@ def learn_identifiers(found: DataFrame) -> DataFrame:
     ``found`` has ``kind``, ``string`` and ``context``. A pattern is as reliable as
     the share of its kind among the strings it occurs with, where unknown strings
     weigh less (:data:`DOUBT`); a string is personal data unless all its reliable
-    patterns err.
+    patterns err. What is found supports further patterns, until a round finds nothing new.
     """
     edges = stored(found.select("context", "string", "kind").distinct(), "graph")
     seeds = edges.where("kind IS NOT NULL").select("string", "kind", F.lit(1.0).alias("score")).distinct()
     unknown = edges.where("kind IS NULL").select("context", "string")
     pairs = edges.select("context", "string").distinct()
     total = pairs.groupBy("context").agg(F.count("*").alias("total"))
-    known = seeds
-    for _ in range(ROUNDS):
+    known, news = seeds, []
+    while True:
         support = (pairs.join(known, "string").groupBy("context", "kind")
                    .agg(F.sum("score").alias("sum"), F.count("*").alias("support")))
         all_kinds = support.groupBy("context").agg(F.sum("support").alias("known"))
@@ -215,7 +218,13 @@ def learn_identifiers(found: DataFrame) -> DataFrame:
                    .groupBy("string").agg(F.min(F.struct("error", "kind")).alias("best"))
                    .select("string", "best.kind", (1 - F.exp("best.error")).alias("score")))
         learned = stored(learned, "learned")
-        known = seeds.union(learned.join(seeds, "string", "left_anti"))
+        new = stored(learned.join(known.select("string"), "string", "left_anti"), "new")
+        if not new.count():
+            break
+        news.append(new)
+        known = known.union(new)
+    for new in news:  # a string once found stays found
+        learned = learned.union(new.join(learned, "string", "left_anti"))
     return learned.select("string", "kind")
 
 
@@ -225,7 +234,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns one row per row with an id: ``doc_id`` and ``spans``, sorted by kind
     in the order of :data:`KINDS`, then by start: ``place`` (of the kind),
     ``start``, ``end`` (code points, exclusive), ``kind`` and ``learned`` (found by
-    context, not by a fixed pattern). Null texts count as empty.
+    context, not by a fixed pattern). Null texts count as empty. Only strings with
+    five digits or an at sign and at most 64 characters can be learned.
     """
     docs = id_and(docs, id_col, F.col(text_col).cast("string").alias("text"))
     found = stored(map_arrow(docs, _all_mentions, _MENTIONS), "mentions")

@@ -1,11 +1,12 @@
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from sigfuse.llm.personal_data import (KINDS, find_personal_data, learn_identifiers, personal_data,
-                                       redact_personal_data)
+from sigfuse.llm.personal_data import (KINDS, find_personal_data, learn_identifiers, mentions,
+                                       personal_data, redact_personal_data)
 
 SCHEMA = "doc_id long, text string, spans int, kind string"
 # All personal data here is made up for the test.
@@ -92,6 +93,26 @@ def test_as_good_as_certain_identifiers_are_learned(spark):
     assert [tuple(r) for r in learn_identifiers(found).collect()] == [("0171 7654321", "phone")]
 
 
+def test_identifiers_are_learned_until_nothing_new_is_found(spark):
+    """Each group of strings shares its contexts with the one before it, six in a row."""
+    groups = [[f"{k} {i}" for i in range(320 >> k)] for k in range(6)]
+    rows = [("phone" if k == 0 else None, string, f"context {c} {twin}") for k, group in enumerate(groups)
+            for string in group for c in (k, k + 1) for twin in range(3)]
+    found = learn_identifiers(spark.createDataFrame(rows, "kind string, string string, context string"))
+    assert sorted(r.string for r in found.collect()) == sorted(sum(groups[1:], []))
+
+
+def test_long_lists_of_contacts_take_time_in_proportion():
+    def seconds(n):
+        text = "".join(f"a{i}@b.cd, 0171 {i:07d}; " for i in range(n))
+        start = time.process_time()
+        assert len(mentions(text)) == 2 * n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 10 * seconds(4_000)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a@b.cd"), (1, "a@b.cd"), (None, "mail a@b.cd"), (2, "x" * 300_000 + "@b.cd " + "9" * 300_000)]
     docs = documents(spark, rows)
