@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from sigfuse.llm.tables import WORD, id_and, stored
 
-#: Newton steps at most; the steps end when every source is this close to its target.
-STEPS = 60
+#: The steps end when every source is this close to its target, in proportion.
 TOLERANCE = 1e-4
 #: Documents whose order is settled in one task, about.
 ORDERED_DOCUMENTS = 5_000
@@ -66,14 +65,15 @@ def balance(sizes: DataFrame, targets: DataFrame, ceiling: float) -> DataFrame:
 
     ``sizes`` counts the documents (``n``) by ``key`` and ``size``; ``targets``
     has ``key``, ``source_size`` and ``target``. A Newton step that leaves the
-    interval known to hold the solution is replaced by halving the interval.
+    interval known to hold the solution is replaced by halving the interval, so every
+    source settles; one whose multiplier no longer moves before that fails the job.
     """
     limit = F.col("source_size") * ceiling
     start = targets.withColumns({
         "multiplier": F.lit(0.0), "low": F.lit(None).cast("double"), "high": F.lit(None).cast("double"),
         "error": F.when((F.col("target") >= limit) | (F.col("target") <= 0), 0.0).otherwise(1.0)})
     state = stored(start, "multipliers")
-    for _ in range(STEPS):
+    while True:
         rate = _rate(F.col("multiplier"), F.col("size"), ceiling)
         words = F.col("n") * F.col("size")
         sums = (sizes.join(state.where(F.col("error") > TOLERANCE), "key").groupBy("key")
@@ -91,9 +91,13 @@ def balance(sizes: DataFrame, targets: DataFrame, ceiling: float) -> DataFrame:
         newton = now - excess / F.when(F.col("slope") > 0, F.col("slope"))
         inside = (newton > low) & (newton < high)
         step = F.when(F.col("error") <= TOLERANCE, now).when(inside, newton).otherwise((low + high) / 2)
-        state = stored(state.withColumn("multiplier", step).drop("taken", "slope"), "multipliers")
-        if not state.where(F.col("error") > TOLERANCE).limit(1).count():
+        state = stored(state.withColumns({"multiplier": step, "stuck": step == now}).drop("taken", "slope"),
+                       "multipliers")
+        unsettled, stuck = state.where(F.col("error") > TOLERANCE).agg(F.count("*"), F.count_if("stuck")).first()
+        if not unsettled:
             break
+        if stuck:
+            raise RuntimeError(f"{stuck} sources cannot come closer to their targets")
     return state.select("key", F.round("multiplier", 12).alias("multiplier"))
 
 
@@ -105,9 +109,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
     have the weights in turn; none gives more than ``ceiling`` times its size.
 
     Returns one row per id: ``doc_id``, ``size`` (words of the text; null: 0),
-    ``source_size``, ``target`` (of its source), ``rate`` and ``taken`` (words,
-    copies counted: ``taken`` of 2.5 times the size means two copies and the
-    first half of a third). Each source's words add up to its target. Rows without an
+    ``source_size``, ``target`` (of its source), ``taken`` (words, copies counted:
+    2.5 times the size means two copies and the first half of a third) and ``rate``. Each source's words add up to its target. Rows without an
     id take no part; of rows with one id one counts. Reruns agree.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
@@ -129,9 +132,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
     # Fractions: documents come in an order that favours large ones, each with one copy more,
     # until the source has its target. Sums over parts of the order place each document in it.
     chance = (F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) + 1) / F.lit(float(2**40 + 1))
-    parts = -(-docs.count() // ORDERED_DOCUMENTS) or 1
+    ranges = -(-docs.count() // ORDERED_DOCUMENTS) or 1
     rated = rated.withColumn("turn", F.when((part > 0) & (F.col("size") > 0), chance / (chance + part)))
-    rated = stored(rated.withColumn("part", F.floor(F.col("turn") * parts)), "rates")
+    rated = stored(rated.repartitionByRange(ranges, "key", "turn", "doc_id")
+                   .withColumn("part", F.spark_partition_id()), "rates")
     sums = rated.groupBy("key", "part").agg(
         F.sum(F.when(F.col("turn").isNotNull(), F.col("size")).otherwise(0)).alias("words"),
         F.sum(F.col("whole") * F.col("size")).alias("certain"), F.first("target").alias("target"))
@@ -143,6 +147,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
     settled = rated.where("turn IS NOT NULL").join(sums, ["key", "part"]).withColumn(
         "left", F.col("left") - F.coalesce(F.sum("size").over(ordered), F.lit(0)))
     extra = F.greatest(F.lit(0), F.least("size", "left"))
-    columns = ["doc_id", "size", "source_size", "target", "rate"]
-    return (settled.select(*columns, (F.col("whole") * F.col("size") + extra).alias("taken"))
-            .union(rated.where("turn IS NULL").select(*columns, F.col("whole") * F.col("size"))))
+    columns = ["doc_id", "size", "source_size", "target"]
+    return (settled.select(*columns, (F.col("whole") * F.col("size") + extra).alias("taken"), "rate")
+            .union(rated.where("turn IS NULL").select(*columns, F.col("whole") * F.col("size"), "rate")))
