@@ -139,8 +139,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = (members.join(groups, "doc_id", "left").join(first, "bucket").join(to_first, ["a", "doc_id"], "left")
                .withColumns({"component": F.coalesce("component", "doc_id"),
                              "likeness": F.coalesce("likeness", F.lit(1.0))}))
-    apart = (members.alias("x").join(members.alias("y"), F.expr(f"""
-        x.bucket = y.bucket AND x.doc_id < y.doc_id AND x.component <> y.component
+    # Of two documents in different groups, one at least is not in the largest group of the
+    # bucket. So only the others are compared with all, however large that group is.
+    largest = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                      F.count("*").alias("groups")).where("groups > 1"))
+    members = stored(members.join(largest, "bucket").withColumn("other", F.expr("component <> largest")), "apart")
+    apart = (members.where("other").alias("x").join(members.alias("y"), F.expr(f"""
+        x.bucket = y.bucket AND x.component <> y.component AND (NOT y.other OR x.doc_id < y.doc_id)
         AND 100 * least(x.n_shingles - x.alone, y.n_shingles - y.alone)
             >= {percent} * greatest(x.n_shingles + y.alone, y.n_shingles + x.alone)
         AND abs(x.likeness - y.likeness) <= {1 - percent / 100 + 1e-9}
