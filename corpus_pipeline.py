@@ -39,7 +39,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that is taken twice comes twice. All copies are whole: the one in each
     source that reaches the target is kept if at least half its words lie below it.
-    Copies keep the id.
+    Copies keep the id. Texts without words and rows without an id go, as no mix takes them.
     """
     copies = F.expr("(2 * taken + size) DIV (2 * size)").alias("copies")
     taken = mix_sources(docs).where("taken > 0").select("doc_id", copies).where("copies > 0")
