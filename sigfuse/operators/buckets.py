@@ -8,16 +8,20 @@ per-bucket summary carries the state across cuts (see ``pairing`` and
 ``asof``). Because bucket boundaries follow the record order (it starts with
 the timestamp), the carry is exact.
 
-A sequence with more rows than ``target_rows`` is cut at quantiles of its own
-timestamps, so that buckets are about equal however unevenly records arrive.
-Only rows that share one timestamp stay together.
+Cuts follow the rows, so that buckets are about equal however unevenly records
+arrive. The rows of each sequence are counted once by time cell (a minute); a cell
+belongs to the bucket that the rows before it have reached. Cells that hold more
+than a bucket are counted again by the millisecond. A row then finds its bucket by
+one lookup of its cell, and one of its millisecond if its cell is such a crowded one;
+neither depends on how many buckets there are.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigfuse.session import scratch_path
@@ -26,8 +30,31 @@ from sigfuse.session import scratch_path
 ROWS_PER_BUCKET = 100_000
 #: Rows that a task of a bucketed exchange should get, about; it may hold several buckets.
 ROWS_PER_TASK = 1_000_000
-#: Quantiles taken per bucket of the longest sequence, from which each sequence picks its cuts.
-_FINER = 4
+#: Microseconds of a time cell, and of the parts of a crowded one.
+CELL_US = 60_000_000
+PART_US = 1_000
+
+
+def _cell(us: Column, width: int) -> Column:
+    return F.floor(us / F.lit(width)).cast("long")
+
+
+def _reached(groups: list[str], order: str) -> Column:
+    """Rows of the group before each row of a table of counts."""
+    before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_n").over(before), F.lit(0))
+
+
+@dataclass
+class BucketIndex:
+    """The buckets of the sequences that are longer than one.
+
+    ``cells`` has the ``_bucket`` of each ``_key`` and ``_cell``; ``parts``, if there
+    are crowded cells, what the ``_key`` and ``_part`` of a row add to it.
+    """
+
+    cells: DataFrame
+    parts: DataFrame | None
 
 
 class BucketPlan:
@@ -43,49 +70,61 @@ class BucketPlan:
         self._log = None if log is None else log.select(
             F.col(key).alias("_key"), F.unix_micros(F.col(ts)).alias("_us"))
 
+    def _written(self, table: DataFrame) -> DataFrame:
+        path = scratch_path(table.sparkSession, "buckets")
+        table.write.parquet(path)
+        return table.sparkSession.read.schema(table.schema).parquet(path)
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        """Rows by key and time cell: all that the cuts need to know of most of the log."""
+        cells = self._log.groupBy("_key", _cell(F.col("_us"), CELL_US).alias("_cell"))
+        return self._written(cells.agg(F.count(F.lit(1)).alias("_n")))
+
     @cached_property
     def _sizes(self) -> tuple[int, int]:
         """Rows of all sequences together, and of the longest one."""
         if self._log is None:
             return 0, 0
-        counts = self._log.groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
-        return tuple(int(n or 0) for n in counts.agg(F.sum("n"), F.max("n")).first())
+        own = self._counts.groupBy("_key").agg(F.sum("_n").alias("n"))
+        return tuple(int(n or 0) for n in own.agg(F.sum("n"), F.max("n")).first())
 
     @property
     def rows(self) -> int:
         """Rows of the measured log."""
         return self._sizes[0]
 
-    def _cuts(self, log: DataFrame, longest: int) -> DataFrame:
-        """Per ``_key``, the timestamps after which a new bucket starts."""
-        steps = _FINER * -(-longest // self.target_rows)
-        quantiles = F.percentile_approx("_us", [k / steps for k in range(1, steps + 1)],
-                                        max(10_000, 10 * steps))
-        own = log.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_q"))
-        cuts = F.expr(f"""array_distinct(transform(
-            sequence(1, CAST(ceil(_n / {self.target_rows}) AS INT) - 1),
-            i -> element_at(_q, CAST(round(i * {steps} / ceil(_n / {self.target_rows})) AS INT))))""")
-        path = scratch_path(log.sparkSession, "buckets")
-        own.where(F.col("_n") > self.target_rows).select("_key", cuts.alias("_cuts")).write.parquet(path)
-        return log.sparkSession.read.schema("_key string, _cuts array<long>").parquet(path)
+    def _index(self, log: DataFrame, counts: DataFrame) -> BucketIndex:
+        target = F.lit(self.target_rows)
+        total = F.sum("_n").over(Window.partitionBy("_key"))
+        cells = self._written(
+            counts.withColumn("_total", total).where(F.col("_total") > target)
+            .select("_key", "_cell", F.floor(_reached(["_key"], "_cell") / target).alias("_bucket"),
+                    (F.col("_n") > target).alias("_crowded")))
+        crowded = cells.where("_crowded").select(F.col("_key").alias("_k"), F.col("_cell").alias("_c"))
+        if not crowded.limit(1).count():
+            return BucketIndex(cells, None)
+        rows = log.withColumns({"_cell": _cell(F.col("_us"), CELL_US), "_part": _cell(F.col("_us"), PART_US)})
+        parts = (rows.join(crowded, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_cell") == F.col("_c")),
+                           "left_semi")
+                 .groupBy("_key", "_cell", "_part").agg(F.count(F.lit(1)).alias("_n")))
+        added = F.floor(_reached(["_key", "_cell"], "_part") / target)
+        return BucketIndex(cells, self._written(parts.select("_key", "_part", added.alias("_added"))
+                                                .where("_added > 0")))
 
     @cached_property
-    def by_key(self) -> DataFrame | None:
-        """The cuts of every key that is longer than a bucket."""
-        longest = self._sizes[1]
-        if longest <= self.target_rows:
-            return None
-        long_keys = (self._log.groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") > self.target_rows).select(F.col("_key").alias("_long")))
-        rows = self._log.join(long_keys, F.col("_key").eqNullSafe(F.col("_long")), "left_semi")
-        return self._cuts(rows, longest)
+    def by_key(self) -> BucketIndex | None:
+        """The buckets of every key that is longer than one."""
+        return self._index(self._log, self._counts) if self._sizes[1] > self.target_rows else None
 
     @cached_property
-    def of_all(self) -> DataFrame | None:
-        """The cuts of all rows taken as one sequence (its ``_key`` is empty)."""
+    def of_all(self) -> BucketIndex | None:
+        """The buckets of all rows taken as one sequence (its ``_key`` is empty)."""
         if self.rows <= self.target_rows:
             return None
-        return self._cuts(self._log.withColumn("_key", F.lit("")), self.rows)
+        one = F.lit("").alias("_key")
+        return self._index(self._log.select(one, "_us"),
+                           self._counts.groupBy("_cell").agg(F.sum("_n").alias("_n")).select(one, "_cell", "_n"))
 
 
 def fixed_plan(width_ms: int) -> BucketPlan:
@@ -108,21 +147,31 @@ def with_bucket(spark: SparkSession, df: DataFrame, plan: BucketPlan, keyed: boo
                 key: str = "key", ts: str = "ts", out: str = "bucket") -> DataFrame:
     """Add the bucket number of each row under ``plan``.
 
-    ``keyed=False`` means all rows form one sequence. The cuts are joined from a
-    written table, so Spark knows its size and broadcasts it only when small.
+    ``keyed=False`` means all rows form one sequence. The plan must have been measured
+    on a log with these rows; rows before all others of their sequence may be added.
+    The index is joined from written tables, so Spark knows their sizes and broadcasts
+    them only when small.
     """
     us = F.unix_micros(F.col(ts))
     if plan.fixed_us is not None:
         return df.withColumn(out, F.floor(us / F.lit(plan.fixed_us)).cast("long"))
-    cuts = plan.by_key if keyed else plan.of_all
-    if cuts is None:
+    index = plan.by_key if keyed else plan.of_all
+    if index is None:
         return df.withColumn(out, F.lit(0).cast("long"))
-    sequence = F.col(key) if keyed else F.lit("")
-    before = F.size(F.filter(F.col("_cuts"), lambda cut: cut < us))
-    return (df.withColumn("_sequence", sequence)
-            .join(cuts, F.col("_sequence").eqNullSafe(F.col("_key")), "left")
-            .withColumn(out, F.when(F.col("_cuts").isNull(), 0).otherwise(before).cast("long"))
-            .drop("_sequence", "_key", "_cuts"))
+
+    def looked_up(df: DataFrame, table: DataFrame, place: str, width: int) -> DataFrame:
+        table = table.withColumnsRenamed({"_key": "_index_key", place: "_index_place"})
+        same = F.col("_sequence").eqNullSafe(F.col("_index_key")) & (
+            _cell(us, width) == F.col("_index_place"))
+        return df.join(table, same, "left").drop("_index_key", "_index_place")
+
+    df = df.withColumn("_sequence", F.col(key) if keyed else F.lit(""))
+    df = looked_up(df, index.cells.drop("_crowded"), "_cell", CELL_US)
+    bucket = F.coalesce("_bucket", F.lit(0))
+    if index.parts is not None:
+        df = looked_up(df, index.parts, "_part", PART_US)
+        bucket += F.coalesce("_added", F.lit(0))
+    return df.withColumn(out, bucket.cast("long")).drop("_sequence", "_bucket", "_added")
 
 
 def shuffle_partitions(spark: SparkSession, rows: int = 0) -> int:

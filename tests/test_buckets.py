@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,19 @@ def test_bursts_are_spread_over_buckets(spark):
     assert short.select("bucket").distinct().count() == 1
 
 
+def test_a_sequence_of_very_many_buckets(spark):
+    """Buckets follow the order of time and stay small, however many there are."""
+    log = spark.range(300_000).selectExpr("'hub' AS key", "timestamp_micros(id * id % 86400007 * 1000) AS ts")
+    start = time.perf_counter()
+    found = with_bucket(spark, log, plan_buckets(log, target_rows=3), keyed=True)
+    spans = found.groupBy("bucket").agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"),
+                                        F.countDistinct("ts").alias("times")).orderBy("bucket").collect()
+    assert len(spans) > 80_000 and sum(r.n for r in spans) == 300_000
+    assert all(a.last < b.first for a, b in zip(spans, spans[1:]))
+    assert all(r.n <= 6 or r.times <= 4 for r in spans)
+    assert time.perf_counter() - start < 60
+
+
 def test_line_breaks_are_no_part_of_a_number(spark):
     texts = spark.createDataFrame([("1\n",), ("0\r",), ("0\r\n",), ("1",), ("-0",)], "t string")
     assert [r[0] for r in texts.select(is_status("t")).collect()] == [False, False, False, True, True]

@@ -117,7 +117,8 @@ def test_small_tables_match_model_with_hot_key_split(spark, small, mode):
     recs = read_records(spark, f"{small}/signal_records.parquet")
     # a tiny target forces every key to be cut into many buckets
     plan = plan_buckets(decode_records(recs), target_rows=50)
-    assert plan.by_key.count() > 1 and plan.of_all.count() == 1
+    for index in (plan.by_key, plan.of_all):
+        assert index.cells.agg(F.max("_bucket")).first()[0] > 10
     _compare_with_model(spark, small, mode, plan)
 
 
