@@ -19,8 +19,9 @@ Plan shape. The decoded records are shuffled once, by group columns and time
 bucket (``operators.buckets``); copies of a record are dropped inside those
 partitions, and both pairing levels and the keyed gate run as windows over
 that same partitioning. Per-bucket summaries (one row per key and bucket) carry
-held items and the gate across bucket cuts. Only the broadcast gate reshuffles,
-and only the quads (a small fraction of the records), by time bucket.
+held items and the gate across bucket cuts. The broadcast gate is a join of the
+quads (a small fraction of the records) with the intervals in which it is open
+(``operators.intervals``), without a second ordering of quads.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ from pyspark.sql import functions as F
 
 from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import command_flag, status_branch, status_result
-from sigfuse.operators.asof import bucket_carry, bucket_last, latest_before, running_last
+from sigfuse.operators.asof import bucket_carry, bucket_last, running_last
 from sigfuse.operators.buckets import (ROWS_PER_BUCKET, BucketPlan, plan_buckets,
                                       shuffle_partitions, with_bucket)
+from sigfuse.operators.intervals import open_intervals, within_intervals
 from sigfuse.operators.pairing import Pairing, pair_latest, window
 from sigfuse.sources.topics import (CONTROL, ORDER, POSITION, STATUS_A, STATUS_B, VALUE_C,
                                     VALUE_D, decode_records, utf8_text)
@@ -269,16 +271,12 @@ class SignalFusion:
         return q.withColumn("gate", F.coalesce("gate_in", "gate_carry", F.lit(False)))
 
     def _broadcast_gate(self) -> DataFrame:
-        commands = (self.reading_pairing.windowed.where(F.col("cmd").isNotNull())
-                    .select("key", *ORDER, "cmd", F.lit(True).alias("_is_cmd")))
-        probes = self.quads.withColumn("_is_cmd", F.lit(False)).withColumn(
-            "cmd", F.lit(None).cast("boolean"))
-        both = probes.drop(*self.keys, "bucket", "gate_in").unionByName(
-            commands, allowMissingColumns=True)
-        both = with_bucket(self.spark, both, self.plan, keyed=False, out="gbucket")
-        both = both.repartition(shuffle_partitions(self.spark, self.plan.rows), "gbucket")
-        gated = latest_before(both, "cmd", [], "gbucket", ORDER, "gate", default=False)
-        return gated.where(~F.col("_is_cmd")).drop("_is_cmd", "cmd", "gbucket")
+        """The shared gate: quads are looked up in the intervals in which it is open."""
+        commands = self.reading_pairing.windowed.where(F.col("cmd").isNotNull()).select(*ORDER, "cmd")
+        first, last = self.records.where(F.col("value").isNotNull()).agg(
+            F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+        quads = self.quads.drop(*self.keys, "bucket", "gate_in")
+        return within_intervals(quads, open_intervals(commands, "cmd", ORDER, first or 0, last or 0), ORDER, "gate")
 
     @cached_property
     def gated(self) -> DataFrame:
