@@ -6,10 +6,10 @@ run by the same code as a recorded table, starting from what the micro-batch
 before it left: held readings and pairs, gates, and the last record of each
 topic partition. A late record is processed when it arrives, never dropped.
 
-What a micro-batch leaves is saved under the query's checkpoint folder by its
-``batch_id``, after its outputs are written. A micro-batch that failed is
-therefore run again from the same start, and its files replace those of the
-failed try. Folders of older micro-batches are not needed for a restart.
+What a micro-batch leaves is saved under the query's checkpoint folder after its
+outputs are written. A micro-batch that failed is therefore run again from the same
+start, and its files replace those of the failed try. Only stations with new records
+are read into a micro-batch and saved after it; see ``streaming.state``.
 """
 
 from __future__ import annotations
@@ -23,26 +23,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigfuse.functions.parsing import is_finite
 from sigfuse.functions.time import utc_minute
+from sigfuse.operators.buckets import ROWS_PER_BUCKET, single_plan
 from sigfuse.operators.sequence import previous_max
 from sigfuse.plans.delivery import (append_table, delivered, publish_files, table_rows,
                                     topic_messages, with_retries)
-from sigfuse.plans.fusion import GLOBAL, KEYED, RESULT_COLUMNS, InitialState, SignalFusion
+from sigfuse.plans.fusion import GLOBAL, KEYED, RESULT_COLUMNS, SignalFusion
 from sigfuse.plans.record_checks import late_rows, unusable_records
-from sigfuse.sources.topics import (ALL_TOPICS, POSITION, RECORD_SCHEMA, SIGNAL_TOPICS, STATUS_B,
+from sigfuse.plans.resume import STATE_COLUMNS
+from sigfuse.sources.topics import (ALL_TOPICS, POSITION, RECORD_SCHEMA, SIGNAL_TOPICS, STATUS_A, STATUS_B,
                                     VALUE_C, VALUE_D, distinct_records, utf8_text)
+from sigfuse.streaming.state import HeldStates
 
-#: Milliseconds by which readings of a topic may arrive late, where they may.
-TOPIC_LATENESS_MS = {STATUS_B: 100, VALUE_C: 150, VALUE_D: 1000}
+#: Milliseconds by which the readings of a topic may arrive late.
+TOPIC_LATENESS_MS = {STATUS_A: 0, STATUS_B: 100, VALUE_C: 150, VALUE_D: 1000}
 
 #: A sink takes the rows of a micro-batch and its number.
 Sink = Callable[[DataFrame, int], None]
 
 
-def read_record_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of broker records from parquet files, oldest file first."""
-    return (spark.readStream.schema(RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def read_record_files(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream of broker records from parquet files, oldest file first.
+
+    A micro-batch takes ``files_per_batch`` files (None: all that are there).
+    """
+    files = spark.readStream.schema(RECORD_SCHEMA)
+    return (files.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else files).parquet(path)
 
 
 def read_kafka(spark: SparkSession, servers: str, topics=ALL_TOPICS,
@@ -58,16 +63,16 @@ def read_kafka(spark: SparkSession, servers: str, topics=ALL_TOPICS,
 
 
 def with_declared_watermark(records: DataFrame) -> DataFrame:
-    """Declare how late each topic may be, as a watermark on a column ``event_time``.
+    """Declare on the record timestamp how late each signal topic may be; the control topic has no bound.
 
-    The column is a record's time less the lateness of its topic, so one
-    watermark covers all topics and the source is read once. No result depends on it.
+    Each topic is a stream with its own watermark; together they have the least of
+    them. No result depends on it.
     """
-    late = F.lit(0)
-    for topic, ms in TOPIC_LATENESS_MS.items():
-        late = F.when(F.col("topic") == topic, F.lit(ms)).otherwise(late)
-    event_time = F.timestamp_micros(F.unix_micros("timestamp") - late * 1000)
-    return records.withColumn("event_time", event_time).withWatermark("event_time", "0 seconds")
+    topic = F.col("topic")
+    out = records.where(~topic.isin(*TOPIC_LATENESS_MS))
+    for name, ms in TOPIC_LATENESS_MS.items():
+        out = out.unionByName(records.where(topic == name).withWatermark("timestamp", f"{ms} milliseconds"))
+    return out
 
 
 # -- micro-batches that continue one another -------------------------------------
@@ -98,11 +103,11 @@ def start_batches(records: DataFrame, checkpoint: str,
         try:
             new, ends, last = kept, kept.select(*POSITION, "timestamp"), None
             if batch_id:
-                last = batch.sparkSession.read.parquet(f"{folder}/batch_id={batch_id - 1}")
+                last = batch.sparkSession.read.parquet(f"{folder}/slot={(batch_id - 1) % 2}")
                 new = kept.join(last.select(*POSITION), list(POSITION), "left_anti")
                 ends = ends.unionByName(last)
             step(new, batch_id, last)
-            last_records(ends).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+            last_records(ends).write.mode("overwrite").parquet(f"{folder}/slot={batch_id % 2}")
         finally:
             kept.unpersist()
 
@@ -113,17 +118,15 @@ def start_batches(records: DataFrame, checkpoint: str,
 def start_job(records: DataFrame, checkpoint: str, deliver: Callable[[SignalFusion, int], None],
               mode: str = KEYED, available_now: bool = True) -> StreamingQuery:
     """Start the fusion job on a stream; ``deliver`` gets the job of each micro-batch."""
-    folder = f"{checkpoint}/held-state"
+    saved = HeldStates(records.sparkSession, f"{checkpoint}/held-state")
 
     def step(new: DataFrame, batch_id: int, last: DataFrame | None) -> None:
-        spark = new.sparkSession
-        held = None
-        if batch_id:
-            held = InitialState(spark.read.parquet(f"{folder}/batch_id={batch_id - 1}"))
-        job = SignalFusion(spark, new, mode, initial=held)
+        held = saved.for_batch(new, batch_id, mode) if batch_id else None
+        small = new.count() <= ROWS_PER_BUCKET  # then no station has to be cut
+        job = SignalFusion(new.sparkSession, new, mode, initial=held, plan=single_plan() if small else None)
         try:
             deliver(job, batch_id)
-            job.held_state.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+            saved.save(job.held_state, batch_id)
         finally:
             job.unpersist()
 
@@ -132,9 +135,7 @@ def start_job(records: DataFrame, checkpoint: str, deliver: Callable[[SignalFusi
 
 def held_state_from_checkpoint(spark: SparkSession, checkpoint: str) -> DataFrame:
     """What a live job holds after its last micro-batch, as a snapshot to resume from."""
-    saved = spark.read.parquet(f"{checkpoint}/held-state")
-    newest = saved.agg(F.max("batch_id")).first()[0]
-    return saved.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    return HeldStates(spark, f"{checkpoint}/held-state").latest().select(*STATE_COLUMNS)
 
 
 def start_stage(records: DataFrame, out: str, checkpoint: str,

@@ -1,5 +1,6 @@
 """Live jobs on made-up micro-batches: failing sinks, cut copies, late records, stale hours."""
 
+import datetime as dt
 import os
 
 from records import T0, frame, trace_records
@@ -7,6 +8,7 @@ from sigfuse.plans.delivery import read_hours, replace_hours
 from sigfuse.plans.fusion import SignalFusion
 from sigfuse.session import scratch_path
 from sigfuse.streaming import jobs
+from sigfuse.streaming.state import STATE, HeldStates
 
 TRACE = "E=start A=1 B=1 C=6 D=3 A=0 B=0 C=8 D=4 A=1 B=1 C=1 D=1"
 
@@ -78,6 +80,34 @@ def test_a_stopped_micro_batch_runs_again_from_the_same_state(spark):
     assert sorted(r.result for r in jobs.read_results(spark, out).collect()) == [2.0, 2.0, 9.0]
 
 
+def test_a_micro_batch_saves_only_its_own_stations(spark):
+    folder = scratch_path(spark, "held")
+    saved = HeldStates(spark, folder, merge_every=3)
+    want = {}
+    for n in range(11):
+        keys = ["a", "b", None] if n == 0 else ["ab"[n % 2]] if n != 4 else []
+        for again in range(2 if n in (2, 5, 6) else 1):  # a micro-batch may be run again
+            if n:
+                start = saved.for_batch(frame(spark, [(k and k.encode(), b"1", "statusA", 0, 0, T0, 0) for k in keys]),
+                                        n, "keyed").state
+                assert {r.key: r.held_a for r in start.collect()} == {k: want.get(k) for k in keys}
+            rows = [(k, f"{n}", None, None, None, None, None, True) for k in keys]
+            saved.save(spark.createDataFrame(rows, STATE.replace(", batch_id long", "")), n)
+        want |= dict.fromkeys(keys, str(n))
+        assert {r.key: r.held_a for r in saved.latest().collect()} == want
+    assert spark.read.parquet(f"{folder}/changes-1").count() == 1
+    assert len(os.listdir(folder)) == 3 + 2 + 1
+
+
+def test_a_shared_gate_reaches_stations_that_had_no_records_when_it_switched(spark):
+    one = trace_records("A=1 B=1 C=6", key=b"one")
+    two = trace_records("E=start A=1", key=b"two", first_offset=10, start=T0 + dt.timedelta(seconds=1))
+    rest = trace_records("D=3", key=b"one", first_offset=20, start=T0 + dt.timedelta(seconds=2))
+    out = scratch_path(spark, "live")
+    _finish(jobs.start_fusion(_feed(spark, one, two, rest), out, scratch_path(spark, "ckpt"), mode="broadcast"))
+    assert [(r.key, r.result) for r in jobs.read_results(spark, out).collect()] == [("one", 9.0)]
+
+
 def test_late_records_of_closed_minutes_are_counted_apart(spark):
     minute = 60_000
     early = trace_records("A=1 A=0 A=1", step_ms=minute)
