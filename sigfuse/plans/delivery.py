@@ -24,19 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.functions.time import utc_hour, utc_instant
-from sigfuse.functions.parsing import is_finite
 from sigfuse.functions.rules import result_text
 from sigfuse.plans.fusion import RESULT_COLUMNS, SignalFusion
 from sigfuse.plans.outputs import write_fusion, write_tables
+from sigfuse.plans.results_table import ORIGIN, PartTable, append_table, read_table, stored_rows, table_rows
 from sigfuse.plans.stages import fusion
 from sigfuse.session import scratch_path
 from sigfuse.sources.tables import signal_records
 from sigfuse.sources.topics import CONTROL
 
-TABLE_COLUMNS = ["id", "valueC", "valueD", "statusA", "statusB", "result", "processed_at"]
 JDBC_BATCH_SIZE = 10
 JDBC_MAX_CONNECTIONS = 10
-ORIGIN = ["topic", "partition", "offset"]
 
 
 # -- messages ---------------------------------------------------------------
@@ -74,18 +72,6 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 # -- results table ------------------------------------------------------------
-def table_rows(results: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split results into storable rows (finite) and quarantined rows (NaN, infinite).
-
-    Storable rows keep the origin position of the result next to the five
-    stored values.
-    """
-    ok = is_finite("result")
-    cols = ["valueC", "valueD", "statusA", "statusB", "result"]
-    return (results.where(ok).select(*cols, *[F.col(c).alias(f"origin_{c}") for c in ORIGIN]),
-            results.where(~ok))
-
-
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None,
                 batch_size: int = JDBC_BATCH_SIZE,
                 max_connections: int = JDBC_MAX_CONNECTIONS) -> None:
@@ -101,31 +87,6 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
      .jdbc(url, table, properties=properties or {}))
 
 
-def append_table(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append rows to a parquet results table, assigning ids after the current largest.
-
-    Ids are distinct, positive and increase with insert order. Batches count from
-    0; each goes to its own folder, so a retried batch replaces its earlier try. The
-    largest id after each batch is kept beside the table, which is never read back.
-    """
-    largest = f"{path}-largest-id"
-    base = spark.read.parquet(f"{largest}/batch_id={batch_id - 1}").first()[0] if batch_id else 0
-    origin = [c for c in rows.columns if c.startswith("origin_")]
-    shaped = rows.select(
-        (F.monotonically_increasing_id() + F.lit(base + 1)).alias("id"),
-        "valueC", "valueD", "statusA", "statusB", "result",
-        F.date_trunc("second", F.current_timestamp()).alias("processed_at"), *origin)
-    shaped.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    top = spark.read.schema(shaped.schema).parquet(f"{path}/batch_id={batch_id}").agg(
-        F.coalesce(F.max("id"), F.lit(base)).cast("long").alias("id"))
-    top.write.mode("overwrite").parquet(f"{largest}/batch_id={batch_id}")
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The parquet results table."""
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
-
-
 # -- both sinks ---------------------------------------------------------------
 def deliver_batch(spark: SparkSession, results: DataFrame, batch_id: int, topic_path: str,
                   table_path: str, quarantine_path: str) -> None:
@@ -160,7 +121,7 @@ def delivered(spark: SparkSession, topic_path: str, table_path: str) -> DataFram
         F.lit("eventE").alias("sink"), F.col("origin_topic").alias("topic"),
         F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"),
         F.col("value").cast("double").alias("result"))
-    stored = spark.read.parquet(table_path).select(
+    stored = stored_rows(spark, table_path).select(
         F.lit("results_table").alias("sink"), F.col("origin_topic").alias("topic"),
         F.col("origin_partition").alias("partition"), F.col("origin_offset").alias("offset"),
         "result")
@@ -223,48 +184,26 @@ def results_replay_overwrite(spark: SparkSession, folder: str, replays: int = 2)
 
 
 # -- upsert by origin ---------------------------------------------------------
+RESULT_SCHEMA = """key string, ts timestamp, topic string, partition int, offset long, statusA int, statusB int,
+                   valueC double, valueD double, result double"""
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        v = spark.read.parquet(path).agg(F.max("version")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return None
-    return None if v is None else int(v)
-
-
-def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest version of a versioned results table, or None when missing."""
-    v = _latest_version(spark, path)
-    if v is None:
-        return None
-    return spark.read.parquet(path).where(F.col("version") == v).drop("version")
-
-
-def merge_by_origin(spark: SparkSession, path: str, results: DataFrame) -> int:
-    """Merge results into the table keyed by origin: replace or insert, never delete.
+def merge_by_origin(table: PartTable, results: DataFrame) -> None:
+    """Merge results into a table keyed by origin: replace or insert, never delete.
 
-    Each merge writes a new version folder (the previous one stays readable
-    until the new one is complete); returns the new version number.
+    The table is split by hour; only the hours of the new results are written again.
     """
-    current = read_versioned(spark, path)
-    v = (_latest_version(spark, path) or 0) + 1
-    merged = results if current is None else (
-        current.join(results.select(*ORIGIN), on=ORIGIN, how="left_anti")
-        .unionByName(results))
-    merged.write.mode("overwrite").parquet(f"{path}/version={v}")
-    return v
+    new = results.withColumn("part", F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).cast("string"))
+    hours = new.select("part").distinct()
+    kept = table.read(hours).join(new.select(*ORIGIN), ORIGIN, "left_anti")
+    table.replace(kept.unionByName(new), hours)
 
 
 def results_upsert_by_origin(spark: SparkSession, folder: str,
                              first_cutoff: str = "2026-11-02 15:00:00") -> DataFrame:
     """Merge results of an early run, then of a full run, into a table keyed by origin."""
-    path = scratch_path(spark, "results-by-origin")
+    table = PartTable(spark, scratch_path(spark, "results-by-origin"), RESULT_SCHEMA)
     records = signal_records(spark, folder)
-    cutoff = utc_instant(first_cutoff)
-    early = SignalFusion(spark, records.where(F.col("timestamp") < cutoff))
-    merge_by_origin(spark, path, early.results)
-    merge_by_origin(spark, path, SignalFusion(spark, records).results)
-    return read_versioned(spark, path).select(*RESULT_COLUMNS)
+    for part in (records.where(F.col("timestamp") < utc_instant(first_cutoff)), records):
+        merge_by_origin(table, write_fusion(SignalFusion(spark, part))["results"])
+    return table.read().select(*RESULT_COLUMNS)

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigfuse.functions.parsing import is_finite, parse_status, parse_value
+from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import CLOSE, START, command_flag, result_text
 from sigfuse.plans.fusion import (AB, BROADCAST, CD, GLOBAL, KEYED, QUAD_COLUMNS,
                                   RESULT_COLUMNS, SignalFusion, bad_fields, typed_quads,
                                   with_rule)
 from sigfuse.plans.outputs import write_fusion, write_tables
+from sigfuse.plans.results_table import append_table, table_rows
 from sigfuse.session import scratch_path
 from sigfuse.sources.tables import signal_records
 from sigfuse.sources.topics import (CONTROL, ORDER, decode_signal_log as _decode_signal_log,
@@ -185,8 +186,9 @@ def route_results_by_gate(spark: SparkSession, folder: str) -> DataFrame:
         out = write_tables(spark, "routed", results=results, quarantine=bad)["results"]
     finally:
         job.unpersist()
-    inserts = out.where((F.col("route") == "insert") & is_finite("result")).drop("route")
-    write_tables(spark, "routed-inserts", table=inserts)
+    inserts, not_finite = table_rows(out.where(F.col("route") == "insert").drop("route"))
+    append_table(spark, inserts, scratch_path(spark, "routed-inserts"), 0)
+    write_tables(spark, "non-finite-inserts", quarantine=not_finite)
     lines = out.where(F.col("route") == "print").select(result_text("result").alias("value"))
     lines.write.text(scratch_path(spark, "routed-prints"))
     return out
