@@ -15,7 +15,6 @@ packing them apart costs at most one half-empty sequence in a group.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -38,7 +37,7 @@ GROUP_TOKENS = 16_000_000
 GROUP_PIECES = 500_000
 
 #: Characters at which Python splits a string but a tokenizer's white space does not.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_ODD_SPACES = "\x1c\x1d\x1e\x1f"
 _PUNCTUATION = ".,;:!?$%&*#|"
 
 
@@ -67,7 +66,8 @@ class WordTokenizer:
     def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
         for k in range(0, len(words), 10_000):
             some = words[k:k + 10_000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            found, = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
             data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
             if len(ends) == len(some):
                 yield from (data[s:e] for s, e in zip([0, *ends], ends))
@@ -101,7 +101,8 @@ class WordTokenizer:
     def __call__(self, texts: list[str], remembered: int = REMEMBERED_WORDS) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         plain = [t.lower() if t.isascii() and "<|" not in t else t for t in texts]  # "<|" starts special tokens
-        split = [[t] if _ODD_SPACE.search(t) else t.split() for t in plain]
+        a, b, c, d = _ODD_SPACES
+        split = [[t] if a in t or b in t or c in t or d in t else t.split() for t in plain]
         if len(self.known) > remembered:
             self.known.clear()
         self._learn(set().union(*split).difference(self.known))
