@@ -56,3 +56,15 @@ def latest_before(df: DataFrame, flag: str, keys: list[str], bucket: str, order,
     if default is not None:
         value = F.coalesce(value, F.lit(default))
     return df.join(carry, on=[*keys, bucket], how="left").withColumn(out, value).drop("_carry")
+
+
+def filled_forward(df: DataFrame, columns: list[str], keys: list[str], bucket: str, order: str) -> DataFrame:
+    """Nulls of ``columns`` replaced by the latest earlier value of the group, over all buckets."""
+    last_in = df.groupBy(*keys, bucket).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in columns])
+    earlier = window(keys, [bucket]).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in.select(*keys, bucket, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carry_{c}")
+                                            for c in columns])
+    filled = {c: F.coalesce(running_last(c, keys, bucket, [order]), F.col(f"_carry_{c}")) for c in columns}
+    return df.join(carry, on=[*keys, bucket], how="left").withColumns(filled).drop(
+        *[f"_carry_{c}" for c in columns])

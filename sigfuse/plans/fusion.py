@@ -114,7 +114,7 @@ class SignalFusion:
 
     ``records`` has the broker record schema. ``plan`` sets the time buckets;
     by default it is measured from the data. With ``trace``, pairs and quads name
-    the records of their readings in ``inputs``. Every stage is a DataFrame; nothing
+    the records of their readings, and their keys, in ``inputs``. Every stage is a DataFrame; nothing
     runs until one is used.
     """
 
@@ -185,7 +185,7 @@ class SignalFusion:
                                                                   F.lit(1))
         item = [F.col("payload").alias("text"), F.col("ts")]
         if self.trace:
-            item.append(F.array(F.struct(*POSITION)).alias("inputs"))
+            item.append(F.array(F.struct(*POSITION, "key")).alias("inputs"))
         log = (log
                .withColumn("grp", grp)
                .withColumn("side", side)

@@ -20,13 +20,18 @@ def _hour(col: str = "ts") -> F.Column:
     return utc_hour(col).alias("hour")
 
 
+def gate_switches(commands: DataFrame) -> DataFrame:
+    """The commands that change their key's gate, which is closed at first."""
+    w = Window.partitionBy("key").orderBy("ts", "partition", "offset")
+    before = F.coalesce(F.lag("is_open").over(w), F.lit(False))
+    return commands.withColumn("_before", before).where(F.col("is_open") != F.col("_before")).drop("_before")
+
+
 def open_intervals(commands: DataFrame) -> DataFrame:
     """Gate-open intervals per key from its commands (a start finding the gate
     closed opens one; the next close ends it)."""
     w = Window.partitionBy("key").orderBy("ts", "partition", "offset")
-    before = F.coalesce(F.lag("is_open").over(w), F.lit(False))
-    changes = commands.withColumn("_before", before).where(F.col("is_open") != F.col("_before"))
-    c = changes.withColumn("closed_at", F.lead("ts").over(w))
+    c = gate_switches(commands).withColumn("closed_at", F.lead("ts").over(w))
     return c.where(F.col("is_open")).select(
         "key", F.col("partition").alias("open_partition"), F.col("offset").alias("open_offset"),
         F.col("ts").alias("opened_at"), "closed_at")
