@@ -19,7 +19,6 @@ from sigfuse.llm.spot_signatures import fingerprint_edits
 from sigfuse.llm.tables import read_table
 from sigfuse.llm.toxicity import fit_toxicity, score_toxicity
 from sigfuse.llm.warc import archive_round_trip
-from sigfuse.session import checkpoint_root
 
 
 def _listed(spans: str) -> Column:
@@ -62,13 +61,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+def document_secrets(spark: SparkSession, folder: str, ledger_folder: str | None = None) -> DataFrame:
     """The secrets in every document: counts and positions of the basic kinds, and all positions.
 
-    The ledger stays in the shared checkpoint folder, so a later run scans only new texts.
+    With a ``ledger_folder`` the ledger is kept there, and a later run that names it scans
+    only new texts and rules. Without one, every text is scanned.
     """
     kinds = ("assign", "access", "hex")
-    ledger = SecretLedger(spark, folder=f"{checkpoint_root(spark)}/secret-ledger")
+    ledger = SecretLedger(spark, folder=ledger_folder)
     found = ledger.scan(read_table(spark, folder, "documents"))
     counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind = '{k}')) AS LONG)").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(_listed(f"filter(spans, s -> s.kind IN {kinds})"), 256)
