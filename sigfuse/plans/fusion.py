@@ -266,18 +266,26 @@ class SignalFusion:
     def quads_with_gate(self) -> DataFrame:
         """Quads with ``gate``: whether the gate is open when each one completes."""
         if self.mode == BROADCAST:
-            return self._broadcast_gate()
+            return self.shared_gate(self.quads.drop(*self.keys, "bucket", "gate_in"), self.commands)
         q = self.quads.join(self.gate_carry, on=[*self.keys, "bucket"], how="left")
         return q.withColumn("gate", F.coalesce("gate_in", "gate_carry", F.lit(False)))
 
-    def _broadcast_gate(self) -> DataFrame:
-        """The shared gate: quads are looked up in the intervals in which it is open."""
-        commands = self.reading_pairing.windowed.where(F.col("cmd").isNotNull()).select(*ORDER, "cmd")
-        first, last = self.records.where(F.col("value").isNotNull()).agg(
-            F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
-        quads = self.quads.drop(*self.keys, "bucket", "gate_in")
+    @cached_property
+    def commands(self) -> DataFrame:
+        """The control commands of all keys: position and ``cmd`` (true opens the gate)."""
+        return self.reading_pairing.windowed.where(F.col("cmd").isNotNull()).select(*ORDER, "cmd")
+
+    def shared_gate(self, quads: DataFrame, commands: DataFrame) -> DataFrame:
+        """Add ``gate`` to quads of this job: whether the gate that all keys share is open."""
+        first, last = self._time_range
         return within_intervals(quads, open_intervals(commands, "cmd", ORDER, first or 0, last or 0), ORDER, "gate")
 
+    @cached_property
+    def _time_range(self) -> tuple[int | None, int | None]:
+        """The first and last microsecond with a record that has a value."""
+        return tuple(self.records.where(F.col("value").isNotNull()).agg(
+            F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first())
+
     @cached_property
     def gated(self) -> DataFrame:
         """Quads that complete while the gate is open (raw text)."""
@@ -348,8 +356,7 @@ class SignalFusion:
             key = F.lit(None).cast("string")
         last = F.col("_last_cmd")
         if self.mode == BROADCAST:  # every command governs every key
-            commands = self.reading_pairing.windowed.where(F.col("cmd").isNotNull())
-            last = commands.agg(F.max_by("cmd", F.struct(*ORDER))).scalar()
+            last = self.commands.agg(F.max_by("cmd", F.struct(*ORDER))).scalar()
         return out.select(
             key.alias("key"), "held_a", "held_b", "held_c", "held_d", "held_ab", "held_cd",
             F.coalesce(last, F.lit(False)).alias("gate_open"))

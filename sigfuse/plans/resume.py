@@ -8,18 +8,21 @@ incremental run gives the same rows as one run over everything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.functions.time import utc_hour
-from sigfuse.functions.rules import result_text
+from sigfuse.functions.rules import command_flag, result_text
 from sigfuse.operators.buckets import plan_buckets
-from sigfuse.plans.fusion import BROADCAST, KEYED, RESULT_COLUMNS, InitialState, SignalFusion
-from sigfuse.plans.outputs import write_fusion
+from sigfuse.plans.fusion import (BROADCAST, KEYED, RESULT_COLUMNS, InitialState, SignalFusion,
+                                  typed_quads, with_rule)
+from sigfuse.plans.outputs import write_fusion, write_tables
 from sigfuse.plans.record_checks import resume_offsets
 from sigfuse.session import scratch_path
 from sigfuse.sources.tables import offset_commits, pairing_state, signal_records
-from sigfuse.sources.topics import CONTROL, SIGNAL_TOPICS, decode_records
+from sigfuse.sources.topics import CONTROL, ORDER, SIGNAL_TOPICS, decode_records
 
 STATE_COLUMNS = ["key", "held_a", "held_b", "held_c", "held_d", "held_ab", "held_cd",
                  "gate_open"]
@@ -111,7 +114,7 @@ def fuse_signals_incremental(spark: SparkSession, folder: str) -> DataFrame:
 _TOPIC_INDEX = {t: i for i, t in enumerate(SIGNAL_TOPICS)}
 
 
-def echo_records(results: DataFrame) -> DataFrame:
+def echo_records(results: DataFrame, message: Callable[[str], Column] = result_text) -> DataFrame:
     """Each result as an unkeyed control record at the time of its completing record.
 
     The echo's partition (negative, so it never meets a real one) encodes the
@@ -123,7 +126,7 @@ def echo_records(results: DataFrame) -> DataFrame:
         topic_index = F.when(F.col("topic") == t, F.lit(i)).otherwise(topic_index)
     return results.select(
         F.lit(None).cast("binary").alias("key"),
-        F.encode(result_text("result"), "UTF-8").alias("value"),
+        F.encode(message("result"), "UTF-8").alias("value"),
         F.lit(CONTROL).alias("topic"),
         (F.lit(-1) - (F.col("partition") * len(SIGNAL_TOPICS) + topic_index)).alias("partition"),
         F.col("offset").alias("offset"),
@@ -131,15 +134,31 @@ def echo_records(results: DataFrame) -> DataFrame:
         F.lit(0).alias("timestampType"))
 
 
-def feedback_loop(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """Publish results to the control topic, read them back and rerun until stable."""
-    results = lambda rows: write_fusion(SignalFusion(spark, rows, mode=BROADCAST), "feedback")["results"]
-    current = results(records)
+def feedback_loop(spark: SparkSession, records: DataFrame,
+                  message: Callable[[str], Column] = result_text) -> DataFrame:
+    """Publish results to the control topic and read them back until they stay the same.
+
+    Echoes carry no readings, so they can only switch the gate: quads and their results
+    are computed once, and each round looks them up in the gate that the commands among
+    the last echoes give. Without new commands the results are settled. ``message`` makes
+    an echo's text from a result; texts that close the gate before their own result may
+    never settle.
+    """
+    job = SignalFusion(spark, records, mode=BROADCAST)
+    try:
+        results = with_rule(typed_quads(job.quads, ["key", *ORDER])).where(F.col("result") != 0.0)
+        kept = write_tables(spark, "feedback", results=results.select(*RESULT_COLUMNS), commands=job.commands)
+    finally:
+        job.unpersist()
+    heard = kept["commands"].limit(0)
     while True:
-        nxt = results(records.unionByName(echo_records(current)))
-        if not (nxt.exceptAll(current).limit(1).count() or current.exceptAll(nxt).limit(1).count()):
-            return nxt
-        current = nxt
+        gated = job.shared_gate(kept["results"], kept["commands"].unionByName(heard))
+        current = write_tables(spark, "feedback-round", results=gated.where("gate").select(*RESULT_COLUMNS))["results"]
+        said = decode_records(echo_records(current, message)).withColumn("cmd", command_flag("payload"))
+        said = said.where(F.col("cmd").isNotNull()).select(*ORDER, "cmd")
+        if said.exceptAll(heard).isEmpty() and heard.exceptAll(said).isEmpty():
+            return current
+        heard = said
 
 
 def results_feedback_loop(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 import sequential_model as M
+from records import frame, trace_records
 from sigfuse.plans import delivery, resume, stages
 from sigfuse.plans.fusion import RESULT_COLUMNS, InitialState, SignalFusion
 from sigfuse.plans.resume import records_after_commits
@@ -64,6 +65,23 @@ def test_feedback_loop_equals_shared_gate_run(spark, small):
                  stages.fuse_signals_broadcast(spark, small))
 
 
+def test_feedback_loop_runs_the_job_once(spark, monkeypatch):
+    """Echoes that open an open gate take a second round, but no second run of the job."""
+    runs = []
+    monkeypatch.setattr(resume, "SignalFusion", lambda *a, **k: runs.append(1) or SignalFusion(*a, **k))
+    trace = ("A=1 B=1 C=1 D=1 E=start A=1 B=1 C=6 D=3 A=0 B=0 C=NaN D=2 A=x B=1 C=1 D=1 E=close A=1 B=1 C=6 D=4 "
+             "E=start A=1 B=1 C=2 D=-2 A=1 B=1 C=7 D=4")
+    records = frame(spark, trace_records(trace) + trace_records(trace, key=None, first_offset=100))
+    want = SignalFusion(spark, records, mode="broadcast").results
+    for message in (resume.result_text, lambda result: F.lit("start")):
+        assert _same(resume.feedback_loop(spark, records, message), want)
+    assert want.count() == 6 and len(runs) == 2
+
+
+def test_feedback_loop_without_records(spark):
+    assert resume.feedback_loop(spark, frame(spark, [])).isEmpty()
+
+
 def test_published_text_reads_back(spark, small):
     results = [r.result for r in stages.fuse_signals_keyed(spark, small).collect()]
     msgs = delivery.results_topic_publish(spark, small).collect()
