@@ -32,7 +32,7 @@ from sigfuse.plans.record_checks import late_rows, unusable_records
 from sigfuse.plans.resume import STATE_COLUMNS
 from sigfuse.sources.topics import (ALL_TOPICS, POSITION, RECORD_SCHEMA, SIGNAL_TOPICS, STATUS_A, STATUS_B,
                                     VALUE_C, VALUE_D, distinct_records, utf8_text)
-from sigfuse.streaming.state import HeldStates
+from sigfuse.streaming.state import HeldStates, SeenPositions
 
 #: Milliseconds by which the readings of a topic may arrive late.
 TOPIC_LATENESS_MS = {STATUS_A: 0, STATUS_B: 100, VALUE_C: 150, VALUE_D: 1000}
@@ -149,12 +149,6 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def write_batches(rows: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Write a stream into files, one folder for each micro-batch."""
-    return (rows.writeStream.foreachBatch(lambda batch, n: write_batch(batch, path, n))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
-
 # -- the whole live job ------------------------------------------------------------
 def deliveries(out: str, publish: Sink | None = None, store: Sink | None = None
                ) -> Callable[[SignalFusion, int], None]:
@@ -250,26 +244,42 @@ def read_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 # -- record-level live jobs ----------------------------------------------------------
-def distinct_stream(records: DataFrame) -> DataFrame:
-    """Each record position once, however often and whenever it arrives."""
-    return records.dropDuplicates(list(POSITION))
+def start_distinct(records: DataFrame, out: str, checkpoint: str,
+                   view: Callable[[DataFrame], DataFrame] = lambda new: new) -> StreamingQuery:
+    """Write each record position once, however often and whenever it arrives.
 
+    ``view`` makes the written rows of a micro-batch from its new records; it keeps
+    their positions.
+    """
+    seen = SeenPositions(records.sparkSession, f"{checkpoint}/seen")
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        write_batch(view(seen.unseen(batch, batch_id)), out, batch_id)
+        seen.add(batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id}"), batch_id)
 
-def unusable_stream(records: DataFrame) -> DataFrame:
-    """Live quarantine rows: null values and readings that never parse.
+    return (records.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def start_quarantine(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Set aside null values and readings that never parse, as they arrive.
 
     Only positions of unusable records are remembered, to leave out their copies.
     """
-    return distinct_stream(unusable_records(records))
+    return start_distinct(unusable_records(records), out, checkpoint)
+
+
+def start_ingest_stamps(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Write the signal log with the micro-batch processing time on the four signal topics."""
+    return start_distinct(records.where(F.col("value").isNotNull()), out, checkpoint, ingest_stamped)
 
 
 def ingest_stamped(records: DataFrame) -> DataFrame:
-    """The signal log with the micro-batch processing time on the four signal topics."""
-    d = distinct_stream(records.where(F.col("value").isNotNull()))
-    return d.select(utf8_text("key").alias("key"), F.col("timestamp").alias("ts"), "topic",
-                    "partition", "offset", utf8_text("value").alias("payload"),
-                    F.when(F.col("topic").isin(*SIGNAL_TOPICS), F.current_timestamp())
-                    .alias("ingested_at"))
+    """Decoded records with the present time on those of the four signal topics."""
+    return records.select(utf8_text("key").alias("key"), F.col("timestamp").alias("ts"), "topic",
+                          "partition", "offset", utf8_text("value").alias("payload"),
+                          F.when(F.col("topic").isin(*SIGNAL_TOPICS), F.current_timestamp())
+                          .alias("ingested_at"))
 
 
 def start_late_report(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:

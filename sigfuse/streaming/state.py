@@ -2,7 +2,7 @@
 
 A micro-batch saves the state of the stations that it had records of, and nothing of
 the others. Now and then all changes since the last time are merged into one table
-with the state of every station.
+with the state of every station. The positions of records already taken are kept alike.
 
 Folders are used in turn: changes go where those of the last round lay, which a merged
 table has taken up, and a merged table where the one before the last lay. So the saved
@@ -26,8 +26,10 @@ STATE = """key string, held_a string, held_b string, held_c string, held_d strin
            gate_open boolean, batch_id long"""
 
 
-class HeldStates:
-    """The held state of all stations, in a folder of its own."""
+class Changes:
+    """Rows that each micro-batch adds to or changes, in a folder of their own."""
+
+    schema: str
 
     def __init__(self, spark: SparkSession, folder: str, merge_every: int = MERGE_EVERY):
         self.spark, self.folder, self.merge_every = spark, folder, merge_every
@@ -39,13 +41,35 @@ class HeldStates:
         return f"{self.folder}/merged-{merges % 2}"
 
     def after(self, batches: int) -> DataFrame:
-        """The state of each station after so many micro-batches, with the last that changed it."""
+        """What there is after so many micro-batches."""
         merges = batches // self.merge_every
         paths = [self._merged(merges)] if merges else []
-        return self._newest(paths + [self._changes(b) for b in range(merges * self.merge_every, batches)])
+        return self._together(paths + [self._changes(b) for b in range(merges * self.merge_every, batches)])
+
+    def _together(self, paths: list[str]) -> DataFrame:
+        return self.merged(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """The changes of several micro-batches as one table."""
+        raise NotImplementedError
+
+    def save(self, changes: DataFrame, batch_id: int) -> None:
+        """Save the changes of a micro-batch; merge all changes when it is time."""
+        changes.write.mode("overwrite").parquet(self._changes(batch_id))
+        batches = batch_id + 1
+        if batches % self.merge_every == 0:
+            merges = batches // self.merge_every
+            paths = [self._merged(merges - 1)] if merges > 1 else []
+            paths += [self._changes(b) for b in range(batches - self.merge_every, batches)]
+            self._together(paths).write.mode("overwrite").parquet(self._merged(merges))
 
-    def _newest(self, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(STATE).parquet(*paths)
+
+class HeldStates(Changes):
+    """The held state of each station, with the last micro-batch that changed it."""
+
+    schema = STATE
+
+    def merged(self, rows: DataFrame) -> DataFrame:
         return (rows.groupBy(F.col("key").alias("_key"))
                 .agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("row")).select("row.*"))
 
@@ -66,13 +90,35 @@ class HeldStates:
         return InitialState(state.drop("batch_id"))
 
     def save(self, state: DataFrame, batch_id: int) -> None:
-        """Save the state of the stations of a micro-batch; merge all changes when it is time."""
-        state.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            self._changes(batch_id))
-        batches = batch_id + 1
-        if batches % self.merge_every == 0:
-            merges = batches // self.merge_every
-            paths = [self._merged(merges - 1)] if merges > 1 else []
-            paths += [self._changes(b) for b in range(batches - self.merge_every, batches)]
-            self._newest(paths).write.mode("overwrite").parquet(self._merged(merges))
-        self.spark.range(batches, batches + 1).write.mode("overwrite").parquet(f"{self.folder}/batches")
+        """Save the state of the stations of a micro-batch."""
+        super().save(state.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        self.spark.range(batch_id + 1, batch_id + 2).write.mode("overwrite").parquet(f"{self.folder}/batches")
+
+
+class SeenPositions(Changes):
+    """The record positions taken so far: one bit each, 64 neighbouring offsets to a row.
+
+    Positions are never forgotten. As offsets follow one another, a row stands for up to
+    64 records; scattered offsets take a row each.
+    """
+
+    schema = "topic string, partition int, block long, seen long"
+    _block = ["topic", "partition", "block"]
+    _bit = "shiftleft(1L, cast(offset & 63 AS int))"
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._block).agg(F.bit_or("seen").alias("seen"))
+
+    def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The records whose position arrives for the first time, each once."""
+        new = (records.withColumn("block", F.shiftright("offset", 6)).repartition(*self._block)
+               .dropDuplicates([*self._block, "offset"]))
+        if batch_id:
+            new = new.join(self.after(batch_id), self._block, "left").where(
+                F.expr(f"seen IS NULL OR seen & {self._bit} = 0")).drop("seen")
+        return new.drop("block").select(*records.columns)
+
+    def add(self, records: DataFrame, batch_id: int) -> None:
+        """Remember the positions of the records of a micro-batch."""
+        self.save(self.merged(records.select("topic", "partition", F.shiftright("offset", 6).alias("block"),
+                                             F.expr(self._bit).alias("seen"))), batch_id)
