@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from records import T0, frame, trace_records
 from sigfuse.plans.delivery import read_hours, replace_hours
 from sigfuse.plans.fusion import SignalFusion
 from sigfuse.session import scratch_path
 from sigfuse.streaming import jobs
-from sigfuse.streaming.state import STATE, HeldStates
+from sigfuse.streaming.state import STATE, HeldStates, SeenPositions
 
 TRACE = "E=start A=1 B=1 C=6 D=3 A=0 B=0 C=8 D=4 A=1 B=1 C=1 D=1"
 
@@ -125,3 +127,13 @@ def test_an_hour_without_results_loses_its_old_ones(spark):
         job = SignalFusion(spark, frame(spark, trace_records(trace)))
         replace_hours(job.results, job.records, path)
         assert [r.result for r in read_hours(spark, path).collect()] == want
+
+
+def test_positions_are_taken_once_and_remembered_by_the_block(spark):
+    rows = trace_records(" ".join(["A=1"] * 130))
+    batches = [rows[:70] + rows[:5], rows[60:100] + rows[3:9], rows[:130]]
+    out, ckpt = scratch_path(spark, "distinct"), scratch_path(spark, "ckpt")
+    _finish(jobs.start_distinct(_feed(spark, *batches), out, ckpt))
+    got = spark.read.parquet(out).groupBy("batch_id").agg(F.count("*"), F.min("offset"), F.max("offset"))
+    assert sorted(map(tuple, got.collect())) == [(0, 70, 0, 69), (1, 30, 70, 99), (2, 30, 100, 129)]
+    assert SeenPositions(spark, f"{ckpt}/seen").after(3).count() == 3  # 130 offsets in blocks of 64
