@@ -155,6 +155,10 @@ def results_dual_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return delivered(spark, topic_path, table_path)
 
 
+#: Files that the results of an hour are dealt to, at most.
+FILES_PER_HOUR = 8
+
+
 def replace_hours(results: DataFrame, records: DataFrame, path: str) -> None:
     """Write results into one folder per hour, replacing every hour that has ``records``.
 
@@ -163,7 +167,9 @@ def replace_hours(results: DataFrame, records: DataFrame, path: str) -> None:
     """
     hours = records.select(utc_hour("timestamp").alias("batch")).distinct()
     rows = results.withColumn("batch", utc_hour("ts")).unionByName(hours, allowMissingColumns=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # an hour goes to a few tasks, so that it gets few files
+    part = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(FILES_PER_HOUR))
+    (rows.repartition("batch", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(path))
 
 
@@ -205,5 +211,5 @@ def results_upsert_by_origin(spark: SparkSession, folder: str,
     table = PartTable(spark, scratch_path(spark, "results-by-origin"), RESULT_SCHEMA)
     records = signal_records(spark, folder)
     for part in (records.where(F.col("timestamp") < utc_instant(first_cutoff)), records):
-        merge_by_origin(table, write_fusion(SignalFusion(spark, part))["results"])
+        merge_by_origin(table, write_fusion(SignalFusion(spark, part, persist=False))["results"])
     return table.read().select(*RESULT_COLUMNS)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from records import T0, frame, trace_records
-from sigfuse.plans.delivery import read_hours, replace_hours
+from sigfuse.plans.delivery import FILES_PER_HOUR, read_hours, replace_hours
 from sigfuse.plans.fusion import SignalFusion
 from sigfuse.session import scratch_path
 from sigfuse.streaming import jobs
@@ -137,3 +137,11 @@ def test_positions_are_taken_once_and_remembered_by_the_block(spark):
     got = spark.read.parquet(out).groupBy("batch_id").agg(F.count("*"), F.min("offset"), F.max("offset"))
     assert sorted(map(tuple, got.collect())) == [(0, 70, 0, 69), (1, 30, 70, 99), (2, 30, 100, 129)]
     assert SeenPositions(spark, f"{ckpt}/seen").after(3).count() == 3  # 130 offsets in blocks of 64
+
+
+def test_an_hour_gets_few_files(spark):
+    path = scratch_path(spark, "hours")
+    job = SignalFusion(spark, frame(spark, trace_records("E=start " + "A=1 B=1 C=6 D=3 " * 60)))
+    replace_hours(job.results.repartition(40), job.records, path)
+    assert read_hours(spark, path).count() == 60
+    assert len(read_hours(spark, path).inputFiles()) <= FILES_PER_HOUR + 1
