@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sigfuse.functions.time import utc_hour
 from sigfuse.functions.rules import command_flag, result_text
-from sigfuse.operators.buckets import plan_buckets
+from sigfuse.operators.buckets import ROWS_PER_BUCKET, plan_buckets, single_plan
 from sigfuse.plans.fusion import (BROADCAST, KEYED, RESULT_COLUMNS, InitialState, SignalFusion,
                                   typed_quads, with_rule)
 from sigfuse.plans.outputs import write_fusion, write_tables
@@ -84,21 +84,25 @@ def run_increments(spark: SparkSession, records: DataFrame, out_path: str,
 
     Each hour's results are written to ``out_path/hour=...`` (a rerun replaces
     that hour) and its end state to ``state_path/hour=...``, which the next
-    hour starts from. The written state also cuts the lineage between hours.
+    hour starts from. The written state also cuts the lineage between hours. Records are
+    dealt to hours once, and stations are cut only in hours that hold too much of one.
     """
-    hour_us = F.unix_micros(utc_hour("timestamp"))
-    instant = lambda us: F.timestamp_micros(F.lit(us))
-    hours = [r[0] for r in records.select(hour_us.alias("h")).distinct().orderBy("h").collect()]
-    plan = plan_buckets(decode_records(records))
+    hour = F.unix_micros(utc_hour("timestamp")).alias("hour")
+    longest = records.groupBy(hour, "key").agg(F.count(F.lit(1)).alias("n")).groupBy("hour").agg(F.max("n"))
+    hours = sorted(map(tuple, longest.collect()))
+    dealt = scratch_path(spark, "hours")
+    spread = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(spark.sparkContext.defaultParallelism))
+    (records.withColumn("hour", hour).repartition("hour", spread)
+     .write.partitionBy("hour").parquet(dealt))
     prior = None
-    for h in hours:
-        part = records.where((F.col("timestamp") >= instant(h))
-                             & (F.col("timestamp") < instant(h + 3_600_000_000)))
-        initial = None if prior is None else InitialState(spark.read.parquet(prior))
+    for h, most in hours:
+        part = spark.read.schema(records.schema).parquet(f"{dealt}/hour={h}")
+        initial = None if prior is None else InitialState(spark.read.schema(state_schema).parquet(prior))
+        plan = single_plan() if most <= ROWS_PER_BUCKET else plan_buckets(decode_records(part))
         run = SignalFusion(spark, part, mode=KEYED, plan=plan, initial=initial)
-        stamp = str(h)
-        run.results.write.mode("overwrite").parquet(f"{out_path}/hour={stamp}")
-        prior = f"{state_path}/hour={stamp}"
+        run.results.write.mode("overwrite").parquet(f"{out_path}/hour={h}")
+        prior = f"{state_path}/hour={h}"
+        state_schema = run.held_state.schema
         run.held_state.write.mode("overwrite").parquet(prior)
         run.unpersist()
 
@@ -181,7 +185,7 @@ def snapshot_differences(spark: SparkSession, records: DataFrame,
     late = records.where(F.unix_micros("timestamp") >= F.lit(cut))
     snapshot = SignalFusion(spark, early).held_state
     resumed = SignalFusion(spark, late, initial=InitialState(snapshot)).results
-    single = SignalFusion(spark, records).results.where(F.unix_micros("ts") >= F.lit(cut))
+    single = SignalFusion(spark, records, persist=False).results.where(F.unix_micros("ts") >= F.lit(cut))
     return (resumed.exceptAll(single).withColumn("source", F.lit("resumed"))
             .unionByName(single.exceptAll(resumed).withColumn("source", F.lit("single")))
             .select("source", *RESULT_COLUMNS))
