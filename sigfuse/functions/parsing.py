@@ -24,7 +24,7 @@ VALUE_PATTERN = (
 )
 
 # Characters up to U+0020 that are stripped from both ends of value text.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +39,7 @@ def parse_status(text: Column | str) -> Column:
 
 def value_text(text: Column | str) -> Column:
     """Value text with leading and trailing control characters and spaces removed."""
-    return F.regexp_replace(_col(text), _EDGE_CONTROL, "")
+    return F.btrim(_col(text), F.lit(_EDGE_CONTROL))
 
 
 def parse_value(text: Column | str) -> Column:

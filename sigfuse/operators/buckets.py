@@ -63,12 +63,13 @@ class BucketPlan:
     """Where the sequences of a log are cut; measured when first needed.
 
     ``fixed_us`` cuts every sequence by a width in microseconds instead;
-    without a log and a width, every sequence is one bucket.
+    without a log and a width, every sequence is one bucket (``known_rows`` are those of
+    all sequences, if known).
     """
 
     def __init__(self, log: DataFrame | None = None, key: str = "key", ts: str = "ts",
-                 target_rows: int = ROWS_PER_BUCKET, fixed_us: int | None = None):
-        self.fixed_us, self.target_rows = fixed_us, target_rows
+                 target_rows: int = ROWS_PER_BUCKET, fixed_us: int | None = None, known_rows: int = 0):
+        self.fixed_us, self.target_rows, self.known_rows = fixed_us, target_rows, known_rows
         self._log = None if log is None else log.select(
             F.col(key).alias("_key"), F.unix_micros(F.col(ts)).alias("_us"))
 
@@ -87,7 +88,7 @@ class BucketPlan:
     def _sizes(self) -> tuple[int, int]:
         """Rows of all sequences together, and of the longest one."""
         if self._log is None:
-            return 0, 0
+            return self.known_rows, 0
         own = self._counts.groupBy("_key").agg(F.sum("_n").alias("n"))
         return tuple(int(n or 0) for n in own.agg(F.sum("n"), F.max("n")).first())
 
@@ -119,6 +120,11 @@ class BucketPlan:
         """The buckets of every key that is longer than one."""
         return self._index(self._log, self._counts) if self._sizes[1] > self.target_rows else None
 
+    @property
+    def one_bucket(self) -> bool:
+        """Whether no key is cut into buckets."""
+        return self.fixed_us is None and self.by_key is None
+
     @cached_property
     def of_all(self) -> BucketIndex | None:
         """The buckets of all rows taken as one sequence (its ``_key`` is empty)."""
@@ -134,9 +140,9 @@ def fixed_plan(width_ms: int) -> BucketPlan:
     return BucketPlan(fixed_us=int(width_ms) * 1000)
 
 
-def single_plan() -> BucketPlan:
-    """One bucket per key: the plain per-key window form."""
-    return BucketPlan()
+def single_plan(rows: int = 0) -> BucketPlan:
+    """One bucket per key: the plain per-key window form, for a log of ``rows`` if known."""
+    return BucketPlan(known_rows=rows)
 
 
 def plan_buckets(log: DataFrame, key: str = "key", ts: str = "ts",

@@ -27,7 +27,7 @@ quads (a small fraction of the records) with the intervals in which it is open
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import command_flag, status_branch, status_result
 from sigfuse.operators.asof import bucket_carry, bucket_last, running_last
-from sigfuse.operators.buckets import (ROWS_PER_BUCKET, BucketPlan, in_cut_sequence, plan_buckets,
+from sigfuse.operators.buckets import (ROWS_PER_BUCKET, WHOLE, BucketPlan, in_cut_sequence, plan_buckets,
                                       shuffle_partitions, with_bucket)
 from sigfuse.operators.intervals import open_intervals, within_intervals
 from sigfuse.operators.pairing import Pairing, pair_latest, window
@@ -119,10 +119,13 @@ class SignalFusion:
     runs until one is used.
 
     The quads and their gate are kept once computed. With ``persist`` so are all paired
-    rows, for jobs that need more of them than their quads; without it only the records
-    of cut sequences are paired twice.
+    rows, for jobs that need more of them than their quads; without it only those of cut
+    sequences, which carry held readings over the cuts. All others are paired in one pass.
     """
 
+    #: Only sequences of several buckets take part (true) or only those of one (false).
+    only_cut: bool | None = None
+
     def __init__(self, spark: SparkSession, records: DataFrame, mode: str = KEYED,
                  plan: BucketPlan | None = None, initial: InitialState | None = None,
                  persist: bool = True, target_rows: int = ROWS_PER_BUCKET, trace: bool = False):
@@ -144,6 +147,8 @@ class SignalFusion:
         """Release the kept intermediate frames."""
         if "quads_with_gate" in self.__dict__:
             self.quads_with_gate.unpersist()
+        for part in self.__dict__.get("parts", []):
+            part.unpersist()
         for name in ("quad_pairing", "reading_pairing"):
             p = self.__dict__.get(name)
             if p is not None:
@@ -164,9 +169,23 @@ class SignalFusion:
             self._plan = plan_buckets(decode_records(self.records), target_rows=self.target_rows)
         return self._plan
 
+    @cached_property
+    def parts(self) -> list[SignalFusion]:
+        """The job over uncut sequences and over cut ones, where they need different care."""
+        if self.persist or self.mode == GLOBAL or self.initial is not None or self.plan.fixed_us or self.plan.one_bucket:
+            return []
+        both = []
+        for cut in (False, True):
+            part = SignalFusion(self.spark, self.records, self.mode, self.plan, persist=cut, trace=self.trace)
+            part.only_cut = cut
+            both.append(part)
+        return both
+
     @cached_property
     def cut(self) -> Column:
         """Which rows may have others of their sequence in another bucket."""
+        if self.only_cut is not None:
+            return F.lit(self.only_cut)
         if self.initial is not None and self.plan.rows:
             return F.lit(True)  # resumed rows may lie before the first bucket of theirs
         return in_cut_sequence(self.plan, keyed=self.mode != GLOBAL)
@@ -184,8 +203,12 @@ class SignalFusion:
                .withColumn("_k", F.coalesce(F.col("key"), F.lit("")))
                .withColumn("_kn", F.col("key").isNull()))
         log = with_bucket(self.spark, log, self.plan, keyed=self.mode != GLOBAL)
+        if self.only_cut is not None:
+            log = log.where((F.col("bucket") > WHOLE) == F.lit(self.only_cut))
         parts = [*self.keys, "bucket"]
-        log = log.repartition(shuffle_partitions(self.spark, self.plan.rows), *parts)
+        # a bucket that all rows share is a constant, which Spark leaves out of what windows ask for
+        dealt_by = self.keys if self.mode != GLOBAL and self.plan.one_bucket else parts
+        log = log.repartition(shuffle_partitions(self.spark, self.plan.rows), *dealt_by)
         topic = F.col("topic")
         grp = (F.when(topic.isin(STATUS_A, STATUS_B), F.lit(AB))
                .when(topic.isin(VALUE_C, VALUE_D), F.lit(CD)))
@@ -279,14 +302,18 @@ class SignalFusion:
     @cached_property
     def quads_with_gate(self) -> DataFrame:
         """Quads with ``gate``: whether the gate is open when each one completes."""
+        quads = reduce(DataFrame.unionByName, [part.own_quads for part in self.parts or [self]])
         if self.mode == BROADCAST:
-            quads = self.shared_gate(self.quads.drop(*self.keys, "bucket", "gate_in"), self.commands)
-        else:
-            quads = self.quads.join(self.gate_carry, on=[*self.keys, "bucket"], how="left").withColumn(
-                "gate", F.coalesce("gate_in", "gate_carry", F.lit(False))).drop(
-                *self.keys, "bucket", "gate_in", "gate_carry")
+            quads = self.shared_gate(quads.drop("gate"), self.commands)
         return quads.persist(StorageLevel.MEMORY_AND_DISK)
 
+    @property
+    def own_quads(self) -> DataFrame:
+        """Quads with the ``gate`` that the commands of their own key set."""
+        quads = self.quads.join(self.gate_carry, on=[*self.keys, "bucket"], how="left")
+        return quads.withColumn("gate", F.coalesce("gate_in", "gate_carry", F.lit(False))).drop(
+            *self.keys, "bucket", "gate_in", "gate_carry")
+
     @cached_property
     def commands(self) -> DataFrame:
         """The control commands of all keys: position and ``cmd`` (true opens the gate)."""

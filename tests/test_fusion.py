@@ -127,3 +127,23 @@ def test_partitioning_does_not_change_results(spark, small):
     a = SignalFusion(spark, recs).results
     b = SignalFusion(spark, recs.repartition(7).sortWithinPartitions(F.rand(3))).results
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("mode", ["keyed", "broadcast"])
+def test_cut_and_uncut_stations_together(spark, small, mode):
+    recs = read_records(spark, f"{small}/signal_records.parquet")
+    # so small a target that some stations are cut and others are not
+    job = SignalFusion(spark, recs, mode=mode, persist=False, target_rows=500)
+    whole = SignalFusion(spark, recs, mode=mode, plan=single_plan())
+    assert len(job.parts) == 2 and all(part.own_quads.limit(1).count() for part in job.parts)
+    a, b = job.quads_with_gate, whole.quads_with_gate
+    assert a.count() == b.count() and a.exceptAll(b.select(*a.columns)).count() == 0
+    job.unpersist()
+    whole.unpersist()
+
+
+def test_uncut_stations_are_shuffled_once(spark, small):
+    recs = read_records(spark, f"{small}/signal_records.parquet")
+    quads = SignalFusion(spark, recs, persist=False, plan=single_plan()).own_quads
+    plan = quads._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
