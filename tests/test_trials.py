@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from records import T0, frame, trace_records
 from sigfuse.plans.fusion import SignalFusion
@@ -10,6 +11,7 @@ from sigfuse.plans.stages import fuse_signals_keyed
 from sigfuse.plans.stored import replay_stretches
 from sigfuse.plans.trials import (account_for_readings, arrival_changes, fuse_generated_signals,
                                   reading_outcomes)
+from sigfuse.sources.generate import generate_signals
 
 TRACES = [
     ("E=start A=1 A=1 B=1 C=6 D=3", ["replaced", *["result"] * 4]),
@@ -49,6 +51,12 @@ def test_rehearsal_on_generated_signals(spark, small):
     assert all(0.45 < r.results / r.quads < 0.55 for r in rows)
 
 
+def test_signals_are_generated_by_several_tasks(spark):
+    stations = spark.range(40).select(F.col("id").cast("string").alias("key")).distinct()
+    signals = generate_signals(spark, stations, "2026-11-02 00:00:00", 1000)
+    assert signals.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_late_record_changes_the_live_run_only(spark):
     rows = trace_records("E=start A=1 B=1 C=6 D=3")
     assert arrival_changes(spark, frame(spark, rows)).count() == 0
