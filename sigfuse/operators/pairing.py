@@ -62,7 +62,7 @@ class Pairing:
 
 def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: str,
                 item: str, order, groups=None, prefix: str = "p_",
-                persist: bool = True, cut: Column | None = None) -> Pairing:
+                persist: bool = True, cut: Column | None = None, kept: Column | None = None) -> Pairing:
     """Pair the latest unconsumed left item with the latest unconsumed right item.
 
     ``keys`` and ``bucket`` must be non-null and should be the columns ``df`` is
@@ -81,6 +81,10 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
     bucket columns, tells which rows are of groups that have several buckets (by default
     all may be): only those are summarised, so without ``persist`` only they are
     computed twice.
+
+    With ``kept``, a condition on the columns of ``df``, the rows are thinned before they
+    are kept: what stays is each row that has it, that may complete a pair, or that is the
+    last of its group in a bucket. ``groups`` must not be given then.
     """
     part = [*keys, bucket, group]
     g = F.col(group)
@@ -88,16 +92,18 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
     if groups is None:
         w = window(part, order)
         w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rows = (df
                 .withColumn("_rn", F.row_number().over(w))
-                .withColumn("_n", F.count(F.lit(1)).over(w_all))
+                .withColumn("_more", F.lead(F.lit(True)).over(w))
+                .withColumn("_next_side", F.lead(side).over(w))
                 .withColumn("_first_side", F.first(side).over(w_run))
                 .withColumn("_prev_side", F.lag(side).over(w))
                 .withColumn("_prev_item", F.lag(item).over(w)))
         starts = F.col("_prev_side").isNull() | (F.col("_prev_side") == s)
         rows = rows.withColumn("_run_start",
                                F.max(F.when(starts, F.col("_rn"))).over(w_run))
+        # the number of rows is asked for only where the group ends
+        rows = rows.withColumn("_n", F.when(F.col("_more").isNull(), F.col("_rn"))).drop("_more")
     else:
         w = window([*keys, bucket], order)
         w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -124,6 +130,10 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
         starts = F.col("_prev_side").isNull() | (F.col("_prev_side") == s)
         rows = rows.withColumn("_run_start", per_group(
             lambda v: F.max(F.when((g == v) & starts, F.col("_rn"))).over(w_run)))
+    own_odd = ((F.col("_rn") - F.col("_run_start")) % 2) == 1
+    in_first_run = F.col("_run_start") == 1  # what an earlier bucket left may turn these round
+    if kept is not None:
+        rows = rows.where(own_odd | in_first_run | (F.col("_rn") == F.col("_n")) | kept)
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     windowed = rows
@@ -165,8 +175,8 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  F.col(group), F.struct("_carry_flip", "_carry_item", "_next_first_side"))))
                   .alias("_carry_map")))
-    # the next row of the same group, needed for fates only (pruned otherwise)
-    rows = rows.withColumn("_next_side", F.lead(side).over(window(part, order)))
+    if groups is not None:  # the next row of the same group, needed for fates only (pruned otherwise)
+        rows = rows.withColumn("_next_side", F.lead(side).over(window(part, order)))
     rows = rows.join(carry, on=[*keys, bucket], how="left")
     mine = F.try_element_at(F.col("_carry_map"), F.col(group))
     rows = (rows
@@ -174,8 +184,7 @@ def pair_latest(df: DataFrame, keys: list[str], bucket: str, group: str, side: s
             .withColumn("_carry_item", mine.getField("_carry_item"))
             .withColumn("_next_first_side", mine.getField("_next_first_side"))
             .drop("_carry_map"))
-    own_odd = ((F.col("_rn") - F.col("_run_start")) % 2) == 1
-    flip = F.coalesce(F.col("_carry_flip"), F.lit(False)) & (F.col("_run_start") == 1)
+    flip = F.coalesce(F.col("_carry_flip"), F.lit(False)) & in_first_run
     emit = (own_odd != flip) & F.col(group).isNotNull()
     partner = F.when(F.col("_rn") == 1, F.col("_carry_item")).otherwise(F.col("_prev_item"))
     rows = rows.withColumn(f"{prefix}emit", emit)

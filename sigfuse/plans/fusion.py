@@ -121,6 +121,8 @@ class SignalFusion:
     The quads and their gate are kept once computed. With ``persist`` so are all paired
     rows, for jobs that need more of them than their quads; without it only those of cut
     sequences, which carry held readings over the cuts. All others are paired in one pass.
+    With ``pairs_only``, kept rows are without the readings that were replaced before they met
+    another; most jobs have no use for those.
     """
 
     #: Only sequences of several buckets take part (true) or only those of one (false).
@@ -128,7 +130,8 @@ class SignalFusion:
 
     def __init__(self, spark: SparkSession, records: DataFrame, mode: str = KEYED,
                  plan: BucketPlan | None = None, initial: InitialState | None = None,
-                 persist: bool = True, target_rows: int = ROWS_PER_BUCKET, trace: bool = False):
+                 persist: bool = True, target_rows: int = ROWS_PER_BUCKET, trace: bool = False,
+                 pairs_only: bool = False):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
         if trace and initial is not None:
@@ -142,6 +145,7 @@ class SignalFusion:
         self.persist = persist
         self.target_rows = target_rows
         self.trace = trace
+        self.pairs_only = pairs_only
 
     def unpersist(self) -> None:
         """Release the kept intermediate frames."""
@@ -176,7 +180,8 @@ class SignalFusion:
             return []
         both = []
         for cut in (False, True):
-            part = SignalFusion(self.spark, self.records, self.mode, self.plan, persist=cut, trace=self.trace)
+            part = SignalFusion(self.spark, self.records, self.mode, self.plan, persist=cut, trace=self.trace,
+                                pairs_only=True)
             part.only_cut = cut
             both.append(part)
         return both
@@ -240,8 +245,13 @@ class SignalFusion:
     @cached_property
     def reading_pairing(self) -> Pairing:
         """statusA with statusB and valueC with valueD, each in its own window order."""
+        kept = None
+        if self.persist and self.pairs_only:
+            kept = F.col("cmd").isNotNull()
+            if self.initial is not None:
+                kept |= F.col("_resume_kind").isNotNull()
         return pair_latest(self.rows, self.keys, "bucket", "grp", "side", "item", ORDER,
-                           prefix="p1_", persist=self.persist, cut=self.cut)
+                           prefix="p1_", persist=self.persist, cut=self.cut, kept=kept)
 
     @cached_property
     def pairs_and_commands(self) -> DataFrame:

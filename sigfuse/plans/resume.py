@@ -46,7 +46,7 @@ def resume_run(spark: SparkSession, records: DataFrame, commits: DataFrame,
     """The fusion job resumed from committed offsets and a held-state snapshot."""
     snapshot = state.dropDuplicates(["key"]).select(*STATE_COLUMNS)
     return SignalFusion(spark, records_after_commits(records, commits), mode=mode,
-                        initial=InitialState(snapshot))
+                        initial=InitialState(snapshot), pairs_only=True)
 
 
 def fuse_signals_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def run_increments(spark: SparkSession, records: DataFrame, out_path: str,
         part = spark.read.schema(records.schema).parquet(f"{dealt}/hour={h}")
         initial = None if prior is None else InitialState(spark.read.schema(state_schema).parquet(prior))
         plan = single_plan() if most <= ROWS_PER_BUCKET else plan_buckets(decode_records(part))
-        run = SignalFusion(spark, part, mode=KEYED, plan=plan, initial=initial)
+        run = SignalFusion(spark, part, mode=KEYED, plan=plan, initial=initial, pairs_only=True)
         run.results.write.mode("overwrite").parquet(f"{out_path}/hour={h}")
         prior = f"{state_path}/hour={h}"
         state_schema = run.held_state.schema
@@ -148,7 +148,7 @@ def feedback_loop(spark: SparkSession, records: DataFrame,
     an echo's text from a result; texts that close the gate before their own result may
     never settle.
     """
-    job = SignalFusion(spark, records, mode=BROADCAST)
+    job = SignalFusion(spark, records, mode=BROADCAST, pairs_only=True)
     try:
         results = with_rule(typed_quads(job.quads, ["key", *ORDER])).where(F.col("result") != 0.0)
         kept = write_tables(spark, "feedback", results=results.select(*RESULT_COLUMNS), commands=job.commands)
@@ -183,8 +183,8 @@ def snapshot_differences(spark: SparkSession, records: DataFrame,
     cut = records.select(F.percentile_approx(F.unix_micros("timestamp"), cut_quantile)).first()[0]
     early = records.where(F.unix_micros("timestamp") < F.lit(cut))
     late = records.where(F.unix_micros("timestamp") >= F.lit(cut))
-    snapshot = SignalFusion(spark, early).held_state
-    resumed = SignalFusion(spark, late, initial=InitialState(snapshot)).results
+    snapshot = SignalFusion(spark, early, pairs_only=True).held_state
+    resumed = SignalFusion(spark, late, initial=InitialState(snapshot), pairs_only=True).results
     single = SignalFusion(spark, records, persist=False).results.where(F.unix_micros("ts") >= F.lit(cut))
     return (resumed.exceptAll(single).withColumn("source", F.lit("resumed"))
             .unionByName(single.exceptAll(resumed).withColumn("source", F.lit("single")))

@@ -29,7 +29,8 @@ def fusion(spark: SparkSession, folder: str, mode: str = KEYED, **kw) -> SignalF
     Unless told otherwise it keeps all paired rows only when every record is in one
     sequence, which is cut; stations seldom are.
     """
-    return SignalFusion(spark, signal_records(spark, folder), mode=mode, **({"persist": mode == GLOBAL} | kw))
+    one = mode == GLOBAL
+    return SignalFusion(spark, signal_records(spark, folder), mode=mode, **({"persist": one, "pairs_only": one} | kw))
 
 
 def decode_signal_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +165,7 @@ def fuse_signals_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def held_state_at_end(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, what the keyed job holds after all records: a restart snapshot."""
-    job = fusion(spark, folder, persist=True)
+    job = fusion(spark, folder, persist=True, pairs_only=True)
     try:
         return write_tables(spark, "held-state", state=job.held_state)["state"]
     finally:

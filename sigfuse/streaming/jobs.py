@@ -123,7 +123,8 @@ def start_job(records: DataFrame, checkpoint: str, deliver: Callable[[SignalFusi
     def step(new: DataFrame, batch_id: int, last: DataFrame | None) -> None:
         held = saved.for_batch(new, batch_id, mode) if batch_id else None
         small = new.count() <= ROWS_PER_BUCKET  # then no station has to be cut
-        job = SignalFusion(new.sparkSession, new, mode, initial=held, plan=single_plan() if small else None)
+        job = SignalFusion(new.sparkSession, new, mode, initial=held, plan=single_plan() if small else None,
+                           pairs_only=True)
         try:
             deliver(job, batch_id)
             saved.save(job.held_state, batch_id)

@@ -147,3 +147,18 @@ def test_uncut_stations_are_shuffled_once(spark, small):
     quads = SignalFusion(spark, recs, persist=False, plan=single_plan()).own_quads
     plan = quads._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("mode", ["keyed", "global"])
+def test_jobs_for_pairs_keep_no_replaced_readings(spark, mode):
+    # made-up stations with many readings that are replaced, cut into buckets of five records
+    rows = trace_records("E=start " + "A=1 A=0 A=1 B=1 C=6 C=7 C=8 D=3 B=0 " * 8, key=b"st-1")
+    rows += trace_records("A=1 A=0 E=9.0 C=5 C=6 D=1 E=start B=0 B=1 " * 3, key=b"st-2", first_offset=100)
+    recs = frame(spark, rows)
+    full, thin = (SignalFusion(spark, recs, mode=mode, plan=fixed_plan(50), pairs_only=only) for only in (False, True))
+    for stage in ("quads_with_gate", "results", "held_state"):
+        a, b = getattr(full, stage), getattr(thin, stage)
+        assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0, stage
+    assert thin.reading_pairing.windowed.count() < full.reading_pairing.windowed.count()
+    full.unpersist()
+    thin.unpersist()
