@@ -9,8 +9,8 @@ per-bucket summary carries the state across cuts (see ``pairing`` and
 the timestamp), the carry is exact.
 
 Cuts follow the rows, so that buckets are about equal however unevenly records
-arrive. The rows of each sequence are counted once by time cell (a minute); a cell
-belongs to the bucket that the rows before it have reached. Cells that hold more
+arrive. The rows of each sequence are counted, and those of a long one once more by time
+cell (a minute); a cell belongs to the bucket that the rows before it have reached. Cells that hold more
 than a bucket are counted again by the millisecond. A row then finds its bucket by
 one lookup of its cell, and one of its millisecond if its cell is such a crowded one;
 neither depends on how many buckets there are.
@@ -80,30 +80,28 @@ class BucketPlan:
 
     @cached_property
     def _counts(self) -> DataFrame:
-        """Rows by key and time cell: all that the cuts need to know of most of the log."""
-        cells = self._log.groupBy("_key", _cell(F.col("_us"), CELL_US).alias("_cell"))
-        return self._written(cells.agg(F.count(F.lit(1)).alias("_n")))
+        """Rows by key: all that the cuts need to know of most of the log."""
+        return self._written(self._log.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")))
 
     @cached_property
     def _sizes(self) -> tuple[int, int]:
         """Rows of all sequences together, and of the longest one."""
         if self._log is None:
             return self.known_rows, 0
-        own = self._counts.groupBy("_key").agg(F.sum("_n").alias("n"))
-        return tuple(int(n or 0) for n in own.agg(F.sum("n"), F.max("n")).first())
+        return tuple(int(n or 0) for n in self._counts.agg(F.sum("_n"), F.max("_n")).first())
 
     @property
     def rows(self) -> int:
         """Rows of the measured log."""
         return self._sizes[0]
 
-    def _index(self, log: DataFrame, counts: DataFrame) -> BucketIndex:
+    def _index(self, log: DataFrame) -> BucketIndex:
+        """The buckets of the sequences in ``log``, which are all longer than one."""
         target = F.lit(self.target_rows)
-        total = F.sum("_n").over(Window.partitionBy("_key"))
+        counts = log.groupBy("_key", _cell(F.col("_us"), CELL_US).alias("_cell")).agg(F.count(F.lit(1)).alias("_n"))
         cells = self._written(
-            counts.withColumn("_total", total).where(F.col("_total") > target)
-            .select("_key", "_cell", F.floor(_reached(["_key"], "_cell") / target).alias("_bucket"),
-                    (F.col("_n") > target).alias("_crowded")))
+            counts.select("_key", "_cell", F.floor(_reached(["_key"], "_cell") / target).alias("_bucket"),
+                          (F.col("_n") > target).alias("_crowded")))
         crowded = cells.where("_crowded").select(F.col("_key").alias("_k"), F.col("_cell").alias("_c"))
         if not crowded.limit(1).count():
             return BucketIndex(cells, None)
@@ -118,7 +116,10 @@ class BucketPlan:
     @cached_property
     def by_key(self) -> BucketIndex | None:
         """The buckets of every key that is longer than one."""
-        return self._index(self._log, self._counts) if self._sizes[1] > self.target_rows else None
+        if self._sizes[1] <= self.target_rows:
+            return None
+        long = self._counts.where(F.col("_n") > self.target_rows).select(F.col("_key").alias("_long"))
+        return self._index(self._log.join(long, F.col("_key").eqNullSafe(F.col("_long")), "left_semi"))
 
     @property
     def one_bucket(self) -> bool:
@@ -130,9 +131,7 @@ class BucketPlan:
         """The buckets of all rows taken as one sequence (its ``_key`` is empty)."""
         if self.rows <= self.target_rows:
             return None
-        one = F.lit("").alias("_key")
-        return self._index(self._log.select(one, "_us"),
-                           self._counts.groupBy("_cell").agg(F.sum("_n").alias("_n")).select(one, "_cell", "_n"))
+        return self._index(self._log.select(F.lit("").alias("_key"), "_us"))
 
 
 def fixed_plan(width_ms: int) -> BucketPlan:
@@ -182,6 +181,11 @@ def with_bucket(spark: SparkSession, df: DataFrame, plan: BucketPlan, keyed: boo
     return df.withColumn(out, bucket.cast("long")).drop("_sequence", "_bucket", "_added")
 
 
+def has_cuts(plan: BucketPlan, keyed: bool) -> bool:
+    """Whether some sequence has several buckets under ``plan``."""
+    return plan.fixed_us is not None or (plan.by_key if keyed else plan.of_all) is not None
+
+
 def in_cut_sequence(plan: BucketPlan, keyed: bool, bucket: str = "bucket") -> Column:
     """Whether a row with a ``bucket`` of ``plan`` may belong to a sequence of several buckets."""
     if plan.fixed_us is not None:

@@ -15,13 +15,17 @@ Three gating modes:
 * ``global``: keys are ignored; all records form one sequence governed by
   every command.
 
-Plan shape. The decoded records are shuffled once, by group columns and time
-bucket (``operators.buckets``); copies of a record are dropped inside those
-partitions, and both pairing levels and the keyed gate run as windows over
-that same partitioning. Per-bucket summaries (one row per key and bucket) carry
-held items and the gate across bucket cuts. The broadcast gate is a join of the
+Plan shape. The decoded records are shuffled once, by key and time bucket
+(``operators.buckets``), and put in order. One pass over them (``operators.quads``) leaves
+out copies and gives the quads with their keyed gate, and what is held at the end; records
+of sequences with several buckets are passed twice. The broadcast gate is a join of the
 quads (a small fraction of the records) with the intervals in which it is open
 (``operators.intervals``), without a second ordering of quads.
+
+Jobs that need to know what became of each reading, or which records a quad is made of,
+run both pairing levels and the keyed gate as windows over the same partitioning
+(``operators.pairing``). Per-bucket summaries (one row per key and bucket) carry held items
+and the gate across bucket cuts.
 """
 
 from __future__ import annotations
@@ -36,10 +40,11 @@ from pyspark.sql import functions as F
 from sigfuse.functions.parsing import parse_status, parse_value
 from sigfuse.functions.rules import command_flag, status_branch, status_result
 from sigfuse.operators.asof import bucket_carry, bucket_last, running_last
-from sigfuse.operators.buckets import (ROWS_PER_BUCKET, WHOLE, BucketPlan, in_cut_sequence, plan_buckets,
-                                      shuffle_partitions, with_bucket)
+from sigfuse.operators.buckets import (ROWS_PER_BUCKET, WHOLE, BucketPlan, has_cuts, in_cut_sequence,
+                                      plan_buckets, shuffle_partitions, with_bucket)
 from sigfuse.operators.intervals import open_intervals, within_intervals
 from sigfuse.operators.pairing import Pairing, pair_latest, window
+from sigfuse.operators import quads as q
 from sigfuse.sources.topics import (CONTROL, ORDER, POSITION, STATUS_A, STATUS_B, VALUE_C,
                                     VALUE_D, decode_records, utf8_text)
 
@@ -118,9 +123,9 @@ class SignalFusion:
     the records of their readings, and their keys, in ``inputs``. Every stage is a DataFrame; nothing
     runs until one is used.
 
-    The quads and their gate are kept once computed. With ``persist`` so are all paired
-    rows, for jobs that need more of them than their quads; without it only those of cut
-    sequences, which carry held readings over the cuts. All others are paired in one pass.
+    The quads, their gate and what is held at the end are kept once computed. With ``persist``
+    so are the rows that are paired by windows; without it only those of cut sequences,
+    which carry held readings over the cuts.
     With ``pairs_only``, kept rows are without the readings that were replaced before they met
     another; most jobs have no use for those.
     """
@@ -149,8 +154,9 @@ class SignalFusion:
 
     def unpersist(self) -> None:
         """Release the kept intermediate frames."""
-        if "quads_with_gate" in self.__dict__:
-            self.quads_with_gate.unpersist()
+        for name in ("quads_with_gate", "found"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
         for part in self.__dict__.get("parts", []):
             part.unpersist()
         for name in ("quad_pairing", "reading_pairing"):
@@ -241,7 +247,49 @@ class SignalFusion:
         return (log.withColumn("_dup", F.coalesce(same_position, F.lit(False)))
                 .where(~F.col("_dup")).drop("_dup"))
 
-    # -- pairing -----------------------------------------------------------
+    # -- one pass ------------------------------------------------------------
+    def _events(self, log: DataFrame) -> DataFrame:
+        """What the rows of the log are to the rule: readings, commands or held pairs."""
+        topic, text, text2 = F.col("topic"), F.col("payload"), F.lit(None).cast("string")
+        command = F.when(command_flag("payload"), q.START).when(~command_flag("payload"), q.CLOSE)
+        kind = (F.when(topic == STATUS_A, q.A).when(topic == STATUS_B, q.B).when(topic == VALUE_C, q.C)
+                .when(topic == VALUE_D, q.D).when(topic == CONTROL, command))
+        if "_resume_kind" in log.columns:
+            pair = F.col("_resume_pair_grp")
+            kind = F.when(pair == AB, q.PAIR_AB).when(pair == CD, q.PAIR_CD).otherwise(kind)
+            text = F.when(pair.isNotNull(), F.col("_resume_left.text")).otherwise(text)
+            text2 = F.col("_resume_right.text")
+        return log.select("key", "bucket", F.unix_micros("ts").alias("us"), *POSITION, kind.alias("kind"),
+                          F.when(topic != CONTROL, text).alias("text"), text2.alias("text2"),
+                          F.lit(None).cast("long").alias("since"))
+
+    @cached_property
+    def own_found(self) -> DataFrame:
+        """Quads and what each bucket leaves, as ``operators.quads`` tells them."""
+        keyed = self.mode != GLOBAL
+        log = with_bucket(self.spark, self.log, self.plan, keyed)
+        if self.only_cut is not None:
+            log = log.where((F.col("bucket") > WHOLE) == F.lit(self.only_cut))
+        cut = None
+        if self.only_cut is not False and has_cuts(self.plan, keyed):
+            several = in_cut_sequence(self.plan, keyed)
+            if self.initial is not None:  # resumed rows may lie before the first bucket of theirs
+                several |= F.col("_resume_kind").isNotNull()
+            cut = self._events(log.where(several))
+        return q.find_quads(self._events(log), keyed, shuffle_partitions(self.spark, self.plan.rows), cut)
+
+    @cached_property
+    def found(self) -> DataFrame:
+        return self.own_found.persist(StorageLevel.MEMORY_AND_DISK)
+
+    @staticmethod
+    def _found_quads(found: DataFrame) -> DataFrame:
+        return found.where(F.col("kind") == q.QUAD).select(
+            "key", F.timestamp_micros("us").alias("ts"), *POSITION, F.col("text").alias("statusA"),
+            F.col("text2").alias("statusB"), F.col("text3").alias("valueC"), F.col("text4").alias("valueD"),
+            F.timestamp_micros("since").alias("oldest_input_ts"), "gate")
+
+    # -- pairing by windows --------------------------------------------------
     @cached_property
     def reading_pairing(self) -> Pairing:
         """statusA with statusB and valueC with valueD, each in its own window order."""
@@ -272,7 +320,7 @@ class SignalFusion:
             left, right, grp = F.col("p1_left"), F.col("p1_right"), F.col("grp")
         inputs = [F.concat(left.getField("inputs"), right.getField("inputs")).alias("inputs")
                   ] if self.trace else []
-        q = r.where(is_pair | F.col("cmd").isNotNull()).select(
+        both = r.where(is_pair | F.col("cmd").isNotNull()).select(
             *self.keys, "bucket", "key", *ORDER, "cmd",
             F.when(is_pair, F.lit(QUAD)).alias("qgrp"),
             F.when(is_pair, F.when(grp == F.lit(CD), 1).otherwise(0)).alias("qside"),
@@ -281,7 +329,7 @@ class SignalFusion:
                 F.least(left.getField("ts"), right.getField("ts")).alias("min_ts"),
                 *inputs))
             .alias("qitem"))
-        return (q.withColumn("gate_in", running_last("cmd", self.keys, "bucket", ORDER))
+        return (both.withColumn("gate_in", running_last("cmd", self.keys, "bucket", ORDER))
                 .withColumn("_bucket_cmd", bucket_last("cmd", self.keys, "bucket", ORDER)))
 
     @cached_property
@@ -291,16 +339,18 @@ class SignalFusion:
 
     @cached_property
     def quads(self) -> DataFrame:
-        """All quads before gating, with the in-bucket gate and oldest input time."""
-        q = self.quad_pairing.rows.where(F.col("p2_emit"))
-        inputs = [F.concat("p2_left.inputs", "p2_right.inputs").alias("inputs")
-                  ] if self.trace else []
-        return q.select(
+        """All quads before gating, with their oldest input time."""
+        return self.traced_quads if self.trace else self._found_quads(self.found).drop("gate")
+
+    @cached_property
+    def traced_quads(self) -> DataFrame:
+        """All quads with the records of their readings and the in-bucket gate."""
+        return self.quad_pairing.rows.where(F.col("p2_emit")).select(
             *self.keys, "bucket", "key", *ORDER,
             F.col("p2_left.x").alias("statusA"), F.col("p2_left.y").alias("statusB"),
             F.col("p2_right.x").alias("valueC"), F.col("p2_right.y").alias("valueD"),
             F.least("p2_left.min_ts", "p2_right.min_ts").alias("oldest_input_ts"),
-            "gate_in", *inputs)
+            "gate_in", F.concat("p2_left.inputs", "p2_right.inputs").alias("inputs"))
 
     # -- gate --------------------------------------------------------------
     @cached_property
@@ -312,7 +362,12 @@ class SignalFusion:
     @cached_property
     def quads_with_gate(self) -> DataFrame:
         """Quads with ``gate``: whether the gate is open when each one completes."""
-        quads = reduce(DataFrame.unionByName, [part.own_quads for part in self.parts or [self]])
+        if self.trace:
+            quads = reduce(DataFrame.unionByName, [part.own_quads for part in self.parts or [self]])
+        else:
+            quads = self._found_quads(self.found)
+            if self.mode != BROADCAST:
+                return quads
         if self.mode == BROADCAST:
             quads = self.shared_gate(quads.drop("gate"), self.commands)
         return quads.persist(StorageLevel.MEMORY_AND_DISK)
@@ -320,7 +375,9 @@ class SignalFusion:
     @property
     def own_quads(self) -> DataFrame:
         """Quads with the ``gate`` that the commands of their own key set."""
-        quads = self.quads.join(self.gate_carry, on=[*self.keys, "bucket"], how="left")
+        if not self.trace:
+            return self._found_quads(self.own_found)
+        quads = self.traced_quads.join(self.gate_carry, on=[*self.keys, "bucket"], how="left")
         return quads.withColumn("gate", F.coalesce("gate_in", "gate_carry", F.lit(False))).drop(
             *self.keys, "bucket", "gate_in", "gate_carry")
 
@@ -378,42 +435,26 @@ class SignalFusion:
     @cached_property
     def held_state(self) -> DataFrame:
         """Per key with records: held readings, held pair and gate after the last record."""
-        gk = self.keys or ["_one"]
-
-        def grouped(df: DataFrame) -> DataFrame:
-            return df if self.keys else df.withColumn("_one", F.lit(0))
-
-        held1 = (grouped(self.reading_pairing.rows)
-                 .where(F.col("p1_fate") == F.lit("held"))
-                 .groupBy(*gk)
-                 .agg(*[F.max(F.when(F.col("topic") == t, F.col("payload"))).alias(c)
-                        for t, c in ((STATUS_A, "held_a"), (STATUS_B, "held_b"),
-                                     (VALUE_C, "held_c"), (VALUE_D, "held_d"))]))
-        held2 = (grouped(self.quad_pairing.rows)
-                 .where(F.col("p2_fate") == F.lit("held"))
-                 .groupBy(*gk)
-                 .agg(F.max(F.when(F.col("qside") == 0, F.struct(
-                     F.col("qitem.x").alias("statusA"), F.col("qitem.y").alias("statusB"))))
-                      .alias("held_ab"),
-                      F.max(F.when(F.col("qside") == 1, F.struct(
-                          F.col("qitem.x").alias("valueC"), F.col("qitem.y").alias("valueD"))))
-                      .alias("held_cd")))
-        last_cmd = (grouped(self.quad_pairing.windowed).groupBy(*gk)
-                    .agg(F.max_by("_bucket_cmd", F.when(F.col("_bucket_cmd").isNotNull(),
-                                                        F.col("bucket"))).alias("_last_cmd")))
-        present = grouped(self.reading_pairing.windowed).groupBy(*gk).agg(
-            F.count(F.lit(1)).alias("_records"))
-        out = (present.join(last_cmd, on=gk, how="left").join(held1, on=gk, how="left")
-               .join(held2, on=gk, how="left"))
-        if self.keys:
-            key = F.when(F.col("_kn"), F.lit(None).cast("string")).otherwise(F.col("_k"))
-        else:
-            key = F.lit(None).cast("string")
+        kind = F.col("kind")
+
+        def text(of: int) -> Column:
+            return F.max(F.when(kind == of, F.col("text")))
+
+        def pair(of: int, x: str, y: str) -> Column:
+            return F.max(F.when(kind == of, F.struct(F.col("text").alias(x), F.col("text2").alias(y))))
+
+        key = F.col("key") if self.keys else F.lit(None).cast("string")
+        left = (self.found.where(kind != q.QUAD).groupBy(key.alias("key"), "bucket")
+                .agg(text(q.A).alias("held_a"), text(q.B).alias("held_b"), text(q.C).alias("held_c"),
+                     text(q.D).alias("held_d"), pair(q.PAIR_AB, "statusA", "statusB").alias("held_ab"),
+                     pair(q.PAIR_CD, "valueC", "valueD").alias("held_cd"),
+                     F.max(F.when(kind.isin(q.START, q.CLOSE), kind == q.START)).alias("_last_cmd")))
+        out = left.groupBy("key").agg(F.max_by(F.struct(*left.columns[2:]), "bucket").alias("_left")).select("key", "_left.*")
         last = F.col("_last_cmd")
         if self.mode == BROADCAST:  # every command governs every key
             last = self.commands.agg(F.max_by("cmd", F.struct(*ORDER))).scalar()
         return out.select(
-            key.alias("key"), "held_a", "held_b", "held_c", "held_d", "held_ab", "held_cd",
+            "key", "held_a", "held_b", "held_c", "held_d", "held_ab", "held_cd",
             F.coalesce(last, F.lit(False)).alias("gate_open"))
 
     # -- resume ------------------------------------------------------------
